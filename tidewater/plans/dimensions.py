@@ -160,6 +160,6 @@ def product_price_summary(dim: DataFrame, space: PositionSpace) -> DataFrame:
         F.max_by("unity_price", "product_sk").alias("last_price"),
         F.sum(changed).alias("price_changes"),
     )
-    pct = F.when(F.col("first_price") != 0,
-                 ((F.col("last_price") - F.col("first_price")) / F.col("first_price") * 100).cast("double"))
+    first, last = F.col("first_price"), F.col("last_price")
+    pct = F.when(first != 0, (last - first).cast("double") / first.cast("double") * 100.0)
     return agg.select("product_id", "version_count", "first_price", "last_price", "price_changes", pct.alias("pct_change"))
