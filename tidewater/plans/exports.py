@@ -306,3 +306,142 @@ def heavy_hitter_products(items: DataFrame, at: dt.datetime | None = None, share
         "product_id", F.col("total").cast("double").alias("est_quantity"))
 
 
+
+
+# Reference SQL (DuckDB, input tables as views under their own names) stating
+# the results of the jobs above for their default parameters.
+
+_LATEST_ORDERS_SQL = """
+WITH e AS (SELECT max(exported_at) AS at FROM order_exports),
+cust AS (SELECT customer_id FROM customer_exports, e WHERE exported_at = e.at),
+ords AS (
+  SELECT o.* FROM order_exports o, e
+  WHERE o.exported_at = e.at
+    AND o.status IN ('PENDING', 'PROCESSING', 'REPROCESSING', 'COMPLETED')
+    AND (o.order_date IS NULL OR o.order_date BETWEEN DATE '2020-01-01' AND DATE '2030-12-31')
+    AND (o.delivery_date IS NULL OR o.delivery_date BETWEEN DATE '2020-01-01' AND DATE '2030-12-31')
+    AND o.customer_id IN (SELECT customer_id FROM cust)
+)"""
+
+SNAPSHOT_ORDERS_BY_DELIVERY_DATE_STATUS_SQL = _LATEST_ORDERS_SQL + """
+SELECT strftime(delivery_date, '%Y-%m-%d') AS delivery_date, status, CAST(count(*) AS INTEGER) AS order_count
+FROM ords
+WHERE status IN ('PENDING', 'PROCESSING', 'REPROCESSING') AND delivery_date IS NOT NULL
+GROUP BY delivery_date, status
+ORDER BY 1, 2
+"""
+
+SNAPSHOT_TOP_DELIVERY_DATES_SQL = _LATEST_ORDERS_SQL + """
+SELECT strftime(delivery_date, '%Y-%m-%d') AS delivery_date, CAST(count(*) AS INTEGER) AS order_count
+FROM ords
+WHERE status IN ('PENDING', 'PROCESSING', 'REPROCESSING') AND delivery_date IS NOT NULL
+GROUP BY delivery_date
+ORDER BY order_count DESC, delivery_date ASC
+LIMIT 3
+"""
+
+SNAPSHOT_TOP_CUSTOMERS_SQL = _LATEST_ORDERS_SQL + """
+SELECT o.customer_id, c.customer_name, CAST(count(DISTINCT o.order_id) AS INTEGER) AS order_count
+FROM ords o JOIN customer_exports c ON c.customer_id = o.customer_id AND c.exported_at = o.exported_at
+WHERE o.status IN ('PENDING', 'PROCESSING', 'REPROCESSING')
+GROUP BY o.customer_id, c.customer_name
+ORDER BY order_count DESC, o.customer_id ASC
+LIMIT 3
+"""
+
+_OPEN_LINES_SQL = _LATEST_ORDERS_SQL + """,
+lines AS (
+  SELECT i.*, o.delivery_date, p.product_name, p.unity_price
+  FROM order_item_exports i
+  JOIN ords o ON o.order_id = i.order_id AND o.exported_at = i.exported_at
+  JOIN product_exports p ON p.product_id = i.product_id AND p.exported_at = i.exported_at
+  WHERE o.status IN ('PENDING', 'PROCESSING', 'REPROCESSING')
+)"""
+
+SNAPSHOT_PENDING_ITEMS_BY_PRODUCT_SQL = _OPEN_LINES_SQL + """
+SELECT product_id, product_name, CAST(coalesce(sum(quanity), 0) AS INTEGER) AS pending_quantity,
+       CAST(count(*) AS INTEGER) AS item_count
+FROM lines
+GROUP BY product_id, product_name
+ORDER BY pending_quantity DESC, product_id ASC
+"""
+
+OPEN_BACKLOG_VALUE_BY_DELIVERY_DATE_SQL = _OPEN_LINES_SQL + """
+SELECT delivery_date, count(*) AS line_count, CAST(coalesce(sum(quanity), 0) AS BIGINT) AS total_quantity,
+       CAST(coalesce(sum(CAST(quanity AS DECIMAL(38, 0)) * unity_price), 0) AS DECIMAL(38, 9)) AS backlog_value
+FROM lines
+GROUP BY delivery_date
+"""
+
+ORDER_LINE_VALUES_SQL = """
+WITH e AS (SELECT max(exported_at) AS at FROM order_item_exports)
+SELECT i.order_item_id, i.order_id, i.product_id, i.quanity AS quantity, p.unity_price,
+       CAST(CAST(i.quanity AS DECIMAL(38, 0)) * p.unity_price AS DECIMAL(38, 9)) AS line_value
+FROM order_item_exports i, e
+JOIN product_exports p ON p.product_id = i.product_id AND p.exported_at = i.exported_at
+WHERE i.exported_at = e.at
+"""
+
+BARCODE_CONFLICTS_SQL = """
+WITH e AS (SELECT max(exported_at) AS at FROM product_exports)
+SELECT barcode, count(DISTINCT product_id) AS product_count, list_sort(list(DISTINCT product_id)) AS product_ids
+FROM product_exports, e
+WHERE exported_at = e.at
+GROUP BY barcode
+HAVING count(DISTINCT product_id) >= 2
+"""
+
+CUSTOMER_NAME_DUPLICATES_SQL = """
+WITH e AS (SELECT max(exported_at) AS at FROM customer_exports),
+n AS (
+  SELECT lower(regexp_replace(regexp_replace(customer_name, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS normalized_name,
+         customer_id
+  FROM customer_exports, e WHERE exported_at = e.at
+)
+SELECT normalized_name, count(DISTINCT customer_id) AS customer_count, list_sort(list(DISTINCT customer_id)) AS customer_ids
+FROM n
+GROUP BY normalized_name
+HAVING count(DISTINCT customer_id) >= 2
+"""
+
+EXPORT_CONSTRAINT_VIOLATIONS_SQL = """
+SELECT 'customers' AS table_name, customer_id AS entity_id, exported_at, 'name_null' AS violation FROM customer_exports WHERE customer_name IS NULL
+UNION ALL SELECT 'customers', customer_id, exported_at, 'name_too_long' FROM customer_exports WHERE length(customer_name) > 500
+UNION ALL SELECT 'customers', customer_id, exported_at, 'address_too_long' FROM customer_exports WHERE length(customer_address) > 500
+UNION ALL SELECT 'products', product_id, exported_at, 'name_null' FROM product_exports WHERE product_name IS NULL
+UNION ALL SELECT 'products', product_id, exported_at, 'name_too_long' FROM product_exports WHERE length(product_name) > 500
+UNION ALL SELECT 'products', product_id, exported_at, 'barcode_null' FROM product_exports WHERE barcode IS NULL
+UNION ALL SELECT 'products', product_id, exported_at, 'barcode_too_long' FROM product_exports WHERE length(barcode) > 26
+UNION ALL SELECT 'products', product_id, exported_at, 'price_null' FROM product_exports WHERE unity_price IS NULL
+UNION ALL SELECT 'orders', order_id, exported_at, 'order_date_out_of_range' FROM order_exports
+  WHERE order_date IS NOT NULL AND order_date NOT BETWEEN DATE '2020-01-01' AND DATE '2030-12-31'
+UNION ALL SELECT 'orders', order_id, exported_at, 'delivery_date_out_of_range' FROM order_exports
+  WHERE delivery_date IS NOT NULL AND delivery_date NOT BETWEEN DATE '2020-01-01' AND DATE '2030-12-31'
+UNION ALL SELECT 'order_items', order_item_id, exported_at, 'order_id_null' FROM order_item_exports WHERE order_id IS NULL
+UNION ALL SELECT 'order_items', order_item_id, exported_at, 'product_id_null' FROM order_item_exports WHERE product_id IS NULL
+"""
+
+ORPHAN_EXPORT_REFERENCES_SQL = """
+SELECT 'orders' AS table_name, o.order_id AS entity_id, o.exported_at, 'customer' AS missing
+FROM order_exports o
+WHERE NOT EXISTS (SELECT 1 FROM customer_exports c WHERE c.exported_at = o.exported_at AND c.customer_id = o.customer_id)
+UNION ALL
+SELECT 'order_items', i.order_item_id, i.exported_at, 'order'
+FROM order_item_exports i
+WHERE NOT EXISTS (SELECT 1 FROM order_exports o WHERE o.exported_at = i.exported_at AND o.order_id = i.order_id)
+UNION ALL
+SELECT 'order_items', i.order_item_id, i.exported_at, 'product'
+FROM order_item_exports i
+WHERE NOT EXISTS (SELECT 1 FROM product_exports p WHERE p.exported_at = i.exported_at AND p.product_id = i.product_id)
+"""
+
+HEAVY_HITTER_PRODUCTS_SQL = """
+WITH e AS (SELECT max(exported_at) AS at FROM order_item_exports),
+t AS (
+  SELECT product_id, coalesce(sum(quanity), 0) AS total FROM order_item_exports, e
+  WHERE exported_at = e.at GROUP BY product_id
+)
+SELECT product_id, CAST(total AS DOUBLE) AS est_quantity
+FROM t
+WHERE (SELECT sum(total) FROM t) > 0 AND total >= 0.01 * (SELECT sum(total) FROM t)
+"""

@@ -93,3 +93,46 @@ def warehouse_integrity_checks(dim_customer: DataFrame, dim_product: DataFrame,
         part = df.select(F.lit(name).alias("check_name"), "violations", (F.col("violations") == 0).alias("success"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB) for the single-rule checks and the export suite.
+
+CHECK_NOT_NULL_SQL = """
+SELECT count(*) AS element_count, count(*) FILTER (WHERE value IS NULL) AS unexpected_count,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE 100.0 * count(*) FILTER (WHERE value IS NULL) / count(*) END
+         AS unexpected_percent,
+       count(*) FILTER (WHERE value IS NULL) = 0 AS success
+FROM change_events
+"""
+
+CHECK_UNIQUE_SQL = """
+WITH g AS (SELECT seq, count(*) AS n FROM change_events GROUP BY seq)
+SELECT (SELECT count(*) FROM change_events) AS element_count,
+       coalesce(sum(n) FILTER (WHERE seq IS NOT NULL AND n > 1), 0) AS unexpected_count,
+       CASE WHEN coalesce(sum(n) FILTER (WHERE seq IS NOT NULL), 0) = 0 THEN 0.0
+            ELSE 100.0 * coalesce(sum(n) FILTER (WHERE seq IS NOT NULL AND n > 1), 0) / sum(n) FILTER (WHERE seq IS NOT NULL)
+       END AS unexpected_percent,
+       coalesce(sum(n) FILTER (WHERE seq IS NOT NULL AND n > 1), 0) = 0 AS success
+FROM g
+"""
+
+CHECK_IN_SET_SQL = """
+WITH s AS (
+  SELECT count(*) AS e, count(status) AS nn,
+         count(*) FILTER (WHERE status IS NOT NULL AND status NOT IN ('PENDING', 'PROCESSING', 'REPROCESSING', 'COMPLETED')) AS u
+  FROM order_exports
+)
+SELECT e AS element_count, u AS unexpected_count, CASE WHEN nn = 0 THEN 0.0 ELSE 100.0 * u / nn END AS unexpected_percent,
+       u = 0 AS success
+FROM s
+"""
+
+CHECK_BETWEEN_MOSTLY_SQL = """
+WITH s AS (
+  SELECT count(*) AS e, count(unity_price) AS nn, count(*) FILTER (WHERE unity_price IS NOT NULL AND unity_price <= 0) AS u
+  FROM product_exports
+)
+SELECT e AS element_count, u AS unexpected_count, CASE WHEN nn = 0 THEN 0.0 ELSE 100.0 * u / nn END AS unexpected_percent,
+       (nn = 0 OR (nn - u) * 1.0 / nn >= 0.99) AS success
+FROM s
+"""
