@@ -24,6 +24,8 @@ FACT_ORDER_COLUMNS = ["order_id", "customer_sk", "order_date_sk", "delivery_date
 FACT_ITEM_COLUMNS = ["order_item_id", "order_id", "product_sk", "customer_sk", "delivery_date_sk", "status_sk",
                      "quantity", "unity_price", "line_value", "updated_at", "seq"]
 PENDING_COLUMNS = ["seq", "order_item_id", "order_id", "product_id", "quantity", "reason"]
+# The stored queue also keeps updated_at, so a released row loads as it would have on arrival.
+PENDING_STATE_COLUMNS = ["seq", "order_item_id", "order_id", "product_id", "quantity", "updated_at", "reason"]
 ITEM_ROW_COLUMNS = ["seq", "order_item_id", "order_id", "product_id", "quantity", "updated_at"]
 
 
@@ -135,7 +137,7 @@ def apply_items(items: DataFrame, history: DataFrame, products: DataFrame, space
         F.col("_ver.product_sk").alias("product_sk"), F.col("_ver.unity_price").alias("unity_price"),
         F.col("_parent.customer_sk").alias("customer_sk"), F.col("_parent.delivery_date_sk").alias("delivery_date_sk"),
         F.col("_parent.status_sk").alias("status_sk"))
-    pending = no_order.select(*PENDING_COLUMNS).unionByName(no_product.select(*PENDING_COLUMNS))
+    pending = no_order.select(*PENDING_STATE_COLUMNS).unionByName(no_product.select(*PENDING_STATE_COLUMNS))
     return applied, pending
 
 

@@ -67,7 +67,11 @@ class WarehouseStore:
         names = self.manifests()
         if not names:
             return None
-        stream = self._fs.open(self._path(f"manifests/{names[-1]}"))
+        return self.current_named(names[-1])
+
+    def current_named(self, name: str) -> dict:
+        """One published manifest by file name."""
+        stream = self._fs.open(self._path(f"manifests/{name}"))
         reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
             self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
         lines = []
@@ -79,8 +83,14 @@ class WarehouseStore:
         return json.loads("\n".join(lines))
 
     def read(self, name: str, manifest: dict | None = None) -> DataFrame | None:
-        """A table as of the newest (or the given) manifest."""
+        """A table as of the newest (or the given) manifest.
+
+        A table is one folder, or a list of folders for append-only tables
+        (each run adds its own part).
+        """
         manifest = manifest or self.current()
         if manifest is None or name not in manifest["tables"]:
             return None
-        return self.spark.read.parquet(manifest["tables"][name])
+        paths = manifest["tables"][name]
+        paths = paths if isinstance(paths, list) else [paths]
+        return self.spark.read.parquet(*paths)
