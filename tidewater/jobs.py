@@ -2,8 +2,9 @@
 tables, plus its own parameters, and returns the job's DataFrame.
 
 Log jobs land the raw change log once (copies removed) and build only the
-warehouse parts they need; each part is checkpointed to the session's
-reliable checkpoint folder so it is computed once per job.
+warehouse parts they need; each part that several steps read is persisted, so
+it is computed once per job. The batch load (`load_warehouse_from_log`)
+writes every step to storage instead.
 """
 
 from __future__ import annotations
@@ -20,14 +21,15 @@ from tidewater.operators.sequence import PositionSpace
 from tidewater.plans import decode, dimensions, exports, facts, log_analytics, mirror, quality, reports, warehouse
 from tidewater.plans.load import load_warehouse
 from tidewater.session import ensure_checkpoint_dir
-from tidewater.sources.tables import read_change_events, read_exports, read_table
+from tidewater.sources.tables import read_change_events, read_exports, read_table, table_path
+from tidewater.streaming import runner
 
 
 class LogWarehouse:
     """The warehouse derived from one change log, built part by part on demand."""
 
     def __init__(self, spark: SparkSession, raw: DataFrame, prefix: str = decode.DEFAULT_PREFIX,
-                 materialize: warehouse.Materialize = warehouse.checkpointed):
+                 materialize: warehouse.Materialize = warehouse.persisted):
         self.spark = spark
         self.raw = raw
         self.prefix = prefix
@@ -429,3 +431,47 @@ def reconcile_customers_log_export(spark: SparkSession, root: str, at: dt.dateti
 
 def reconcile_orders_log_export(spark: SparkSession, root: str, at: dt.datetime | None = None) -> DataFrame:
     return mirror.reconcile_orders_log_export(_landed(spark, root), read_table(spark, root, "order_exports"), at)
+
+
+# Streaming and incremental maintenance. Stream jobs read the folder's
+# change_events table as a file stream (each file is at most one micro-batch).
+
+def _log_source(root: str) -> str:
+    return table_path(root, "change_events")
+
+
+def stream_warehouse_apply(spark: SparkSession, root: str) -> DataFrame:
+    return runner.stream_warehouse_apply(spark, _log_source(root))
+
+
+def resume_stream_after_stop(spark: SparkSession, root: str) -> DataFrame:
+    return runner.resume_stream_after_stop(spark, _log_source(root))
+
+
+def stream_pending_items(spark: SparkSession, root: str) -> DataFrame:
+    return runner.stream_pending_items(spark, _log_source(root))
+
+
+def stream_orders_by_date_status(spark: SparkSession, root: str) -> DataFrame:
+    return runner.stream_orders_by_date_status(spark, _log_source(root))
+
+
+def change_counts_by_topic_op(spark: SparkSession, root: str) -> DataFrame:
+    return runner.change_counts_by_topic_op(spark, _log_source(root))
+
+
+def approx_changed_keys_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return runner.approx_changed_keys_per_day(spark, _log_source(root))
+
+
+def incremental_batch_apply(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    return runner.incremental_batch_apply(spark, read_change_events(spark, root), n)
+
+
+def bootstrap_from_export_then_stream(spark: SparkSession, root: str, at: dt.datetime | None = None) -> DataFrame:
+    return runner.bootstrap_from_export_then_stream(spark, read_change_events(spark, root), _exports(spark, root), at)
+
+
+def warehouse_refresh_from_export_diff(spark: SparkSession, root: str, old: dt.datetime | None = None,
+                                       new: dt.datetime | None = None) -> DataFrame:
+    return runner.warehouse_refresh_from_export_diff(spark, _exports(spark, root), old, new)

@@ -12,7 +12,8 @@ column ("chunks") and windows over (key, chunk). The last value of each chunk
 is then carried into the following chunks of the same key through a small
 per-chunk summary. No task holds more than one chunk of one key, the summary
 holds at most `chunks` rows per key, and the result is the same as a single
-window over the whole key.
+window over the whole key. Inputs too small for any key to strain one task
+use that single window directly.
 """
 
 from __future__ import annotations
@@ -46,17 +47,30 @@ class PositionSpace:
         return F.least(F.greatest(raw, F.lit(0)), F.lit(self.chunks - 1)).cast("int")
 
     @staticmethod
-    def of(df: DataFrame, column: str = "seq", chunks: int | None = None) -> "PositionSpace":
-        """Measure the position range of a table (one small aggregate)."""
-        row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    def of(df: DataFrame, column: str = "seq", chunks: int | None = None, extra_rows: int = 0) -> "PositionSpace":
+        """Measure the position range and size of a table (one small aggregate).
+
+        When the table (plus `extra_rows` that will join it in scans) is no
+        larger than one task's budget, no key can exceed that budget, so a
+        single chunk is used and scans are plain keyed windows.
+        """
+        row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"), F.count(F.lit(1)).alias("n")).first()
         lo = row["lo"] if row["lo"] is not None else 0
         hi = row["hi"] if row["hi"] is not None else 0
-        return PositionSpace(int(lo), int(hi), chunks or default_chunks(df.sparkSession))
+        spark = df.sparkSession
+        if chunks is None:
+            chunks = 1 if row["n"] + extra_rows <= rows_per_task(spark) else default_chunks(spark)
+        return PositionSpace(int(lo), int(hi), chunks)
+
+
+def rows_per_task(spark: SparkSession) -> int:
+    """Rows one task may window on its own (setting tidewater.scan.rowsPerTask)."""
+    return int(spark.conf.get("tidewater.scan.rowsPerTask", "2000000"))
 
 
 def default_chunks(spark: SparkSession) -> int:
     """Chunks per key range: a few per shuffle partition, so a hot key spreads over all tasks."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")) * 4)
+    return max(2, int(spark.conf.get("spark.sql.shuffle.partitions", "200")) * 4)
 
 
 def scan_last(
@@ -80,6 +94,11 @@ def scan_last(
     following scan over the same keys and positions reuses its partitioning
     instead of shuffling again.
     """
+    if space.chunks <= 1:
+        sort = [c.desc() for c in order] if reverse else [c.asc() for c in order]
+        upper = Window.currentRow if inclusive else -1
+        w = Window.partitionBy(*keys).orderBy(*sort).rowsBetween(Window.unboundedPreceding, upper)
+        return df.withColumn(out, F.last(value, ignorenulls=True).over(w))
     had_chunk = CHUNK in df.columns
     chunk_of = F.col(CHUNK) if had_chunk else space.chunk(position)
     if reverse:

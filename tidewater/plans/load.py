@@ -40,14 +40,30 @@ def load_warehouse(spark: SparkSession, raw: DataFrame, out_root: str, prefix: s
     run = store.new_run()
     landed = store.write(decode.land_changes(raw), run, "change_log")
     space = PositionSpace.of(landed)
-    built = warehouse.build(landed, space, prefix, materialize=lambda df, name: store.write(df, run, f"_stage_{name}"))
+    written: dict[str, DataFrame] = {}
+    staged: list[DataFrame] = []
+
+    def materialize(df: DataFrame, name: str) -> DataFrame:
+        # Warehouse tables that later steps read are written once, in dependency
+        # order, and read back; decoded staging rows are only persisted.
+        if name in WAREHOUSE_TABLES:
+            written[name] = store.write(df, run, name)
+            return written[name]
+        staged.append(warehouse.persisted(df, name))
+        return staged[-1]
+
+    built = warehouse.build(landed, space, prefix, materialize=materialize)
     paths = {"change_log": store.table_path(run, "change_log")}
     counts = []
     for name, df in built_tables(spark, built).items():
-        stored = store.write(df, run, name)
+        stored = written.get(name)
+        if stored is None:
+            stored = store.write(df, run, name)
         paths[name] = store.table_path(run, name)
         if name in WAREHOUSE_TABLES:
             counts.append((name, stored.count()))
+    for df in staged:
+        df.unpersist()
     last = landed.agg(F.max("seq")).first()[0]
     store.publish(run, paths, {"last_seq": last})
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

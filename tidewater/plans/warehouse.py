@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +37,15 @@ def lazy(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def persisted(df: DataFrame, name: str) -> DataFrame:
+    """Keep a table in executor memory (spilling to disk) once the first job computes it.
+
+    Later steps reuse it without recomputation; if an executor is lost, Spark
+    recomputes the lost blocks from the table's lineage.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def checkpointed(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the session's reliable checkpoint folder and read it from there.
 

@@ -23,10 +23,11 @@ manifest is published.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.sequence import PositionSpace, default_chunks
+from tidewater.operators.sequence import PositionSpace, default_chunks, rows_per_task
 from tidewater.plans import decode, dimensions, facts, warehouse
 from tidewater.plans.dimensions import calendar_dimension, order_status_dimension
 from tidewater.plans.load import WAREHOUSE_TABLES
@@ -85,10 +86,17 @@ def apply_slice(store: WarehouseStore, records: DataFrame, prefix: str = decode.
     bounds = landed.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if bounds["n"] == 0:
         return None
-    space = PositionSpace(int(bounds["lo"]), int(bounds["hi"]), default_chunks(spark))
+    stored_pending = _stored(store, manifest, "pending_items").select(*facts.ITEM_ROW_COLUMNS)
+    queued = stored_pending.count()
+    small = int(bounds["n"]) * 2 + queued <= rows_per_task(spark)
+    space = PositionSpace(int(bounds["lo"]), int(bounds["hi"]), 1 if small else default_chunks(spark))
+
+    kept: list[DataFrame] = []
 
     def keep(df: DataFrame, name: str) -> DataFrame:
-        return store.write(df, run, f"_stage_{name}")
+        # Staging tables are read by several steps of this slice only.
+        kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return kept[-1]
 
     cust_ok, cust_bad = dimensions.split_customer_rows(keep(decode.decode_customer_changes(landed, prefix), "customer_changes"))
     prod_ok, prod_bad = dimensions.split_product_rows(keep(decode.decode_product_changes(landed, prefix), "product_changes"))
@@ -108,7 +116,6 @@ def apply_slice(store: WarehouseStore, records: DataFrame, prefix: str = decode.
     fact_orders = store.write(stored_orders.join(new_latest.select("order_id"), "order_id", "left_anti")
                               .unionByName(new_latest), run, "fact_orders")
 
-    stored_pending = _stored(store, manifest, "pending_items").select(*facts.ITEM_ROW_COLUMNS)
     item_rows = keep(decode.decode_order_item_changes(landed, prefix), "item_changes").select(*facts.ITEM_ROW_COLUMNS)
     candidates = keep(item_rows.unionByName(stored_pending), "item_candidates")
     cand_orders = candidates.select("order_id").distinct()
@@ -157,7 +164,10 @@ def apply_slice(store: WarehouseStore, records: DataFrame, prefix: str = decode.
         tables["dim_order_status"] = store.table_path(run, "dim_order_status")
     meta = {"last_seq": int(bounds["hi"]), "batch_id": batch_id,
             "pending_count": pending_items.count(), "records": int(bounds["n"])}
-    return store.publish(run, tables, meta)
+    published = store.publish(run, tables, meta)
+    for df in kept:
+        df.unpersist()
+    return published
 
 
 def table_counts(store: WarehouseStore) -> DataFrame:

@@ -138,9 +138,11 @@ def change_counts_by_topic_op(spark: SparkSession, source: str, output: str | No
     """
     base = _scratch(spark, "stream-counts")
     output, checkpoint = output or f"{base}/counts", checkpoint or f"{base}/checkpoint"
-    stream = read_change_stream(spark, source)
+    # Event-time watermarks need a zoned timestamp; the session zone is UTC, so
+    # the instant is unchanged.
+    stream = read_change_stream(spark, source).withColumn("_event_ts", F.col("ingest_ts").cast("timestamp"))
     op = F.when(is_json_object(F.col("value")), F.from_json("value", "op string").getField("op"))
-    deduped = stream.withWatermark("ingest_ts", delay).dropDuplicates(["seq", "ingest_ts"])
+    deduped = stream.withWatermark("_event_ts", delay).dropDuplicates(["seq", "_event_ts"])
     counts = deduped.select("topic", op.alias("op")).groupBy("topic", "op").agg(F.count(F.lit(1)).alias("record_count"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
