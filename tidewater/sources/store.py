@@ -16,6 +16,14 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "_tw_bucket"
+
+
+def bucket_of(key: str, buckets: int):
+    """Hash bucket of a key column: pmod(xxhash64(key), buckets)."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
 class WarehouseStore:
@@ -42,6 +50,21 @@ class WarehouseStore:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def write_buckets(self, df: DataFrame, run_id: str, name: str, key: str, buckets: int) -> dict[str, str]:
+        """Write rows into hash-bucket folders of a table; returns {bucket: folder} for buckets written."""
+        path = self.table_path(run_id, name)
+        out = df.withColumn(BUCKET, bucket_of(key, buckets))
+        out.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        present = self._fs.globStatus(self._Path(f"{path}/{BUCKET}=*")) or []
+        return {st.getPath().getName().split("=", 1)[1]: f"{path}/{st.getPath().getName()}" for st in present}
+
+    def read_buckets(self, entry: dict, schema, only: set[str] | None = None) -> DataFrame:
+        """Rows of a bucketed table entry, optionally only some buckets."""
+        paths = [p for b, ps in entry["parts"].items() if only is None or b in only for p in ps]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def manifests(self) -> list[str]:
         folder = self._path("manifests")
         if not self._fs.exists(folder):
@@ -92,5 +115,7 @@ class WarehouseStore:
         if manifest is None or name not in manifest["tables"]:
             return None
         paths = manifest["tables"][name]
+        if isinstance(paths, dict):
+            return self.read_buckets(paths, paths["schema"])
         paths = paths if isinstance(paths, list) else [paths]
         return self.spark.read.parquet(*paths)

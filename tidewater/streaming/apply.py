@@ -31,9 +31,8 @@ from tidewater.operators.sequence import PositionSpace, default_chunks, rows_per
 from tidewater.plans import decode, dimensions, facts, warehouse
 from tidewater.plans.dimensions import calendar_dimension, order_status_dimension
 from tidewater.plans.load import WAREHOUSE_TABLES
-from tidewater.sources.store import WarehouseStore
+from tidewater.sources.store import WarehouseStore, bucket_of
 
-APPEND_ONLY = ("order_history", "rejects")
 
 
 def _empty(spark: SparkSession, ddl: str) -> DataFrame:
@@ -60,18 +59,71 @@ EMPTY_DDL = {
 }
 
 
-def _stored(store: WarehouseStore, manifest: dict | None, name: str) -> DataFrame:
-    df = store.read(name, manifest) if manifest else None
-    return df if df is not None else _empty(store.spark, EMPTY_DDL[name])
+BUCKETED_KEYS = {
+    "dim_customer": "customer_id",
+    "dim_product": "product_id",
+    "order_history": "order_id",
+    "fact_orders": "order_id",
+    "fact_order_items": "order_item_id",
+    "order_lines": "order_id",
+}
+EMPTY_DDL["order_lines"] = "order_id bigint, order_item_id bigint"
+
+
+def store_buckets(spark: SparkSession) -> int:
+    """Hash buckets per stored table (setting tidewater.store.buckets)."""
+    return int(spark.conf.get("tidewater.store.buckets", "16"))
+
+
+class _Tables:
+    """Bucketed tables of one store version, read and replaced bucket by bucket."""
+
+    def __init__(self, store: WarehouseStore, manifest: dict | None, run: str):
+        self.store, self.run = store, run
+        self.entries = {n: e for n, e in (manifest["tables"] if manifest else {}).items() if isinstance(e, dict)}
+        self.buckets = next((e["buckets"] for e in self.entries.values()), store_buckets(store.spark))
+
+    def read(self, name: str, only: set[str] | None = None) -> DataFrame:
+        entry = self.entries.get(name)
+        if entry is None:
+            return _empty(self.store.spark, EMPTY_DDL[name])
+        return self.store.read_buckets(entry, EMPTY_DDL[name], only)
+
+    def buckets_of(self, keys: DataFrame, key: str) -> set[str]:
+        """Bucket ids holding the given keys (at most `buckets` values reach the driver)."""
+        rows = keys.select(bucket_of(key, self.buckets).alias("b")).filter(F.col(key).isNotNull()).distinct().collect()
+        return {str(r["b"]) for r in rows}
+
+    def replace(self, name: str, rows: DataFrame, touched: set[str]) -> None:
+        """New content of the touched buckets; other buckets keep their folders."""
+        key = BUCKETED_KEYS[name]
+        written = self.store.write_buckets(rows, self.run, name, key, self.buckets)
+        parts = dict(self.entries[name]["parts"]) if name in self.entries else {}
+        for b in touched:
+            parts.pop(b, None)
+        for b, path in written.items():
+            parts[b] = [path]
+        self.entries[name] = {"key": key, "buckets": self.buckets, "schema": EMPTY_DDL[name], "parts": parts}
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to an append-only bucketed table."""
+        key = BUCKETED_KEYS[name]
+        written = self.store.write_buckets(rows, self.run, f"{name}_part", key, self.buckets)
+        parts = {b: list(ps) for b, ps in self.entries[name]["parts"].items()} if name in self.entries else {}
+        for b, path in written.items():
+            parts.setdefault(b, []).append(path)
+        self.entries[name] = {"key": key, "buckets": self.buckets, "schema": EMPTY_DDL[name], "parts": parts}
 
 
 def apply_slice(store: WarehouseStore, records: DataFrame, prefix: str = decode.DEFAULT_PREFIX,
                 batch_id: int | None = None, reports: dict | None = None) -> dict | None:
     """Apply one slice of raw change records to the stored warehouse.
 
-    `reports` maps a table name to a function of the updated order facts; each
-    is written with the slice, so it is always as current as the facts.
-    Returns the published manifest, or None when the slice held nothing new.
+    Stored tables are split into hash buckets of their key; a slice reads
+    and rewrites only the buckets holding keys it touches. `reports` maps a
+    table name to a function of the updated order facts; each is written with
+    the slice. Returns the published manifest, or None when the slice held
+    nothing new.
     """
     spark = store.spark
     manifest = store.current()
@@ -86,77 +138,92 @@ def apply_slice(store: WarehouseStore, records: DataFrame, prefix: str = decode.
     bounds = landed.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if bounds["n"] == 0:
         return None
-    stored_pending = _stored(store, manifest, "pending_items").select(*facts.ITEM_ROW_COLUMNS)
+    t = _Tables(store, manifest, run)
+    stored_pending = (store.read("pending_items", manifest) if manifest and "pending_items" in manifest["tables"]
+                      else _empty(spark, EMPTY_DDL["pending_items"])).select(*facts.ITEM_ROW_COLUMNS)
     queued = stored_pending.count()
     small = int(bounds["n"]) * 2 + queued <= rows_per_task(spark)
     space = PositionSpace(int(bounds["lo"]), int(bounds["hi"]), 1 if small else default_chunks(spark))
-
     kept: list[DataFrame] = []
 
-    def keep(df: DataFrame, name: str) -> DataFrame:
+    def keep(df: DataFrame) -> DataFrame:
         # Staging tables are read by several steps of this slice only.
         kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
         return kept[-1]
 
-    cust_ok, cust_bad = dimensions.split_customer_rows(keep(decode.decode_customer_changes(landed, prefix), "customer_changes"))
-    prod_ok, prod_bad = dimensions.split_product_rows(keep(decode.decode_product_changes(landed, prefix), "product_changes"))
-    dim_customer = store.write(dimensions.customer_dimension(cust_ok, space, _stored(store, manifest, "dim_customer"))
-                               .select(*dimensions.CUSTOMER_COLUMNS), run, "dim_customer")
-    dim_product = store.write(dimensions.product_dimension(prod_ok, space, _stored(store, manifest, "dim_product"))
-                              .select(*dimensions.PRODUCT_COLUMNS), run, "dim_product")
-
-    order_rows = keep(decode.decode_order_changes(landed, prefix), "order_changes")
-    touched_customers = order_rows.select("customer_id").distinct()
-    versions = dim_customer.join(touched_customers, "customer_id", "left_semi")
-    resolved = keep(facts.resolve_orders(order_rows, versions, space), "resolved_orders")
-    new_history = store.write(facts.accepted_order_history(resolved), run, "order_history")
-    history = _stored(store, manifest, "order_history").unionByName(new_history)
-    stored_orders = _stored(store, manifest, "fact_orders")
-    new_latest = facts.order_facts(new_history)
-    fact_orders = store.write(stored_orders.join(new_latest.select("order_id"), "order_id", "left_anti")
-                              .unionByName(new_latest), run, "fact_orders")
-
-    item_rows = keep(decode.decode_order_item_changes(landed, prefix), "item_changes").select(*facts.ITEM_ROW_COLUMNS)
-    candidates = keep(item_rows.unionByName(stored_pending), "item_candidates")
-    cand_orders = candidates.select("order_id").distinct()
-    cand_products = candidates.select("product_id").distinct()
-    applied, pending = facts.apply_items(candidates, history.join(cand_orders, "order_id", "left_semi"),
-                                         dim_product.join(cand_products, "product_id", "left_semi"), space)
-    applied = keep(applied, "applied_items")
-    pending_rows = pending.select(*facts.PENDING_STATE_COLUMNS)
-
-    stored_items = _stored(store, manifest, "fact_order_items")
-    touched_items = applied.select("order_item_id").distinct()
-    prior = stored_items.join(touched_items, "order_item_id", "left_semi").select(
-        "seq", "order_item_id", "order_id", F.lit(None).cast("bigint").alias("product_id"), "quantity", "updated_at",
-        "applied_at", "product_sk", "unity_price", "customer_sk", "delivery_date_sk", "status_sk",
-        F.lit(0).alias("_new"))
-    contenders = prior.unionByName(applied.withColumn("_new", F.lit(1)))
-    value_cols = [c for c in facts.APPLIED_COLUMNS if c not in ("order_item_id", "order_id")]
-    per_item = contenders.groupBy("order_item_id").agg(
-        F.max_by(F.struct(*value_cols), "seq").alias("_w"),
-        F.min_by("order_id", F.struct("_new", "applied_at", "seq")).alias("order_id"),
-    ).select("order_item_id", "order_id", "_w.*")
-    rebuilt = facts.cascade_status(per_item, fact_orders)
-    reordered = new_latest.select("order_id")
-    untouched = stored_items.join(touched_items, "order_item_id", "left_anti")
-    recascaded = facts.cascade_status(untouched.join(reordered, "order_id", "left_semi"), fact_orders)
-    fact_items = (untouched.join(reordered, "order_id", "left_anti").unionByName(recascaded).unionByName(rebuilt))
-    fact_items = store.write(fact_items, run, "fact_order_items")
-    pending_items = store.write(pending_rows, run, "pending_items")
-    rejects = store.write(warehouse.rejects_table(landed, cust_bad, prod_bad, facts.rejected_order_changes(resolved), prefix),
-                          run, "rejects")
+    # Dimensions: rewrite the buckets of the keys this slice changes.
+    cust_ok, cust_bad = dimensions.split_customer_rows(keep(decode.decode_customer_changes(landed, prefix)))
+    prod_ok, prod_bad = dimensions.split_product_rows(keep(decode.decode_product_changes(landed, prefix)))
+    for name, rows, build, key in (("dim_customer", cust_ok, dimensions.customer_dimension, "customer_id"),
+                                   ("dim_product", prod_ok, dimensions.product_dimension, "product_id")):
+        touched = t.buckets_of(rows, key)
+        if touched:
+            columns = dimensions.CUSTOMER_COLUMNS if name == "dim_customer" else dimensions.PRODUCT_COLUMNS
+            t.replace(name, build(rows, space, t.read(name, touched)).select(*columns), touched)
+
+    # Orders: resolve against the customers they name; append accepted rows.
+    order_rows = keep(decode.decode_order_changes(landed, prefix))
+    versions = t.read("dim_customer", t.buckets_of(order_rows, "customer_id"))
+    resolved = keep(facts.resolve_orders(order_rows, versions, space))
+    new_history = keep(facts.accepted_order_history(resolved))
+    new_latest = keep(facts.order_facts(new_history))
+    reordered = t.buckets_of(new_latest, "order_id")
+    if reordered:
+        stored_orders = t.read("fact_orders", reordered)
+        t.replace("fact_orders", stored_orders.join(new_latest.select("order_id"), "order_id", "left_anti")
+                  .unionByName(new_latest), reordered)
+        t.append("order_history", new_history)
+
+    # Order lines: new rows and the waiting queue, against their orders and products.
+    item_rows = keep(decode.decode_order_item_changes(landed, prefix)).select(*facts.ITEM_ROW_COLUMNS)
+    candidates = keep(item_rows.unionByName(stored_pending))
+    history = t.read("order_history", t.buckets_of(candidates, "order_id")).join(
+        candidates.select("order_id").distinct(), "order_id", "left_semi")
+    products = t.read("dim_product", t.buckets_of(candidates, "product_id"))
+    applied, pending = facts.apply_items(candidates, history, products, space)
+    applied = keep(applied)
+    touched_items = keep(applied.select("order_item_id").distinct())
+    lines = t.read("order_lines", reordered).join(new_latest.select("order_id"), "order_id", "left_semi")
+    recascade_items = keep(lines.select("order_item_id").distinct())
+    item_buckets = t.buckets_of(touched_items, "order_item_id") | t.buckets_of(recascade_items, "order_item_id")
+    if item_buckets:
+        stored_items = keep(t.read("fact_order_items", item_buckets))
+        prior = stored_items.join(touched_items, "order_item_id", "left_semi").select(
+            "seq", "order_item_id", "order_id", F.lit(None).cast("bigint").alias("product_id"), "quantity",
+            "updated_at", "applied_at", "product_sk", "unity_price", "customer_sk", "delivery_date_sk", "status_sk",
+            F.lit(0).alias("_new"))
+        contenders = prior.unionByName(applied.withColumn("_new", F.lit(1)))
+        value_cols = [c for c in facts.APPLIED_COLUMNS if c not in ("order_item_id", "order_id")]
+        per_item = keep(contenders.groupBy("order_item_id").agg(
+            F.max_by(F.struct(*value_cols), "seq").alias("_w"),
+            F.min_by("order_id", F.struct("_new", "applied_at", "seq")).alias("order_id"),
+        ).select("order_item_id", "order_id", "_w.*"))
+        untouched = stored_items.join(touched_items, "order_item_id", "left_anti")
+        again = untouched.join(recascade_items, "order_item_id", "left_semi")
+        needed = t.buckets_of(per_item, "order_id") | t.buckets_of(again, "order_id")
+        orders_now = t.read("fact_orders", needed)
+        rebuilt = facts.cascade_status(per_item, orders_now)
+        recascaded = facts.cascade_status(again, orders_now)
+        rest = untouched.join(recascade_items, "order_item_id", "left_anti")
+        t.replace("fact_order_items", rest.unionByName(recascaded).unionByName(rebuilt), item_buckets)
+        new_lines = per_item.join(stored_items.select("order_item_id"), "order_item_id", "left_anti")
+        t.append("order_lines", new_lines.select("order_id", "order_item_id"))
+
+    pending_items = store.write(pending.select(*facts.PENDING_STATE_COLUMNS), run, "pending_items")
+    rejects_path = store.table_path(run, "rejects")
+    warehouse.rejects_table(landed, cust_bad, prod_bad, facts.rejected_order_changes(resolved), prefix).write.mode(
+        "overwrite").parquet(rejects_path)
 
     tables = dict(manifest["tables"]) if manifest else {}
+    tables.update(t.entries)
+    tables["pending_items"] = store.table_path(run, "pending_items")
+    previous = tables.get("rejects", [])
+    tables["rejects"] = (previous if isinstance(previous, list) else [previous]) + [rejects_path]
     for name, build_report in (reports or {}).items():
-        store.write(build_report(fact_orders), run, name)
-        tables[name] = store.table_path(run, name)
-    for name in ("dim_customer", "dim_product", "fact_orders", "fact_order_items", "pending_items"):
+        facts_now = store.read_buckets(t.entries["fact_orders"], EMPTY_DDL["fact_orders"]) \
+            if "fact_orders" in t.entries else _empty(spark, EMPTY_DDL["fact_orders"])
+        store.write(build_report(facts_now), run, name)
         tables[name] = store.table_path(run, name)
-    for name in APPEND_ONLY:
-        previous = tables.get(name, [])
-        previous = previous if isinstance(previous, list) else [previous]
-        tables[name] = previous + [store.table_path(run, name)]
     if "dim_date" not in tables:
         store.write(calendar_dimension(spark), run, "dim_date")
         store.write(order_status_dimension(spark), run, "dim_order_status")
