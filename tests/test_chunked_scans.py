@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests import reference_model as model
+from tests import rules_model as model
 from tests.test_warehouse_model import _model_rows, _rows
 from tidewater import jobs
 from tidewater.operators.sequence import PositionSpace, scan_last

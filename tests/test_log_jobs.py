@@ -8,7 +8,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from tests import reference_model as model
+from tests import rules_model as model
 from tidewater import jobs
 from tidewater.sources.tables import table_path
 

@@ -50,23 +50,28 @@ class LogWarehouse:
     def space(self) -> PositionSpace:
         return PositionSpace.of(self.landed)
 
+    @cached_property
+    def classified(self) -> DataFrame:
+        """Every landed record with its table, operation, chosen image and reject reason (one JSON pass)."""
+        return self.materialize(decode.classify(self.landed, self.prefix), "classified")
+
     @cached_property
     def customer_rows(self) -> tuple[DataFrame, DataFrame]:
-        changes = self.materialize(decode.decode_customer_changes(self.landed, self.prefix), "customer_changes")
+        changes = self.materialize(decode.decode_customer_changes(self.classified, self.prefix), "customer_changes")
         return dimensions.split_customer_rows(changes)
 
     @cached_property
     def product_rows(self) -> tuple[DataFrame, DataFrame]:
-        changes = self.materialize(decode.decode_product_changes(self.landed, self.prefix), "product_changes")
+        changes = self.materialize(decode.decode_product_changes(self.classified, self.prefix), "product_changes")
         return dimensions.split_product_rows(changes)
 
     @cached_property
     def order_rows(self) -> DataFrame:
-        return self.materialize(decode.decode_order_changes(self.landed, self.prefix), "order_changes")
+        return self.materialize(decode.decode_order_changes(self.classified, self.prefix), "order_changes")
 
     @cached_property
     def item_rows(self) -> DataFrame:
-        return self.materialize(decode.decode_order_item_changes(self.landed, self.prefix), "item_changes")
+        return self.materialize(decode.decode_order_item_changes(self.classified, self.prefix), "item_changes")
 
     @cached_property
     def dim_customer(self) -> DataFrame:
@@ -105,7 +110,7 @@ class LogWarehouse:
 
     @property
     def rejects(self) -> DataFrame:
-        return warehouse.rejects_table(self.landed, self.customer_rows[1], self.product_rows[1],
+        return warehouse.rejects_table(self.classified, self.customer_rows[1], self.product_rows[1],
                                        facts.rejected_order_changes(self.resolved_orders), self.prefix)
 
     def quality_tables(self) -> dict[str, DataFrame]:

@@ -124,10 +124,18 @@ def _typed_image(table: str) -> Column:
     return F.when(F.col("side") == "after", parsed.getField("after")).otherwise(parsed.getField("before"))
 
 
+def _classified(df: DataFrame, prefix: str) -> DataFrame:
+    return df if "reason" in df.columns else classify(df, prefix)
+
+
 def usable_records(landed: DataFrame, table: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Classified records of one table that a decoder accepts, with the typed image as `img`."""
+    """Records of one table that a decoder accepts, with the typed image as `img`.
+
+    `landed` may already be classified (see `classify`), so one classification
+    pass serves all four decoders and the reject audit.
+    """
     rows = landed.filter(F.col("topic") == topic(table, prefix))
-    return classify(rows, prefix).filter(F.col("reason").isNull()).withColumn("img", _typed_image(table))
+    return _classified(rows, prefix).filter(F.col("reason").isNull()).withColumn("img", _typed_image(table))
 
 
 def _updated_at() -> Column:
@@ -197,4 +205,4 @@ def decode_order_item_changes(landed: DataFrame, prefix: str = DEFAULT_PREFIX) -
 
 def change_event_rejects(landed: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Every landed record no decoder accepts, with the first reason that applies."""
-    return classify(landed, prefix).filter(F.col("reason").isNotNull()).select("seq", "topic", "reason", "value")
+    return _classified(landed, prefix).filter(F.col("reason").isNotNull()).select("seq", "topic", "reason", "value")

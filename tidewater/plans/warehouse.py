@@ -70,6 +70,7 @@ def build(landed: DataFrame, space: PositionSpace | None = None, prefix: str = d
     step once.
     """
     space = space or PositionSpace.of(landed)
+    landed = materialize(decode.classify(landed, prefix), "classified")
     cust_ok, cust_bad = dimensions.split_customer_rows(
         materialize(decode.decode_customer_changes(landed, prefix), "customer_changes"))
     prod_ok, prod_bad = dimensions.split_product_rows(

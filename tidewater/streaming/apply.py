@@ -151,6 +151,7 @@ def apply_slice(store: WarehouseStore, records: DataFrame, prefix: str = decode.
         kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
         return kept[-1]
 
+    landed = keep(decode.classify(landed, prefix))
     # Dimensions: rewrite the buckets of the keys this slice changes.
     cust_ok, cust_bad = dimensions.split_customer_rows(keep(decode.decode_customer_changes(landed, prefix)))
     prod_ok, prod_bad = dimensions.split_product_rows(keep(decode.decode_product_changes(landed, prefix)))
