@@ -76,3 +76,18 @@ def test_stream_with_restarts_equals_one_pass(spark, log_case, scratch):
     got = {r["table_name"]: r["row_count"] for r in counts.collect()}
     assert got["fact_orders"] == one_pass.fact_orders.count()
     assert got["dim_date"] == 4018
+
+
+def test_stream_continues_a_batch_loaded_store(spark, log_case, scratch):
+    root, one_pass = log_case
+    from pyspark.sql import functions as F
+
+    from tidewater.plans.load import load_warehouse
+
+    raw = read_change_events(spark, root)
+    seqs = sorted(r["seq"] for r in one_pass.landed.select("seq").collect())
+    middle = seqs[len(seqs) // 2]
+    load_warehouse(spark, raw.filter(F.col("seq") <= middle), f"{scratch}/store")
+    store = WarehouseStore(spark, f"{scratch}/store")
+    apply_slice(store, raw.filter(F.col("seq") > middle), batch_id=1)
+    _assert_same(store, one_pass)

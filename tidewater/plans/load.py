@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.sequence import PositionSpace
 from tidewater.plans import decode, warehouse
 from tidewater.plans.dimensions import calendar_dimension, order_status_dimension
+from tidewater.sources.layout import BUCKETED_KEYS, EMPTY_DDL, store_buckets
 from tidewater.sources.store import WarehouseStore
 
 WAREHOUSE_TABLES = ["dim_date", "dim_order_status", "dim_customer", "dim_product", "fact_orders",
@@ -40,28 +41,40 @@ def load_warehouse(spark: SparkSession, raw: DataFrame, out_root: str, prefix: s
     run = store.new_run()
     landed = store.write(decode.land_changes(raw), run, "change_log")
     space = PositionSpace.of(landed)
+    buckets = store_buckets(spark)
+    paths: dict = {"change_log": store.table_path(run, "change_log")}
     written: dict[str, DataFrame] = {}
     staged: list[DataFrame] = []
 
+    def write_table(df: DataFrame, name: str) -> DataFrame:
+        # Keyed tables use the bucketed layout, so later batches can continue them.
+        if name in BUCKETED_KEYS:
+            parts = store.write_buckets(df, run, name, BUCKETED_KEYS[name], buckets)
+            paths[name] = {"key": BUCKETED_KEYS[name], "buckets": buckets, "schema": EMPTY_DDL[name],
+                           "parts": {b: [path] for b, path in parts.items()}}
+            written[name] = store.read_buckets(paths[name], EMPTY_DDL[name])
+        else:
+            written[name] = store.write(df, run, name)
+            paths[name] = store.table_path(run, name)
+        return written[name]
+
     def materialize(df: DataFrame, name: str) -> DataFrame:
         # Warehouse tables that later steps read are written once, in dependency
         # order, and read back; decoded staging rows are only persisted.
         if name in WAREHOUSE_TABLES:
-            written[name] = store.write(df, run, name)
-            return written[name]
+            return write_table(df, name)
         staged.append(warehouse.persisted(df, name))
         return staged[-1]
 
     built = warehouse.build(landed, space, prefix, materialize=materialize)
-    paths = {"change_log": store.table_path(run, "change_log")}
     counts = []
     for name, df in built_tables(spark, built).items():
         stored = written.get(name)
         if stored is None:
-            stored = store.write(df, run, name)
-        paths[name] = store.table_path(run, name)
+            stored = write_table(df, name)
         if name in WAREHOUSE_TABLES:
             counts.append((name, stored.count()))
+    write_table(written["fact_order_items"].select("order_id", "order_item_id"), "order_lines")
     for df in staged:
         df.unpersist()
     last = landed.agg(F.max("seq")).first()[0]

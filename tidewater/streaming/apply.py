@@ -31,50 +31,14 @@ from tidewater.operators.sequence import PositionSpace, default_chunks, rows_per
 from tidewater.plans import decode, dimensions, facts, warehouse
 from tidewater.plans.dimensions import calendar_dimension, order_status_dimension
 from tidewater.plans.load import WAREHOUSE_TABLES
+from tidewater.sources.layout import BUCKETED_KEYS, EMPTY_DDL, store_buckets
 from tidewater.sources.store import WarehouseStore, bucket_of
 
 
-
 def _empty(spark: SparkSession, ddl: str) -> DataFrame:
     return spark.createDataFrame([], ddl)
 
 
-EMPTY_DDL = {
-    "dim_customer": "customer_sk bigint, customer_id bigint, customer_name string, customer_address string, "
-                    "is_active boolean, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean, "
-                    "seq_from bigint, seq_to bigint",
-    "dim_product": "product_sk bigint, product_id bigint, product_name string, barcode string, "
-                   "unity_price decimal(27,9), is_active boolean, valid_from timestamp_ntz, valid_to timestamp_ntz, "
-                   "is_current boolean, seq_from bigint, seq_to bigint",
-    "order_history": "seq bigint, order_id bigint, customer_sk bigint, order_date_sk int, delivery_date_sk int, "
-                     "status_sk smallint, updated_at timestamp_ntz",
-    "fact_orders": "order_id bigint, customer_sk bigint, order_date_sk int, delivery_date_sk int, status_sk smallint, "
-                   "updated_at timestamp_ntz, seq bigint",
-    "fact_order_items": "order_item_id bigint, order_id bigint, product_sk bigint, customer_sk bigint, "
-                        "delivery_date_sk int, status_sk smallint, quantity int, unity_price decimal(27,9), "
-                        "line_value decimal(38,9), updated_at timestamp_ntz, seq bigint, applied_at bigint",
-    "pending_items": "seq bigint, order_item_id bigint, order_id bigint, product_id bigint, quantity int, "
-                     "updated_at timestamp_ntz, reason string",
-    "rejects": "seq bigint, topic string, reason string, entity_id bigint",
-}
-
-
-BUCKETED_KEYS = {
-    "dim_customer": "customer_id",
-    "dim_product": "product_id",
-    "order_history": "order_id",
-    "fact_orders": "order_id",
-    "fact_order_items": "order_item_id",
-    "order_lines": "order_id",
-}
-EMPTY_DDL["order_lines"] = "order_id bigint, order_item_id bigint"
-
-
-def store_buckets(spark: SparkSession) -> int:
-    """Hash buckets per stored table (setting tidewater.store.buckets)."""
-    return int(spark.conf.get("tidewater.store.buckets", "16"))
-
-
 class _Tables:
     """Bucketed tables of one store version, read and replaced bucket by bucket."""
 
