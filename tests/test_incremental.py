@@ -76,6 +76,9 @@ def test_stream_with_restarts_equals_one_pass(spark, log_case, scratch):
     got = {r["table_name"]: r["row_count"] for r in counts.collect()}
     assert got["fact_orders"] == one_pass.fact_orders.count()
     assert got["dim_date"] == 4018
+    sizes = runner.pending_queue_sizes(store).collect()
+    assert [r["batch_id"] for r in sizes] == [0, 1, 2]
+    assert sizes[-1]["pending_count"] == one_pass.pending_items.count()
 
 
 def test_stream_continues_a_batch_loaded_store(spark, log_case, scratch):

@@ -153,3 +153,42 @@ def test_sketches_stay_within_their_bounds(spark, logs):
             assert pid in hitters and abs(hitters[pid] - total) <= 0.05 * total
         if total < 0.005 * grand:
             assert pid not in hitters
+
+
+def test_mirror_merged_batch_by_batch_equals_whole_log(spark, logs):
+    root, log, d = logs
+    from pyspark.sql import functions as F
+
+    from tidewater.plans import mirror
+
+    landed = jobs.LogWarehouse.of(spark, root).landed
+    records = mirror.change_records(landed, "orders").select("seq", "is_delete", *mirror._order_row())
+    seqs = sorted(r["seq"] for r in records.select("seq").collect())
+    cuts = [seqs[len(seqs) // 3], seqs[2 * len(seqs) // 3]]
+    state = spark.createDataFrame([], jobs.mirror_orders_from_log(spark, root).schema)
+    lo = None
+    for hi in cuts + [None]:
+        part = records
+        if lo is not None:
+            part = part.filter(F.col("seq") > lo)
+        if hi is not None:
+            part = part.filter(F.col("seq") <= hi)
+        state = mirror.merge_into_mirror(state, part, "order_id", mirror.ORDER_MIRROR_COLUMNS).cache()
+        lo = hi
+    cols = mirror.ORDER_MIRROR_COLUMNS
+    assert _set(state, cols) == _set(jobs.mirror_orders_from_log(spark, root), cols)
+
+
+def test_quarantine_holds_every_failing_row(spark, logs, scratch):
+    root, log, d = logs
+    from tidewater.plans import quality
+    from tidewater.sources.tables import read_exports
+
+    held = quality.quarantine_violations(read_exports(spark, root), f"{scratch}/quarantine")
+    suite = {(r["table_name"], r["check_name"], r["column_name"]): r["unexpected_count"]
+             for r in jobs.quality_suite_exports(spark, root).collect()}
+    counts = {}
+    for r in held.collect():
+        k = (r["table_name"], r["check_name"], r["column_name"])
+        counts[k] = counts.get(k, 0) + 1
+    assert {k: v for k, v in suite.items() if v} == counts

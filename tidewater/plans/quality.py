@@ -70,6 +70,13 @@ def quality_violation_rows(exports: dict[str, DataFrame], at: dt.datetime | None
     return out
 
 
+def quarantine_violations(exports: dict[str, DataFrame], path: str, at: dt.datetime | None = None) -> DataFrame:
+    """Write the failing export rows to a quarantine table at `path` and return it as read back."""
+    rows = quality_violation_rows(exports, at)
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def warehouse_integrity_checks(dim_customer: DataFrame, dim_product: DataFrame, fact_orders: DataFrame,
                                fact_items: DataFrame) -> DataFrame:
     """Structural laws: one current version per key, and fact keys that resolve."""
