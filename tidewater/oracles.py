@@ -7,9 +7,11 @@ job with it.
 
 from __future__ import annotations
 
-from tidewater.plans import exports, log_analytics, quality
+from tidewater.plans import dimensions, exports, log_analytics, quality
 
 ORACLE_SQL: dict[str, str] = {
+    "calendar_dimension": dimensions.CALENDAR_DIMENSION_SQL,
+    "order_status_dimension": dimensions.ORDER_STATUS_DIMENSION_SQL,
     "snapshot_orders_by_delivery_date_status": exports.SNAPSHOT_ORDERS_BY_DELIVERY_DATE_STATUS_SQL,
     "snapshot_top_delivery_dates": exports.SNAPSHOT_TOP_DELIVERY_DATES_SQL,
     "snapshot_top_customers": exports.SNAPSHOT_TOP_CUSTOMERS_SQL,

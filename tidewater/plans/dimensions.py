@@ -163,3 +163,20 @@ def product_price_summary(dim: DataFrame, space: PositionSpace) -> DataFrame:
     first, last = F.col("first_price"), F.col("last_price")
     pct = F.when(first != 0, (last - first).cast("double") / first.cast("double") * 100.0)
     return agg.select("product_id", "version_count", "first_price", "last_price", "price_changes", pct.alias("pct_change"))
+
+
+# Reference SQL (DuckDB) for the two fixed dimensions.
+
+CALENDAR_DIMENSION_SQL = """
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_sk, CAST(d AS DATE) AS full_date,
+       CAST(year(d) AS SMALLINT) AS year, CAST(quarter(d) AS SMALLINT) AS quarter, CAST(month(d) AS SMALLINT) AS month,
+       monthname(d) AS month_name, CAST(weekofyear(d) AS SMALLINT) AS week, CAST(day(d) AS SMALLINT) AS day_of_month,
+       CAST(dayofweek(d) AS SMALLINT) AS day_of_week, dayname(d) AS day_name, dayofweek(d) IN (0, 6) AS is_weekend
+FROM generate_series(TIMESTAMP '2020-01-01', TIMESTAMP '2030-12-31', INTERVAL 1 DAY) AS t(d)
+"""
+
+ORDER_STATUS_DIMENSION_SQL = """
+SELECT CAST(status_sk AS SMALLINT) AS status_sk, status_code, is_open
+FROM (VALUES (1, 'PENDING', true), (2, 'PROCESSING', true), (3, 'REPROCESSING', true), (4, 'COMPLETED', false))
+  AS t(status_sk, status_code, is_open)
+"""
