@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidewater.functions.codec import date_key
 from tidewater.operators.history import scd2
@@ -58,13 +57,13 @@ def calendar_dimension(spark: SparkSession, start: dt.date = CALENDAR_START, end
 
 
 def order_status_dimension(spark: SparkSession) -> DataFrame:
-    """The four order statuses with their keys and open flags (dim_order_status)."""
-    schema = T.StructType([
-        T.StructField("status_sk", T.ShortType(), False),
-        T.StructField("status_code", T.StringType(), False),
-        T.StructField("is_open", T.BooleanType(), False),
-    ])
-    return spark.createDataFrame(STATUSES, schema)
+    """The four order statuses with their keys and open flags (dim_order_status).
+
+    Built as an inline VALUES relation, so it is planned and evaluated in the
+    JVM with no Python worker involved.
+    """
+    rows = ", ".join(f"(CAST({sk} AS SMALLINT), '{code}', {str(is_open).lower()})" for sk, code, is_open in STATUSES)
+    return spark.sql(f"SELECT * FROM VALUES {rows} AS t(status_sk, status_code, is_open)")
 
 
 def status_key(status):
