@@ -480,3 +480,13 @@ def bootstrap_from_export_then_stream(spark: SparkSession, root: str, at: dt.dat
 def warehouse_refresh_from_export_diff(spark: SparkSession, root: str, old: dt.datetime | None = None,
                                        new: dt.datetime | None = None) -> DataFrame:
     return runner.warehouse_refresh_from_export_diff(spark, _exports(spark, root), old, new)
+
+
+def quality_verdict_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """One row: whether all twelve warehouse checks passed, and how many ran."""
+    return rules.verdict(quality_suite_warehouse(spark, root))
+
+
+def pending_queue_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the log into a new store and report the waiting-lines queue size after every batch."""
+    return runner.pending_queue_sizes(runner.run_stream_to_new_store(spark, _log_source(root)))

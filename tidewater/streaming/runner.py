@@ -65,6 +65,12 @@ def _scratch(spark: SparkSession, label: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def run_stream_to_new_store(spark: SparkSession, source: str, files_per_trigger: int = 1) -> WarehouseStore:
+    """Stream the log into a fresh store under the checkpoint folder and return the store."""
+    base = _scratch(spark, "stream-store")
+    return run_warehouse_stream(spark, source, f"{base}/store", f"{base}/checkpoint", files_per_trigger)
+
+
 def stream_warehouse_apply(spark: SparkSession, source: str, store_root: str | None = None,
                            checkpoint: str | None = None, files_per_trigger: int = 1) -> DataFrame:
     """Stream the log into a warehouse store; one row per table with its row count."""
