@@ -58,6 +58,18 @@ class _Tables:
         rows = keys.select(bucket_of(key, self.buckets).alias("b")).filter(F.col(key).isNotNull()).distinct().collect()
         return {str(r["b"]) for r in rows}
 
+    def buckets_of_many(self, wanted: dict[str, tuple[DataFrame, str]]) -> dict[str, set[str]]:
+        """Several bucket sets in one job: {tag: (rows, key column)} -> {tag: bucket ids}."""
+        parts = None
+        for tag, (rows, key) in wanted.items():
+            part = rows.filter(F.col(key).isNotNull()).select(F.lit(tag).alias("tag"),
+                                                              bucket_of(key, self.buckets).alias("b"))
+            parts = part if parts is None else parts.unionByName(part)
+        found = {tag: set() for tag in wanted}
+        for r in parts.distinct().collect():
+            found[r["tag"]].add(str(r["b"]))
+        return found
+
     def replace(self, name: str, rows: DataFrame, touched: set[str]) -> None:
         """New content of the touched buckets; other buckets keep their folders."""
         key = BUCKETED_KEYS[name]
@@ -116,19 +128,27 @@ def apply_slice(store: WarehouseStore, records: DataFrame, prefix: str = decode.
         return kept[-1]
 
     landed = keep(decode.classify(landed, prefix))
-    # Dimensions: rewrite the buckets of the keys this slice changes.
     cust_ok, cust_bad = dimensions.split_customer_rows(keep(decode.decode_customer_changes(landed, prefix)))
     prod_ok, prod_bad = dimensions.split_product_rows(keep(decode.decode_product_changes(landed, prefix)))
-    for name, rows, build, key in (("dim_customer", cust_ok, dimensions.customer_dimension, "customer_id"),
-                                   ("dim_product", prod_ok, dimensions.product_dimension, "product_id")):
-        touched = t.buckets_of(rows, key)
+    order_rows = keep(decode.decode_order_changes(landed, prefix))
+    item_rows = keep(decode.decode_order_item_changes(landed, prefix)).select(*facts.ITEM_ROW_COLUMNS)
+    candidates = keep(item_rows.unionByName(stored_pending))
+    # Every bucket set that depends only on this slice's rows, in one job.
+    early = t.buckets_of_many({
+        "dim_customer": (cust_ok, "customer_id"), "dim_product": (prod_ok, "product_id"),
+        "order_customers": (order_rows, "customer_id"), "line_orders": (candidates, "order_id"),
+        "line_products": (candidates, "product_id")})
+
+    # Dimensions: rewrite the buckets of the keys this slice changes.
+    for name, rows, build in (("dim_customer", cust_ok, dimensions.customer_dimension),
+                              ("dim_product", prod_ok, dimensions.product_dimension)):
+        touched = early[name]
         if touched:
             columns = dimensions.CUSTOMER_COLUMNS if name == "dim_customer" else dimensions.PRODUCT_COLUMNS
             t.replace(name, build(rows, space, t.read(name, touched)).select(*columns), touched)
 
     # Orders: resolve against the customers they name; append accepted rows.
-    order_rows = keep(decode.decode_order_changes(landed, prefix))
-    versions = t.read("dim_customer", t.buckets_of(order_rows, "customer_id"))
+    versions = t.read("dim_customer", early["order_customers"])
     resolved = keep(facts.resolve_orders(order_rows, versions, space))
     new_history = keep(facts.accepted_order_history(resolved))
     new_latest = keep(facts.order_facts(new_history))
@@ -140,17 +160,16 @@ def apply_slice(store: WarehouseStore, records: DataFrame, prefix: str = decode.
         t.append("order_history", new_history)
 
     # Order lines: new rows and the waiting queue, against their orders and products.
-    item_rows = keep(decode.decode_order_item_changes(landed, prefix)).select(*facts.ITEM_ROW_COLUMNS)
-    candidates = keep(item_rows.unionByName(stored_pending))
-    history = t.read("order_history", t.buckets_of(candidates, "order_id")).join(
+    history = t.read("order_history", early["line_orders"]).join(
         candidates.select("order_id").distinct(), "order_id", "left_semi")
-    products = t.read("dim_product", t.buckets_of(candidates, "product_id"))
+    products = t.read("dim_product", early["line_products"])
     applied, pending = facts.apply_items(candidates, history, products, space)
     applied = keep(applied)
     touched_items = keep(applied.select("order_item_id").distinct())
     lines = t.read("order_lines", reordered).join(new_latest.select("order_id"), "order_id", "left_semi")
     recascade_items = keep(lines.select("order_item_id").distinct())
-    item_buckets = t.buckets_of(touched_items, "order_item_id") | t.buckets_of(recascade_items, "order_item_id")
+    item_buckets = set().union(*t.buckets_of_many({
+        "touched": (touched_items, "order_item_id"), "recascade": (recascade_items, "order_item_id")}).values())
     if item_buckets:
         stored_items = keep(t.read("fact_order_items", item_buckets))
         prior = stored_items.join(touched_items, "order_item_id", "left_semi").select(
@@ -165,7 +184,7 @@ def apply_slice(store: WarehouseStore, records: DataFrame, prefix: str = decode.
         ).select("order_item_id", "order_id", "_w.*"))
         untouched = stored_items.join(touched_items, "order_item_id", "left_anti")
         again = untouched.join(recascade_items, "order_item_id", "left_semi")
-        needed = t.buckets_of(per_item, "order_id") | t.buckets_of(again, "order_id")
+        needed = set().union(*t.buckets_of_many({"lines": (per_item, "order_id"), "again": (again, "order_id")}).values())
         orders_now = t.read("fact_orders", needed)
         rebuilt = facts.cascade_status(per_item, orders_now)
         recascaded = facts.cascade_status(again, orders_now)
