@@ -94,3 +94,17 @@ def test_stream_continues_a_batch_loaded_store(spark, log_case, scratch):
     store = WarehouseStore(spark, f"{scratch}/store")
     apply_slice(store, raw.filter(F.col("seq") > middle), batch_id=1)
     _assert_same(store, one_pass)
+
+
+@pytest.mark.parametrize("total,n", [(1, 1), (7, 3), (10, 10), (23, 4), (5, 8)])
+def test_slice_bounds_are_consecutive_and_balanced(spark, total, n):
+    landed = spark.createDataFrame([(s * 3 + 1,) for s in range(total)], "seq long")
+    bounds = runner.slice_bounds(landed, n)
+    sizes = [b[2] for b in bounds]
+    assert sum(sizes) == total
+    assert sizes == sorted(sizes, reverse=True) and max(sizes) - min(sizes) <= 1
+    seqs = sorted(s * 3 + 1 for s in range(total))
+    done = 0
+    for (batch_no, last, records), want_no in zip(bounds, range(1, len(bounds) + 1)):
+        done += records
+        assert batch_no == want_no and last == seqs[done - 1]

@@ -6,7 +6,8 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.codec import is_json_object, timestamp_to_epoch_millis
@@ -186,20 +187,37 @@ def approx_changed_keys_per_day(spark: SparkSession, source: str, output: str |
 def slice_bounds(landed: DataFrame, n: int) -> list[tuple[int, int, int]]:
     """Cut the distinct log positions into n consecutive slices of near-equal size.
 
-    Earlier slices take the extra records. Positions are ranked with a
-    distributed sort and zipWithIndex; only the n slice ends reach the driver.
+    Earlier slices take the extra records. Positions are ranked without a
+    single-partition sort: they are range-partitioned by seq, each partition's
+    row count (one row per partition) gives its starting rank, and a row's
+    rank is that start plus its row number inside the partition. Only the
+    partition counts and the n slice ends reach the driver.
     Returns (batch_no, last_seq, records) per non-empty slice.
     """
-    total = landed.count()
-    if total == 0 or n <= 0:
-        return []
-    base, extra = divmod(total, n)
-    ranked = landed.select("seq").orderBy("seq").rdd.zipWithIndex().map(lambda p: (p[0][0], p[1])).toDF(["seq", "idx"])
-    cut = (base + 1) * extra
-    slice_no = F.when(F.col("idx") < cut, (F.col("idx") / (base + 1)).cast("int") + 1).otherwise(
-        ((F.col("idx") - cut) / F.lit(max(base, 1))).cast("int") + extra + 1)
-    ends = ranked.groupBy(slice_no.alias("b")).agg(F.max("seq").alias("last"), F.count(F.lit(1)).alias("n")).collect()
-    return sorted((int(r["b"]), int(r["last"]), int(r["n"])) for r in ends)
+    spark = landed.sparkSession
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    ranged = landed.select("seq").repartitionByRange(parts, "seq").withColumn("_pid", F.spark_partition_id())
+    ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = sorted((r["_pid"], r["n"]) for r in ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
+        total = sum(c for _, c in counts)
+        if total == 0 or n <= 0:
+            return []
+        starts, running = {}, 0
+        for pid, c in counts:
+            starts[pid] = running
+            running += c
+        start_of = F.create_map(*[x for pid, st in starts.items() for x in (F.lit(pid), F.lit(st))])
+        within = F.row_number().over(Window.partitionBy("_pid").orderBy("seq")) - 1
+        ranked = ranged.withColumn("idx", start_of[F.col("_pid")] + within)
+        base, extra = divmod(total, n)
+        cut = (base + 1) * extra
+        slice_no = F.when(F.col("idx") < cut, (F.col("idx") / (base + 1)).cast("int") + 1).otherwise(
+            ((F.col("idx") - cut) / F.lit(max(base, 1))).cast("int") + extra + 1)
+        ends = ranked.groupBy(slice_no.alias("b")).agg(F.max("seq").alias("last"), F.count(F.lit(1)).alias("n")).collect()
+        return sorted((int(r["b"]), int(r["last"]), int(r["n"])) for r in ends)
+    finally:
+        ranged.unpersist()
 
 
 def incremental_batch_apply(spark: SparkSession, raw: DataFrame, n: int = 10, store_root: str | None = None) -> DataFrame:
