@@ -108,3 +108,25 @@ def test_slice_bounds_are_consecutive_and_balanced(spark, total, n):
     for (batch_no, last, records), want_no in zip(bounds, range(1, len(bounds) + 1)):
         done += records
         assert batch_no == want_no and last == seqs[done - 1]
+
+
+def test_kafka_batches_take_the_log_layout(spark):
+    import datetime as dt
+
+    from tidewater.plans import decode
+    from tidewater.sources.tables import CHANGE_EVENTS
+
+    base = dt.datetime(2026, 3, 2)
+    value = '{"before":null,"after":{"customer_id":7,"customer_name":"Made Up","is_active":true},"op":"c"}'
+    # Kafka-shaped rows (key and value as bytes) made up for the test.
+    rows = [("shopdb.public.customers", p, o, base + dt.timedelta(seconds=(o * 7 + p) % 5),
+             b'{"customer_id":7}', value.encode()) for p in range(3) for o in range(4)]
+    batch = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, key binary, value binary")
+    changes = runner.kafka_batch_as_changes(batch, 3)
+    assert [f.name for f in changes.schema.fields] == [f.name for f in CHANGE_EVENTS.fields]
+    got = changes.collect()
+    seqs = [r["seq"] for r in got]
+    assert len(set(seqs)) == len(rows) and min(seqs) == 3 * runner.POSITIONS_PER_BATCH
+    order = sorted(got, key=lambda r: (r["ingest_ts"], r["log_partition"]))
+    assert [r["seq"] for r in order] == sorted(seqs)
+    assert decode.decode_customer_changes(changes).count() == len(rows)

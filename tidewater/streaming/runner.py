@@ -32,30 +32,100 @@ def read_change_stream(spark: SparkSession, path: str, files_per_trigger: int =
             .parquet(stream_path(path)))
 
 
+def kafka_change_stream(spark: SparkSession, bootstrap_servers: str, topics: list[str],
+                        starting_offsets: str = "earliest") -> DataFrame:
+    """The change topics read from Kafka from the earliest offset on first start.
+
+    Needs Spark's Kafka connector on the classpath. Each micro-batch is turned
+    into the change log's layout by `kafka_batch_as_changes`.
+    """
+    return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("subscribe", ",".join(topics)).option("startingOffsets", starting_offsets).load())
+
+
+POSITIONS_PER_BATCH = 2 ** 40
+
+
+def kafka_batch_as_changes(batch: DataFrame, batch_id: int) -> DataFrame:
+    """One micro-batch of Kafka records in the change log's layout.
+
+    Kafka orders records only within a partition, so the batch's records are
+    ranked by (timestamp, partition, offset) and given positions
+    batch_id * 2^40 + rank: unique, increasing from batch to batch, and the
+    same when a batch is replayed from the same offsets.
+    """
+    rows = batch.select(
+        "topic", F.col("partition").alias("log_partition"), "offset", "timestamp",
+        F.col("key").cast("string").alias("record_key"), F.col("value").cast("string").alias("value"))
+    ranked, held = ranked_rows(rows, ["timestamp", "log_partition", "offset"])
+    changes = ranked.select(
+        (F.lit(batch_id).cast("long") * F.lit(POSITIONS_PER_BATCH) + F.col("_rank")).alias("seq"), "topic",
+        "log_partition", "record_key", "value", F.col("timestamp").cast("timestamp_ntz").alias("ingest_ts"))
+    # The caller unpersists the returned batch once it has been applied.
+    changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
+    changes.count()
+    held.unpersist()
+    return changes
+
+
+def ranked_rows(df: DataFrame, order: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Add `_rank` (0, 1, ...) in `order` without funnelling rows through one partition.
+
+    Rows are range-partitioned by the order; each partition's row count gives
+    its starting rank (only one count per partition reaches the driver), and a
+    row's rank is that start plus its row number inside the partition. The
+    partitioned rows are persisted so ranks and counts agree; the second value
+    returned is that persisted frame, for the caller to unpersist when done.
+    """
+    spark = df.sparkSession
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    ranged = df.repartitionByRange(parts, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = sorted((r["_pid"], r["n"]) for r in ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
+    starts, running = [], 0
+    for pid, c in counts:
+        starts += [F.lit(pid), F.lit(running)]
+        running += c
+    if not starts:
+        return ranged.withColumn("_rank", F.lit(0).cast("long")).drop("_pid"), ranged
+    within = F.row_number().over(Window.partitionBy("_pid").orderBy(*order)) - 1
+    ranked = ranged.withColumn("_rank", (F.create_map(*starts)[F.col("_pid")] + within).cast("long")).drop("_pid")
+    return ranked, ranged
+
+
 class StopRequested(RuntimeError):
     """Raised inside a micro-batch to stop the stream at a chosen point."""
 
 
-def run_warehouse_stream(spark: SparkSession, source: str, store_root: str, checkpoint: str,
+def run_warehouse_stream(spark: SparkSession, source: str | None, store_root: str, checkpoint: str,
                          files_per_trigger: int = 1, reports_by_name: dict | None = None,
-                         stop: Callable[[int, str], bool] | None = None) -> WarehouseStore:
+                         stop: Callable[[int, str], bool] | None = None, stream: DataFrame | None = None,
+                         prepare: Callable[[DataFrame, int], DataFrame] | None = None) -> WarehouseStore:
     """Apply every available micro-batch of the change log to the store, then return.
 
     Each batch is applied once: the store's manifest records the batch id and
     the last log position, so a batch replayed after a restart is skipped.
     `stop(batch_id, phase)` may end the run before ("before") or after
     ("after") a batch's tables are published, as a stop or crash would.
+    `stream` replaces the file source (for example `kafka_change_stream`),
+    with `prepare` (for example `kafka_batch_as_changes`) turning each of its
+    micro-batches into the change log's layout.
     """
     store = WarehouseStore(spark, store_root)
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
         if stop and stop(batch_id, "before"):
             raise StopRequested(f"stopped during batch {batch_id}")
+        if prepare is not None:
+            df = prepare(df, batch_id)
         apply_slice(store, df, batch_id=batch_id, reports=reports_by_name)
+        if prepare is not None:
+            df.unpersist()
         if stop and stop(batch_id, "after"):
             raise StopRequested(f"stopped after batch {batch_id}")
 
-    query = (read_change_stream(spark, source, files_per_trigger).writeStream.foreachBatch(each_batch)
+    source_stream = stream if stream is not None else read_change_stream(spark, source, files_per_trigger)
+    query = (source_stream.writeStream.foreachBatch(each_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return store
@@ -187,37 +257,25 @@ def approx_changed_keys_per_day(spark: SparkSession, source: str, output: str |
 def slice_bounds(landed: DataFrame, n: int) -> list[tuple[int, int, int]]:
     """Cut the distinct log positions into n consecutive slices of near-equal size.
 
-    Earlier slices take the extra records. Positions are ranked without a
-    single-partition sort: they are range-partitioned by seq, each partition's
-    row count (one row per partition) gives its starting rank, and a row's
-    rank is that start plus its row number inside the partition. Only the
-    partition counts and the n slice ends reach the driver.
-    Returns (batch_no, last_seq, records) per non-empty slice.
+    Earlier slices take the extra records. Positions are ranked with
+    `ranked_rows` (no single-partition sort); only the partition counts and
+    the n slice ends reach the driver. Returns (batch_no, last_seq, records)
+    per non-empty slice.
     """
-    spark = landed.sparkSession
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    ranged = landed.select("seq").repartitionByRange(parts, "seq").withColumn("_pid", F.spark_partition_id())
-    ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
+    total = landed.count()
+    if total == 0 or n <= 0:
+        return []
+    ranked, held = ranked_rows(landed.select("seq"), ["seq"])
     try:
-        counts = sorted((r["_pid"], r["n"]) for r in ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
-        total = sum(c for _, c in counts)
-        if total == 0 or n <= 0:
-            return []
-        starts, running = {}, 0
-        for pid, c in counts:
-            starts[pid] = running
-            running += c
-        start_of = F.create_map(*[x for pid, st in starts.items() for x in (F.lit(pid), F.lit(st))])
-        within = F.row_number().over(Window.partitionBy("_pid").orderBy("seq")) - 1
-        ranked = ranged.withColumn("idx", start_of[F.col("_pid")] + within)
         base, extra = divmod(total, n)
         cut = (base + 1) * extra
-        slice_no = F.when(F.col("idx") < cut, (F.col("idx") / (base + 1)).cast("int") + 1).otherwise(
-            ((F.col("idx") - cut) / F.lit(max(base, 1))).cast("int") + extra + 1)
+        idx = F.col("_rank")
+        slice_no = F.when(idx < cut, (idx / (base + 1)).cast("int") + 1).otherwise(
+            ((idx - cut) / F.lit(max(base, 1))).cast("int") + extra + 1)
         ends = ranked.groupBy(slice_no.alias("b")).agg(F.max("seq").alias("last"), F.count(F.lit(1)).alias("n")).collect()
         return sorted((int(r["b"]), int(r["last"]), int(r["n"])) for r in ends)
     finally:
-        ranged.unpersist()
+        held.unpersist()
 
 
 def incremental_batch_apply(spark: SparkSession, raw: DataFrame, n: int = 10, store_root: str | None = None) -> DataFrame:
