@@ -85,3 +85,103 @@ def test_fact_orders_as_of_a_position(spark, case):
     want = sorted(tuple(f[c] for c in cols) for f in prefix["fact_orders"].values())
     got = sorted(tuple(r[c] for c in cols) for r in jobs.fact_orders_as_of(spark, root, at_seq).collect())
     assert got == want
+
+
+def test_reconcile_customers_with_export(spark, case):
+    import json
+
+    import pyarrow.parquet as pq
+
+    root, log, w, m = case
+    exports = pq.read_table(table_path(root, "customer_exports")).to_pylist()
+    at = max(r["exported_at"] for r in exports)
+    at_ms = int((at - model.EPOCH).total_seconds() * 1000)
+    state = {}
+    for r in log:
+        table, reason, op, img = model.classify(r)
+        if table != "customers" or reason is not None:
+            continue
+        ts = json.loads(r["value"]).get("source", {}).get("ts_ms")
+        if not isinstance(ts, int) or ts > at_ms:
+            continue
+        cid = img["customer_id"]
+        key = (ts, r["seq"])
+        if cid not in state or key > state[cid][0]:
+            row = None if op == "d" else (img["customer_name"], img.get("customer_address"), img["is_active"])
+            state[cid] = (key, row)
+    log_side = {cid: row for cid, (_, row) in state.items() if row is not None}
+    export_side = {r["customer_id"]: (r["customer_name"], r["customer_address"], r["is_active"])
+                   for r in exports if r["exported_at"] == at}
+    want = {}
+    for cid in set(log_side) | set(export_side):
+        if cid not in export_side:
+            want[cid] = "missing_in_export"
+        elif cid not in log_side:
+            want[cid] = "missing_in_log"
+        elif log_side[cid] != export_side[cid]:
+            want[cid] = "differs"
+    got = {r["customer_id"]: r["issue"] for r in jobs.reconcile_customers_log_export(spark, root).collect()}
+    assert got == want
+
+
+def test_reconcile_orders_with_export(spark, case):
+    import json
+
+    import pyarrow.parquet as pq
+
+    root, log, w, m = case
+    exports = pq.read_table(table_path(root, "order_exports")).to_pylist()
+    at = max(r["exported_at"] for r in exports)
+    at_ms = int((at - model.EPOCH).total_seconds() * 1000)
+    state = {}
+    for r in log:
+        table, reason, op, img = model.classify(r)
+        if table != "orders":
+            continue
+        env = json.loads(r["value"]) if reason not in ("tombstone", "malformed", "unknown_topic") else {}
+        before = env.get("before") if isinstance(env, dict) else None
+        if reason is None:
+            oid, row = img["order_id"], (model._days(img.get("order_date")), model._days(img.get("delivery_date")),
+                                         img.get("customer_id"), img.get("status"))
+        elif reason == "no_image" and op == "d" and isinstance(before, dict) and "order_id" in before:
+            oid, row = before["order_id"], None
+        else:
+            continue
+        ts = env.get("source", {}).get("ts_ms")
+        if not isinstance(ts, int) or ts > at_ms:
+            continue
+        if oid not in state or (ts, r["seq"]) > state[oid][0]:
+            state[oid] = ((ts, r["seq"]), row)
+    log_side = {oid: row for oid, (_, row) in state.items() if row is not None}
+    export_side = {r["order_id"]: (r["order_date"], r["delivery_date"], r["customer_id"], r["status"])
+                   for r in exports if r["exported_at"] == at}
+    want = {}
+    for oid in set(log_side) | set(export_side):
+        if oid not in export_side:
+            want[oid] = "missing_in_export"
+        elif oid not in log_side:
+            want[oid] = "missing_in_log"
+        elif log_side[oid] != export_side[oid]:
+            want[oid] = "differs"
+    got = {r["order_id"]: r["issue"] for r in jobs.reconcile_orders_log_export(spark, root).collect()}
+    assert got == want
+
+
+def test_integrity_checks_pass_and_detect_breaks(spark, case):
+    from pyspark.sql import functions as F
+
+    from tidewater.plans import quality
+
+    root, log, w, m = case
+    ok = {r["check_name"]: r["violations"] for r in quality.warehouse_integrity_checks(
+        w.dim_customer, w.dim_product, w.fact_orders, w.fact_order_items).collect()}
+    assert ok == {"customer_one_current": 0, "product_one_current": 0, "order_customer_resolves": 0,
+                  "item_product_resolves": 0, "item_order_resolves": 0}
+    # A second current version and an order under an unknown customer key, made up for the test.
+    broken_dim = w.dim_customer.unionByName(w.dim_customer.filter(F.col("is_current")).limit(1)
+                                            .withColumn("customer_sk", F.lit(-1).cast("long")))
+    broken_facts = w.fact_orders.unionByName(w.fact_orders.limit(1).withColumn("order_id", F.lit(-5).cast("long"))
+                                             .withColumn("customer_sk", F.lit(-7).cast("long")))
+    bad = {r["check_name"]: r["violations"] for r in quality.warehouse_integrity_checks(
+        broken_dim, w.dim_product, broken_facts, w.fact_order_items).collect()}
+    assert bad["customer_one_current"] == 1 and bad["order_customer_resolves"] == 1
