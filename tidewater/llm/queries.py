@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.main_text import extract_main_text
 from tidewater.llm.packed_ids import packed_id_digests, read_packed_ids, write_packed_ids
 from tidewater.llm.scratch import new_folder
 from tidewater.llm.section_tokens import tokens_by_line
 from tidewater.llm.sequence_packing import pack_documents
 from tidewater.llm.shipping import ship_package
 from tidewater.llm.word_encoder import tokenizer_text
+from tidewater.llm.web_archive import describe_records, write_archive
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +44,16 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document piece in training sequences of 1024 tokens."""
     pieces = pack_documents(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), end_id=2, capacity=1024)
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages as WARC records, each payload once, and describe the records read back."""
+    archive = new_folder(spark, "web-archive")
+    write_archive(table(spark, folder, "pages"), archive)
+    return describe_records(spark, archive)
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    pages = table(spark, folder, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
