@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.main_text import extract_main_text
 from tidewater.llm.packed_ids import packed_id_digests, read_packed_ids, write_packed_ids
+from tidewater.llm.personal_data import KINDS, find_identifiers, span_list
 from tidewater.llm.scratch import new_folder
 from tidewater.llm.section_tokens import tokens_by_line
 from tidewater.llm.sequence_packing import pack_documents
@@ -57,3 +58,16 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every web page."""
     pages = table(spark, folder, "pages").select("page_id", "url", "html")
     return extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def personal_identifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal identifiers of every document.
+
+    The counts and base_sha256 are of plain identifiers; spans also lists those
+    found in disguise, which n_disguised counts.
+    """
+    found = find_identifiers(table(spark, folder, "documents"))
+    plain = F.filter("spans", lambda s: s.plain)
+    counts = [F.size(F.filter("spans", lambda s, k=kind: s.plain & (s.kind == k))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(span_list(plain), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"),
+                        F.size(F.filter("spans", lambda s: ~s.plain)).cast("long").alias("n_disguised"))
