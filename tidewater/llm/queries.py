@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.main_text import extract_main_text
@@ -14,8 +14,9 @@ from tidewater.llm.scratch import new_folder
 from tidewater.llm.section_tokens import tokens_by_line
 from tidewater.llm.sequence_packing import pack_documents
 from tidewater.llm.shipping import ship_package
-from tidewater.llm.word_encoder import tokenizer_text
+from tidewater.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tidewater.llm.web_archive import describe_records, write_archive
+from tidewater.llm.word_encoder import tokenizer_text
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +72,23 @@ def personal_identifiers(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.size(F.filter("spans", lambda s, k=kind: s.plain & (s.kind == k))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(span_list(plain), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"),
                         F.size(F.filter("spans", lambda s: ~s.plain)).cast("long").alias("n_disguised"))
+
+
+# Scores from this on count as toxic.
+TOXIC_FROM = 0.3
+
+
+def held_out(key: str = "doc_id") -> Column:
+    """A fixed quarter of the keys, whose labels only measure."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % 4 == 2
+
+
+def toxicity_model(docs: DataFrame, spark: SparkSession, folder: str) -> ToxicityModel:
+    return fit_toxicity(docs, table(spark, folder, "labels"), usable=~held_out())
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones outside the held-out quarter."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, toxicity_model(docs, spark, folder), output="score")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
