@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.main_text import extract_main_text
+from tidewater.llm.near_duplicates import group_near_duplicates
 from tidewater.llm.packed_ids import packed_id_digests, read_packed_ids, write_packed_ids
 from tidewater.llm.personal_data import KINDS, find_identifiers, span_list
 from tidewater.llm.scratch import new_folder
@@ -92,3 +93,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     scored = score_toxicity(docs, toxicity_model(docs, spark, folder), output="score")
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their three-word shingles; one of each group is kept."""
+    groups = group_near_duplicates(table(spark, folder, "documents"), width=3, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
