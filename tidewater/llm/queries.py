@@ -70,7 +70,8 @@ def personal_identifiers(spark: SparkSession, folder: str) -> DataFrame:
     """
     found = find_identifiers(table(spark, folder, "documents"))
     plain = F.filter("spans", lambda s: s.plain)
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s.plain & (s.kind == k))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    count = lambda kind: F.size(F.filter("spans", lambda s: s.plain & (s.kind == kind))).cast("long").alias(f"n_{kind}")
+    counts = [count(kind) for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(span_list(plain), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"),
                         F.size(F.filter("spans", lambda s: ~s.plain)).cast("long").alias("n_disguised"))
 
