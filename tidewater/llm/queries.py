@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.decontamination import find_benchmark_items
 from tidewater.llm.main_text import extract_main_text
 from tidewater.llm.near_duplicates import group_near_duplicates
 from tidewater.llm.packed_ids import packed_id_digests, read_packed_ids, write_packed_ids
@@ -100,3 +101,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles; one of each group is kept."""
     groups = group_near_duplicates(table(spark, folder, "documents"), width=3, percent=85)
     return groups.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that stand in documents, verbatim or with other values."""
+    return find_benchmark_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
