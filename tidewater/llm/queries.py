@@ -17,6 +17,7 @@ from tidewater.llm.section_tokens import tokens_by_line
 from tidewater.llm.sequence_packing import pack_documents
 from tidewater.llm.shipping import ship_package
 from tidewater.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from tidewater.llm.vector_duplicates import group_similar_vectors
 from tidewater.llm.web_archive import describe_records, write_archive
 from tidewater.llm.word_encoder import tokenizer_text
 
@@ -106,3 +107,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that stand in documents, verbatim or with other values."""
     return find_benchmark_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of at least 0.98 inside a label; one of each group is kept."""
+    groups = group_similar_vectors(table(spark, folder, "embeddings"), cosine=0.98)
+    return groups.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
