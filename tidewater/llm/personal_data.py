@@ -7,7 +7,7 @@ rewritten character came from:
 
   1. look-alike letters, wide and foreign digits become ASCII, invisible characters go;
   2. three or more spelled digits in a row become digits, "plus" before them a sign;
-  3. "(at)", "[dot]" and the like, and "name at host dot org", become marks.
+  3. "(at)", "[dot]" and the like, and "name at host dot org" with a common ending, become marks.
 
 The same patterns run over the rewritten text, and what they find is mapped back
 to the source. It is added where no plain identifier of its kind lies.
@@ -103,7 +103,9 @@ WORDS = re.compile(r"\w+")
 
 AT = r"\s{0,3}[\[({<]\s?(?:at|ät|@|arroba|arobase)\s?[\])}>]\s{0,3}"
 DOT = r"\s{0,3}[\[({<]\s?(?:dot|punkt|punto|point|\.)\s?[\])}>]\s{0,3}|\s{1,3}dot\s{1,3}"
-SPOKEN_AT = r"\s{1,3}at\s{1,3}(?=[A-Za-z0-9-]+\s{1,3}dot\s{1,3}[A-Za-z0-9])"
+# Without brackets, only a common ending tells an address from a sentence.
+ENDINGS = "com|org|net|edu|gov|info|biz|io|dev|app|eu|uk|de|fr|es|ch|nl|example"
+SPOKEN_AT = rf"\s{{1,3}}at\s{{1,3}}(?=[A-Za-z0-9-]+(?:\s{{1,3}}dot\s{{1,3}}[A-Za-z0-9-]+){{0,5}}\s{{1,3}}dot\s{{1,3}}(?:{ENDINGS})\b)"
 MARKS = re.compile(rf"(?P<at>{AT}|{SPOKEN_AT})|(?P<dot>{DOT})", re.IGNORECASE)
 MAYBE_MARKS = re.compile(r"[\[({<]\s?(?:at|ät|@|arroba|arobase|dot|punkt|punto|point|\.)\s?[\])}>]|\sdot\s", re.IGNORECASE)
 
