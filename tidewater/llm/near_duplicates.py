@@ -13,8 +13,9 @@ shingles reaches a threshold. The steps:
      compared whole, in blocks.
   3. Parity sketches bound the difference of two sets from below and sort out
      nearly all false candidates.
-  4. Links are confirmed on the full sets: first one link per document, then
-     every candidate pair that these leave in different components.
+  4. Links are confirmed on the full sets: first each document's with its nearest
+     candidate, then every candidate pair that these leave in different
+     components. Links inside a known component would change nothing.
 
 Words are runs of characters other than ASCII white space, with A-Z in lower
 case. A text with fewer words than a shingle has the whole sequence as its one
@@ -119,12 +120,12 @@ def small_groups(texts: pa.Array) -> Iterator[pa.Array]:
 
 
 def signatures(starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The least value of each set under SIGNATURE hash functions; rows of non-empty sets."""
+    """The least value of each set under SIGNATURE hash functions, by its low 16 bits; rows of non-empty sets."""
     own = mixed(hashes).astype(np.uint32)
     first = starts[:-1][np.diff(starts) > 0]
-    out = np.empty((len(first), SIGNATURE), np.uint32)
+    out = np.empty((len(first), SIGNATURE), np.uint16)
     for k, (a, b) in enumerate(FACTORS):
-        out[:, k] = np.minimum.reduceat(own * a + b, first) if len(first) else 0
+        out[:, k] = np.minimum.reduceat(own * a + b, first).astype(np.uint16) if len(first) else 0
     return out
 
 
@@ -178,7 +179,7 @@ def prefix_groups(described: DataFrame, similarity: float, depth: int) -> DataFr
 
     def labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32).reshape(-1, SIGNATURE)
+            values = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(-1, SIGNATURE)
             for tree, columns in enumerate(choice):
                 key = np.full(len(values), tree + trees * depth, np.uint64)
                 for c in columns:
@@ -188,40 +189,66 @@ def prefix_groups(described: DataFrame, similarity: float, depth: int) -> DataFr
     return described.select("doc_id", "signature").mapInArrow(labels, "group_key long, id long")
 
 
-def close_pairs(members: DataFrame, described: DataFrame, similarity: float) -> DataFrame:
-    """(a, b, distance) of members that share a group and whose sketches allow the similarity."""
+def close_pairs(members: DataFrame, described: DataFrame, similarity: float, nearest: bool) -> DataFrame:
+    """(a, b, distance) of members of a group, but of different components, whose sketches allow the similarity.
+
+    members: group_key, n_members, id, component. nearest: for each member of a
+    group, only its nearest one with a smaller id.
+    """
     share = (1 - similarity) / (1 + similarity)  # of both sizes together, the most that sets may differ in
 
+    def near_pairs(block: np.ndarray, side: np.ndarray, component: np.ndarray, size: np.ndarray, sketch: np.ndarray) -> Iterator[tuple]:
+        for first, second in pairs_in_blocks(block, side):
+            open_ = component[first] != component[second]
+            first, second = first[open_], second[open_]
+            near = np.minimum(size[first], size[second]) >= similarity * np.maximum(size[first], size[second])
+            first, second = first[near], second[near]
+            apart = np.bitwise_count(sketch[first] ^ sketch[second]).sum(axis=1, dtype=np.int64)
+            most = np.floor(share * (size[first] + size[second]) + 1e-9)
+            # `most` differences set at most so many places, and about `odd` of them where they fall together.
+            odd = SKETCH_BITS / 2 * (1 - np.exp(-2 * most / SKETCH_BITS))
+            near = apart <= np.minimum(most, odd + 5 * np.sqrt(odd) + 5)
+            yield first[near], second[near], apart[near]
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_blocks(batches):
-            block, side, ids, size = (table[c].to_numpy() for c in ("block", "side", "id", "n_shingles"))
+            block, side, ids, component, size = (table[c].to_numpy() for c in ("block", "side", "id", "component", "n_shingles"))
             sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(table), -1)
-            for first, second in pairs_in_blocks(block, side):
-                near = np.minimum(size[first], size[second]) >= similarity * np.maximum(size[first], size[second])
-                first, second = first[near], second[near]
-                apart = np.bitwise_count(sketch[first] ^ sketch[second]).sum(axis=1, dtype=np.int64)
-                most = np.floor(share * (size[first] + size[second]) + 1e-9)
-                # `most` differences set at most so many places, and about `odd` of them where they fall together.
-                odd = SKETCH_BITS / 2 * (1 - np.exp(-2 * most / SKETCH_BITS))
-                near = apart <= np.minimum(most, odd + 5 * np.sqrt(odd) + 5)
-                first, second, apart = ids[first[near]], ids[second[near]], apart[near]
-                yield pa.RecordBatch.from_arrays([np.minimum(first, second), np.maximum(first, second), apart], names=["a", "b", "distance"])
+            least, partner = np.full(len(table), SKETCH_BITS + 1), np.zeros(len(table), np.int64)
+            for first, second, apart in near_pairs(block, side, component, size, sketch):
+                small, large = np.where(ids[first] < ids[second], (first, second), (second, first))
+                if nearest:  # a row is `large` at most twice in a step
+                    for part in (large == second, large == first):
+                        row, other, value = large[part], small[part], apart[part]
+                        better = value < least[row]
+                        least[row[better]], partner[row[better]] = value[better], ids[other[better]]
+                else:
+                    yield pa.RecordBatch.from_arrays([ids[small], ids[large], apart], names=["a", "b", "distance"])
+            if nearest:
+                row = np.flatnonzero(least <= SKETCH_BITS)
+                yield pa.RecordBatch.from_arrays([partner[row], ids[row], least[row]], names=["a", "b", "distance"])
 
     wide = members.join(described.select(F.col("doc_id").alias("id"), "n_shingles", "sketch"), "id")
-    blocks = comparison_blocks(wide).select("block", "side", "id", "n_shingles", "sketch")
+    blocks = comparison_blocks(wide).select("block", "side", "id", "component", "n_shingles", "sketch")
     return in_blocks(blocks).mapInArrow(compare, "a long, b long, distance long")
 
 
-def candidate_pairs(described: DataFrame, similarity: float) -> DataFrame:
-    """Pairs that share a prefix in some tree and may be similar enough, each once."""
+def candidate_groups(described: DataFrame, similarity: float) -> DataFrame:
+    """(group_key, n_members, id) of documents that share a prefix in some tree."""
     members = written(group_sizes(prefix_groups(described, similarity, DEPTH)), "prefix-groups")
     crowded = members.where(F.col("n_members") > BLOCK_ROWS).select(F.col("id").alias("doc_id")).distinct()
     deeper = group_sizes(prefix_groups(described.join(crowded, "doc_id", "left_semi"), similarity, 2 * DEPTH))
-    found = close_pairs(members.where(F.col("n_members") <= BLOCK_ROWS).unionByName(deeper), described, similarity)
-    return written(found.distinct(), "candidate-pairs")
+    return members.where(F.col("n_members") <= BLOCK_ROWS).unionByName(written(deeper, "prefix-groups"))
+
+
+def texts_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The texts of all documents in some pairs, as a table."""
+    ids = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    return written(docs.join(ids, "doc_id", "left_semi"), "texts-of-candidates")
 
 
-def confirmed_links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def confirmed_links(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose full sets have 100 * intersection >= percent * union."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,16 +267,11 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, width: int, percent: int
                         keep.append(shared > 0 and 100 * shared >= percent * (len(one) + len(two) - shared))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    texts = texts_of(docs, pairs)
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
     return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
 
 
-def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The texts of some documents, as a table."""
-    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    return written(docs.join(ids, "doc_id", "left_semi"), "texts-of-candidates")
-
-
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document with its group: doc_id, n_shingles, component_id.
 
@@ -265,14 +287,16 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, ke
     firsts = classes.where("doc_id = class_id AND n_shingles > 0").select("doc_id").distinct()
     alone = written(described.join(firsts, "doc_id", "left_semi"), "classes")
 
-    pairs = candidate_pairs(alone, percent / 100)
-    involved = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    texts = texts_of(rows, involved)
-    nearest = pairs.groupBy("b").agg(F.min_by("a", F.struct("distance", "a")).alias("a"))
-    links = written(confirmed_links(nearest, texts, width, percent), "links")
+    similarity = percent / 100
+    members = candidate_groups(alone, similarity)
+    found = close_pairs(members.withColumn("component", F.col("id")), alone, similarity, nearest=True)
+    pairs = written(found.groupBy("b").agg(F.min_by("a", F.struct("distance", "a")).alias("a")), "nearest-pairs")
+    links = written(confirmed_links(pairs, rows, width, percent), "links")
+
     known = connected_components(links)
-    component = lambda side: known.select(F.col("id").alias(side), F.col("component").alias(f"of_{side}"))
-    apart = pairs.join(component("a"), "a", "left").join(component("b"), "b", "left").where("coalesce(of_a, a) <> coalesce(of_b, b)")
-    more = written(confirmed_links(apart, texts, width, percent), "links")
+    members = members.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed_groups = members.groupBy("group_key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("group_key")
+    apart = close_pairs(members.join(mixed_groups, "group_key", "left_semi"), alone, similarity, nearest=False)
+    more = written(confirmed_links(written(apart.select("a", "b").distinct(), "open-pairs"), rows, width, percent), "links")
     groups = connected_components(links.unionByName(more)).select(F.col("id").alias("class_id"), "component")
     return classes.join(groups, "class_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))
