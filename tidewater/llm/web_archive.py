@@ -67,9 +67,10 @@ def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str
     described.join(firsts, "digest").select("digest", record_head(date).alias("head")).write.option("compression", "zstd").parquet(f"{folder}/{HEADS}")
 
     # Only the row with a payload's first key brings its bytes; equal rows fall together.
-    first = firsts.select(F.col("digest").alias("own_digest"), "first_key")
-    once = rows.join(first, (F.col("digest") == F.col("own_digest")) & F.col("key").eqNullSafe(F.col("first_key")))
-    once = once.dropDuplicates(["digest", "key"]).select("digest", "payload")
+    # The join and the removal of repeats have the same keys, so payloads are shuffled once.
+    place = lambda key: F.coalesce(key, F.lit((1 << 63) - 1)).alias("place")
+    once = rows.select("digest", place(F.col("key")), "payload").join(firsts.select("digest", place(F.col("first_key"))), ["digest", "place"])
+    once = once.dropDuplicates(["digest", "place"]).select("digest", "payload")
     once.write.option("compression", "zstd").parquet(f"{folder}/{PAYLOADS}")
 
 
