@@ -122,11 +122,45 @@ def test_kafka_batches_take_the_log_layout(spark):
     rows = [("shopdb.public.customers", p, o, base + dt.timedelta(seconds=(o * 7 + p) % 5),
              b'{"customer_id":7}', value.encode()) for p in range(3) for o in range(4)]
     batch = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, key binary, value binary")
-    changes = runner.kafka_batch_as_changes(batch, 3)
+    changes = runner.kafka_batch_as_changes(batch, 300)
     assert [f.name for f in changes.schema.fields] == [f.name for f in CHANGE_EVENTS.fields]
     got = changes.collect()
     seqs = [r["seq"] for r in got]
-    assert len(set(seqs)) == len(rows) and min(seqs) == 3 * runner.POSITIONS_PER_BATCH
+    assert len(set(seqs)) == len(rows) and min(seqs) == 300
     order = sorted(got, key=lambda r: (r["ingest_ts"], r["log_partition"]))
     assert [r["seq"] for r in order] == sorted(seqs)
     assert decode.decode_customer_changes(changes).count() == len(rows)
+
+
+def test_kafka_order_follows_its_customer(spark):
+    import datetime as dt
+
+    # Kafka-shaped rows made up for the test: the order's partition comes first.
+    at = dt.datetime(2026, 3, 2)
+    rows = [("shopdb.public.orders", 0, 0, at, b"{}", b"{}"), ("shopdb.public.customers", 1, 0, at, b"{}", b"{}")]
+    batch = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, key binary, value binary")
+    ordered = runner.kafka_batch_as_changes(batch, 0).orderBy("seq").collect()
+    assert [r["topic"] for r in ordered] == ["shopdb.public.customers", "shopdb.public.orders"]
+
+
+def customer_record(seq):
+    import datetime as dt
+
+    value = '{"after":{"customer_id":%d,"customer_name":"Made Up","is_active":true},"op":"c"}' % seq
+    return (seq, "shopdb.public.customers", 0, '{"customer_id":%d}' % seq, value, dt.datetime(2026, 3, 2))
+
+
+def test_new_stream_continues_a_filled_store(spark, scratch):
+    from tidewater.sources.store import WarehouseStore
+    from tidewater.sources.tables import CHANGE_EVENTS
+
+    rows = lambda *seqs: spark.createDataFrame([customer_record(s) for s in seqs], CHANGE_EVENTS)
+    store = WarehouseStore(spark, f"{scratch}/store")
+    apply_slice(store, rows(1, 2), batch_id=1, stream="first")
+    for batch, seq in enumerate((3, 4)):
+        apply_slice(store, rows(2, seq), batch_id=batch, stream="second")
+    assert apply_slice(store, rows(5), batch_id=1, stream="second") is None
+    assert sorted(r["customer_id"] for r in store.read("dim_customer").collect()) == [1, 2, 3, 4]
+    assert sorted(r["seq"] for r in store.read("change_log").collect()) == [1, 2, 3, 4]
+    with pytest.raises(ValueError, match="never applied"):
+        apply_slice(store, rows(0, 6), batch_id=2, stream="second")

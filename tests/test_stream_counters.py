@@ -53,3 +53,17 @@ def test_reports_render_as_typed_json(spark):
                                   "order_id bigint, customer_sk bigint, delivery_date_sk int, status_sk smallint")
     rows = [json.loads(r["record"]) for r in reports.as_json_records(reports.orders_by_delivery_date_status(facts)).collect()]
     assert rows == [{"delivery_date": "2024-01-11", "status": "PENDING", "order_count": 2}]
+
+
+def test_late_records_count(spark, scratch):
+    """Three files of made-up records; one in the last file arrived hours before the others, one is a copy."""
+    import datetime as dt
+
+    from tidewater.sources.tables import CHANGE_EVENTS
+
+    at = dt.datetime(2026, 3, 2, 12)
+    rows = [(1, at, '{"op":"c"}'), (2, at + dt.timedelta(hours=1), '{"op":5}'), (3, at - dt.timedelta(hours=9), '{"op":"c"} x'), (1, at, '{"op":"c"}')]
+    for seq, when, value in rows:
+        spark.createDataFrame([(seq, "t", 0, "{}", value, when)], CHANGE_EVENTS).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+    got = runner.change_counts_by_topic_op(spark, f"{scratch}/log", f"{scratch}/out", f"{scratch}/ck")
+    assert {(r["op"], r["record_count"]) for r in got.collect()} == {("c", 1), (None, 2)}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Epoch instants outside years 1..9999 cannot be represented; they decode to
 # null instead of failing the job under ANSI arithmetic.
 _MAX_EPOCH_MS = 253_402_300_799_999
-_MAX_EPOCH_DAYS = 2_932_896
+_MIN_EPOCH_DAYS, _MAX_EPOCH_DAYS = -719_162, 2_932_896
 # Decimal images carry an unscaled integer; 15 bytes keep it inside decimal(38,0).
 _MAX_DECIMAL_BYTES = 15
 
@@ -31,8 +31,13 @@ def epoch_millis_to_timestamp(ms: Column) -> Column:
 
 
 def epoch_days_to_date(days: Column) -> Column:
-    """Integer days since 1970-01-01 as a date; null passes through."""
-    return F.when(F.abs(days) <= F.lit(_MAX_EPOCH_DAYS), F.date_from_unix_date(days.cast("int")))
+    """Integer days since 1970-01-01 as a date; null passes through.
+
+    Days beyond years 1 to 9999 become the first or last of these dates, so that
+    a later range check refuses them instead of seeing no date.
+    """
+    nearest = F.greatest(F.least(days, F.lit(_MAX_EPOCH_DAYS)), F.lit(_MIN_EPOCH_DAYS))
+    return F.when(days.isNotNull(), F.date_from_unix_date(nearest.cast("int")))
 
 
 def date_key(d: Column) -> Column:
@@ -83,5 +88,10 @@ def is_tombstone(value: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text parses completely as one JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the whole text is one JSON object.
+
+    The parser stops at the object's end; as the only element of a list, an
+    object with more text behind it fails.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.json_object_keys(text).isNotNull() & F.coalesce(alone, F.lit(False))

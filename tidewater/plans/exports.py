@@ -136,9 +136,15 @@ def order_line_values(items: DataFrame, products: DataFrame, at: dt.datetime | N
 
 
 def normalized_name(name: Column) -> Column:
-    """Trim, collapse inner white space to one space, lower-case; nothing else changes."""
+    """Trim, collapse inner white space to one space, lower-case; nothing else changes.
+
+    Each character is lower-cased for itself: in a whole text, a capital sigma
+    depends on its place, and a dotted capital I becomes two characters.
+    """
     trimmed = F.regexp_replace(name, r"(?U)^\s+|\s+$", "")
-    return F.lower(F.regexp_replace(trimmed, r"(?U)\s+", " "))
+    text = F.regexp_replace(trimmed, r"(?U)\s+", " ")
+    single = F.transform(F.split(text, ""), lambda c: F.when(c == "\u0130", "i").otherwise(F.lower(c)))
+    return F.when(text.rlike("[\u03a3\u0130]"), F.array_join(single, "")).otherwise(F.lower(text))
 
 
 def customer_name_duplicates(customers: DataFrame, at: dt.datetime | None = None) -> DataFrame:

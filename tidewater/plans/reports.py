@@ -22,7 +22,7 @@ def status_codes(status: str) -> list[str]:
     """Status filter: open, closed or one of the four codes, matched case-insensitively."""
     if not isinstance(status, str):
         raise ValueError(f"status must be text, got {status!r}")
-    s = status.strip().lower()
+    s = status.lower()
     if s == "open":
         return list(OPEN_CODES)
     if s == "closed":

@@ -91,8 +91,17 @@ class _Tables:
         self.entries[name] = {"key": key, "buckets": self.buckets, "schema": EMPTY_DDL[name], "parts": parts}
 
 
+def refuse_unknown_records(store: WarehouseStore, manifest: dict, old: DataFrame) -> None:
+    """Raise an error if any of these records isn't in the stored change log."""
+    log = store.read("change_log", manifest)
+    unknown = old.select("seq") if log is None else old.select("seq").join(log.select("seq"), "seq", "left_anti")
+    first = unknown.agg(F.min("seq")).first()[0]
+    if first is not None:
+        raise ValueError(f"record {first} lies before the last applied position, but was never applied")
+
+
 def apply_slice(store: WarehouseStore, records: DataFrame, prefix: str = decode.DEFAULT_PREFIX,
-                batch_id: int | None = None, reports: dict | None = None) -> dict | None:
+                batch_id: int | None = None, reports: dict | None = None, stream: str = "") -> dict | None:
     """Apply one slice of raw change records to the stored warehouse.
 
     Stored tables are split into hash buckets of their key; a slice reads
@@ -100,14 +109,20 @@ def apply_slice(store: WarehouseStore, records: DataFrame, prefix: str = decode.
     table name to a function of the updated order facts; each is written with
     the slice. Returns the published manifest, or None when the slice held
     nothing new.
+
+    Batch ids count within `stream` (its checkpoint folder), and a batch is
+    skipped only if the same stream has applied it. Records at or below the last
+    position must be known copies; others would be lost, so they are an error.
     """
     spark = store.spark
     manifest = store.current()
     last_seq = manifest.get("last_seq") if manifest else None
-    if manifest and batch_id is not None and manifest.get("batch_id") is not None and batch_id <= manifest["batch_id"]:
+    applied_batches = dict(manifest.get("streams", {})) if manifest else {}
+    if batch_id is not None and batch_id <= applied_batches.get(stream, -1):
         return None
     fresh = decode.land_changes(records)
     if last_seq is not None:
+        refuse_unknown_records(store, manifest, fresh.filter(F.col("seq") <= F.lit(last_seq)))
         fresh = fresh.filter(F.col("seq") > F.lit(last_seq))
     run = store.new_run()
     landed = store.write(fresh, run, "change_log")
@@ -201,8 +216,9 @@ def apply_slice(store: WarehouseStore, records: DataFrame, prefix: str = decode.
     tables = dict(manifest["tables"]) if manifest else {}
     tables.update(t.entries)
     tables["pending_items"] = store.table_path(run, "pending_items")
-    previous = tables.get("rejects", [])
-    tables["rejects"] = (previous if isinstance(previous, list) else [previous]) + [rejects_path]
+    for name, path in (("rejects", rejects_path), ("change_log", store.table_path(run, "change_log"))):
+        previous = tables.get(name, [])
+        tables[name] = (previous if isinstance(previous, list) else [previous]) + [path]
     for name, build_report in (reports or {}).items():
         facts_now = store.read_buckets(t.entries["fact_orders"], EMPTY_DDL["fact_orders"]) \
             if "fact_orders" in t.entries else _empty(spark, EMPTY_DDL["fact_orders"])
@@ -213,7 +229,9 @@ def apply_slice(store: WarehouseStore, records: DataFrame, prefix: str = decode.
         store.write(order_status_dimension(spark), run, "dim_order_status")
         tables["dim_date"] = store.table_path(run, "dim_date")
         tables["dim_order_status"] = store.table_path(run, "dim_order_status")
-    meta = {"last_seq": int(bounds["hi"]), "batch_id": batch_id,
+    if batch_id is not None:
+        applied_batches[stream] = batch_id
+    meta = {"last_seq": int(bounds["hi"]), "batch_id": batch_id, "streams": applied_batches,
             "pending_count": pending_items.count(), "records": int(bounds["n"])}
     published = store.publish(run, tables, meta)
     for df in kept:

@@ -43,23 +43,22 @@ def kafka_change_stream(spark: SparkSession, bootstrap_servers: str, topics: lis
             .option("subscribe", ",".join(topics)).option("startingOffsets", starting_offsets).load())
 
 
-POSITIONS_PER_BATCH = 2 ** 40
-
-
-def kafka_batch_as_changes(batch: DataFrame, batch_id: int) -> DataFrame:
+def kafka_batch_as_changes(batch: DataFrame, first_position: int, prefix: str = decode.DEFAULT_PREFIX) -> DataFrame:
     """One micro-batch of Kafka records in the change log's layout.
 
     Kafka orders records only within a partition, so the batch's records are
-    ranked by (timestamp, partition, offset) and given positions
-    batch_id * 2^40 + rank: unique, increasing from batch to batch, and the
-    same when a batch is replayed from the same offsets.
+    ranked by time, then by table (customers and products before the orders and
+    lines that name them), partition and offset. Positions start at
+    first_position, the one after the store's last, so a batch that is replayed
+    before it was applied gets the same positions again.
     """
+    rank = F.array_position(F.array(*(F.lit(decode.topic(t, prefix)) for t in ("customers", "products", "orders", "order_items"))), F.col("topic"))
     rows = batch.select(
-        "topic", F.col("partition").alias("log_partition"), "offset", "timestamp",
+        "topic", F.col("partition").alias("log_partition"), "offset", "timestamp", rank.alias("_table"),
         F.col("key").cast("string").alias("record_key"), F.col("value").cast("string").alias("value"))
-    ranked, held = ranked_rows(rows, ["timestamp", "log_partition", "offset"])
+    ranked, held = ranked_rows(rows, ["timestamp", "_table", "topic", "log_partition", "offset"])
     changes = ranked.select(
-        (F.lit(batch_id).cast("long") * F.lit(POSITIONS_PER_BATCH) + F.col("_rank")).alias("seq"), "topic",
+        (F.lit(first_position).cast("long") + F.col("_rank")).alias("seq"), "topic",
         "log_partition", "record_key", "value", F.col("timestamp").cast("timestamp_ntz").alias("ingest_ts"))
     # The caller unpersists the returned batch once it has been applied.
     changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
@@ -103,13 +102,14 @@ def run_warehouse_stream(spark: SparkSession, source: str | None, store_root: st
                          prepare: Callable[[DataFrame, int], DataFrame] | None = None) -> WarehouseStore:
     """Apply every available micro-batch of the change log to the store, then return.
 
-    Each batch is applied once: the store's manifest records the batch id and
-    the last log position, so a batch replayed after a restart is skipped.
+    Each batch is applied once: the store's manifest records the last batch of
+    every stream (by checkpoint), so a batch replayed after a restart is skipped
+    and a new stream can carry on a store that others have filled.
     `stop(batch_id, phase)` may end the run before ("before") or after
     ("after") a batch's tables are published, as a stop or crash would.
     `stream` replaces the file source (for example `kafka_change_stream`),
     with `prepare` (for example `kafka_batch_as_changes`) turning each of its
-    micro-batches into the change log's layout.
+    micro-batches into the change log's layout, given the next free position.
     """
     store = WarehouseStore(spark, store_root)
 
@@ -117,8 +117,9 @@ def run_warehouse_stream(spark: SparkSession, source: str | None, store_root: st
         if stop and stop(batch_id, "before"):
             raise StopRequested(f"stopped during batch {batch_id}")
         if prepare is not None:
-            df = prepare(df, batch_id)
-        apply_slice(store, df, batch_id=batch_id, reports=reports_by_name)
+            last = (store.current() or {}).get("last_seq")
+            df = prepare(df, 0 if last is None else last + 1)
+        apply_slice(store, df, batch_id=batch_id, reports=reports_by_name, stream=checkpoint)
         if prepare is not None:
             df.unpersist()
         if stop and stop(batch_id, "after"):
@@ -203,32 +204,36 @@ def _source_rows(df: DataFrame, prefix: str) -> DataFrame:
     return df.filter(F.col("topic").isin(*[decode.topic(t, prefix) for t in decode.SOURCE_TABLES]))
 
 
+COUNTED = "seq long, topic string, op string, batch long, day date"
+
+
 def change_counts_by_topic_op(spark: SparkSession, source: str, output: str | None = None,
-                              checkpoint: str | None = None, delay: str = "1 hour",
-                              prefix: str = decode.DEFAULT_PREFIX) -> DataFrame:
+                              checkpoint: str | None = None) -> DataFrame:
     """Count records per (topic, op) while reading the log as a stream.
 
-    Copies share seq and ingest_ts, so deduplication keyed on both with a
-    watermark on ingest_ts counts each record once across micro-batches while
-    keeping the dedupe state bounded. The running counts are rewritten after
-    each batch; a restart resumes from the checkpoint.
+    Every record counts once, however late it arrives. Copies share seq and
+    ingest_ts, so a batch is compared with the records counted on its own days
+    only. Counted records are kept under `output` by batch and day; a replayed
+    batch replaces its own, and a restart resumes from the checkpoint.
     """
     base = _scratch(spark, "stream-counts")
     output, checkpoint = output or f"{base}/counts", checkpoint or f"{base}/checkpoint"
-    # Event-time watermarks need a zoned timestamp; the session zone is UTC, so
-    # the instant is unchanged.
-    stream = read_change_stream(spark, source).withColumn("_event_ts", F.col("ingest_ts").cast("timestamp"))
-    op = F.when(is_json_object(F.col("value")), F.from_json("value", "op string").getField("op"))
-    deduped = stream.withWatermark("_event_ts", delay).dropDuplicates(["seq", "_event_ts"])
-    counts = deduped.select("topic", op.alias("op")).groupBy("topic", "op").agg(F.count(F.lit(1)).alias("record_count"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
-
-    query = (counts.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
+    spark.createDataFrame([], COUNTED).write.mode("append").partitionBy("batch", "day").parquet(output)
+    counted = lambda: spark.read.schema(COUNTED).parquet(output)
+    op = F.variant_get(F.try_parse_json("value"), "$.op", "variant")
+    is_text = is_json_object(F.col("value")) & (F.schema_of_variant(op) == "STRING")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("seq", "topic", F.when(is_text, F.from_json("value", "op string").getField("op")).alias("op"),
+                            F.to_date("ingest_ts").alias("day")).distinct()
+        days = [r["day"] for r in rows.select("day").distinct().collect()]
+        known = counted().where((F.col("batch") < batch_id) & F.col("day").isin(days)).select("seq", "day")
+        rows.join(known, ["seq", "day"], "left_anti").write.mode("overwrite").partitionBy("day").parquet(f"{output}/batch={batch_id}")
+
+    query = (read_change_stream(spark, source).writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(output)
+    return counted().groupBy("topic", "op").agg(F.count("*").alias("record_count"))
 
 
 def approx_changed_keys_per_day(spark: SparkSession, source: str, output: str | None = None,
