@@ -43,7 +43,7 @@ from tidewater.llm.word_encoder import large_strings, text_groups, text_offsets
 
 SIGNATURE = 128
 DEPTH = 5
-SKETCH_BITS = 1024
+SKETCH_BITS = 2048
 # Share of links that may have no common prefix in any tree.
 MISSED = 1e-5
 # Documents whose texts are needed are sent to all executors up to this many ids, and joined by shuffle beyond.
@@ -289,7 +289,9 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, ke
 
     similarity = percent / 100
     members = candidate_groups(alone, similarity)
-    found = close_pairs(members.withColumn("component", F.col("id")), alone, similarity, nearest=True)
+    # Similar documents meet in many groups, so half of these already link nearly all of them.
+    half = members.where(F.pmod(F.xxhash64("group_key"), F.lit(2)) == 0)
+    found = close_pairs(half.withColumn("component", F.col("id")), alone, similarity, nearest=True)
     pairs = written(found.groupBy("b").agg(F.min_by("a", F.struct("distance", "a")).alias("a")), "nearest-pairs")
     links = written(confirmed_links(pairs, rows, width, percent), "links")
 
