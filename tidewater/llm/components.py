@@ -14,24 +14,22 @@ from pyspark.sql import functions as F
 from tidewater.llm.scratch import written
 
 
-def fingerprint(links: DataFrame) -> tuple[int, int]:
-    row = links.select(F.count("*").alias("n"), F.coalesce(F.bit_xor(F.xxhash64("a", "b")), F.lit(0)).alias("x")).first()
-    return row["n"], row["x"]
+def in_stars(links: DataFrame) -> bool:
+    """Whether every node is either a centre or linked to exactly one centre. links: (centre a, node b)."""
+    ends = links.select(F.col("a").alias("id"), F.lit(0).alias("outer")).unionByName(links.select(F.col("b").alias("id"), F.lit(1).alias("outer")))
+    roles = ends.groupBy("id").agg(F.sum("outer").alias("outer"), F.count("*").alias("ends"))
+    return roles.where("outer > 1 OR (outer = 1 AND ends > 1)").count() == 0
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) of every linked node; component is its smallest node. links: a and b, in any order."""
     now = written(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
-    state = fingerprint(now)
-    while state[0]:
+    while not in_stars(now):
         both = now.select("a", "b").unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.where("b > a").join(smallest, "a").select(F.col("m").alias("a"), "b").distinct()
+        large = both.where("b > a").join(smallest, "a").select(F.col("m").alias("a"), "b")
         least = large.groupBy("b").agg(F.min("a").alias("m"))
         small = large.join(least, "b").where("a <> m").select(F.col("m").alias("a"), F.col("a").alias("b"))
         now = written(small.unionByName(least.select(F.col("m").alias("a"), "b")).distinct(), "links")
-        before, state = state, fingerprint(now)
-        if before == state:
-            break
     return now.select(F.col("b").alias("id"), F.col("a").alias("component")).unionByName(
         now.select(F.col("a").alias("id"), F.col("a").alias("component")).distinct())

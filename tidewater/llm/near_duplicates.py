@@ -300,5 +300,6 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, ke
     mixed_groups = members.groupBy("group_key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("group_key")
     apart = close_pairs(members.join(mixed_groups, "group_key", "left_semi"), alone, similarity, nearest=False)
     more = written(confirmed_links(written(apart.select("a", "b").distinct(), "open-pairs"), rows, width, percent), "links")
-    groups = connected_components(links.unionByName(more)).select(F.col("id").alias("class_id"), "component")
+    stars = known.select(F.col("component").alias("a"), F.col("id").alias("b"))
+    groups = connected_components(stars.unionByName(more)).select(F.col("id").alias("class_id"), "component")
     return classes.join(groups, "class_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))
