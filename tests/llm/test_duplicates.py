@@ -4,7 +4,9 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from tidewater.llm.blocks import component_blocks, main_components, pairs_in_blocks
 from tidewater.llm.components import connected_components
 from tidewater.llm.near_duplicates import group_near_duplicates
 from tidewater.llm.vector_duplicates import group_similar_vectors, nearest_lattice_points
@@ -31,6 +33,19 @@ def test_components_of_chains_and_stars(spark):
     assert found == truth
 
 
+def test_blocks_hold_every_pair_outside_the_main_component(spark):
+    sizes = {1: (300, 150), 2: (5, 3), 3: (4, 0), 4: (1, 400)}  # per group: rows of component 0, rows of other components
+    rows = [(g, i, 0 if i < main else i // 2) for g, (main, rest) in sizes.items() for i in range(main + rest)]
+    members = spark.createDataFrame(rows, "group_key long, id long, component long").withColumn("group_name", F.col("group_key"))
+    table = component_blocks(members.join(main_components(members), "group_key")).orderBy("block").toPandas()
+    group, ids = table["group_name"].to_numpy(), table["id"].to_numpy()
+    met = [(group[a], *sorted((ids[a], ids[b]))) for x, y in pairs_in_blocks(table["block"].to_numpy(), table["side"].to_numpy()) for a, b in zip(x, y)]
+    component = {(g, i): c for g, i, c in rows}
+    apart = {(g, i, j) for g, j, c in rows for i in range(j) if component[g, i] != c}
+    assert len(met) == len(set(met)) and apart <= set(met)
+    assert len(table) < 6 * len(rows)
+
+
 def invented_texts():
     """Texts made up for the test: copies with few changed words, a dense group, and odd ones."""
     rng = random.Random(5)

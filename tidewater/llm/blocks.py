@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 128
@@ -38,6 +38,44 @@ def comparison_blocks(sized: DataFrame) -> DataFrame:
     return dealt.select(block.alias("block"), side.cast("int").alias("side"), *rest)
 
 
+def part_of(n: str) -> Column:
+    """A row's part, of as many as n rows fill."""
+    return F.pmod(F.xxhash64("id", F.lit(1)), F.ceil(F.col(n) / BLOCK_ROWS)).cast("int")
+
+
+def sample_blocks(sized: DataFrame) -> DataFrame:
+    """(block, side, other columns): each row once, so those of a large group meet only the rows of their own part."""
+    rest = [c for c in sized.columns if c not in ("group_key", "n_members")]
+    return sized.select(F.xxhash64("group_key", part_of("n_members")).alias("block"), F.lit(EVERY).alias("side"), *rest)
+
+
+def main_components(members: DataFrame) -> DataFrame:
+    """(group_key, main, n_main, n_rest) of groups with several components; main is the most frequent one there."""
+    counts = members.groupBy("group_key", "component").agg(F.count("*").alias("n"))
+    main = F.max(F.struct("n", "component")).alias("most")
+    groups = counts.groupBy("group_key").agg(main, F.sum("n").alias("n"))
+    return groups.select("group_key", F.col("most.component").alias("main"), F.col("most.n").alias("n_main"), (F.col("n") - F.col("most.n")).alias("n_rest")).where("n_rest > 0")
+
+
+def component_blocks(members: DataFrame) -> DataFrame:
+    """(block, side, other columns) in which all rows of a group meet, but for those of its main component among themselves.
+
+    members: those of main_components() and id, component. Where nearly all rows
+    of a large group are linked already, only the few others are repeated.
+    """
+    small = F.col("n_main") + F.col("n_rest") <= BLOCK_ROWS
+    is_main = F.col("component") == F.col("main")
+    main_parts, rest_parts = (F.ceil(F.col(n) / BLOCK_ROWS).cast("int") for n in ("n_main", "n_rest"))
+    # Parts of the rest are numbered from 0, those of the main component from -1 down.
+    own = F.when(small, 0).when(is_main, -1 - part_of("n_main")).otherwise(part_of("n_rest"))
+    first, last = F.when(small | is_main, 0).otherwise(-main_parts), F.when(small, 0).otherwise(rest_parts - 1)
+    dealt = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(first, last)))
+    side = F.when(F.col("own") == F.col("other"), EVERY).when(F.col("own") < F.col("other"), 0).otherwise(1)
+    block = F.xxhash64("group_key", F.least("own", "other"), F.greatest("own", "other"))
+    rest = [c for c in members.columns if c not in ("group_key", "main", "n_main", "n_rest")]
+    return dealt.select(block.alias("block"), side.cast("int").alias("side"), *rest)
+
+
 def in_blocks(rows: DataFrame) -> DataFrame:
     """The rows with each block together in one task, in order."""
     return rows.repartition("block").sortWithinPartitions("block")

@@ -14,8 +14,8 @@ shingles reaches a threshold. The steps:
   3. Parity sketches bound the difference of two sets from below and sort out
      nearly all false candidates.
   4. Links are confirmed on the full sets: first each document's with its nearest
-     candidate, then every candidate pair that these leave in different
-     components. Links inside a known component would change nothing.
+     candidate in its part of a group, then every candidate pair that these leave
+     in different components. Links inside a known component would change nothing.
 
 Words are runs of characters other than ASCII white space, with A-Z in lower
 case. A text with fewer words than a shingle has the whole sequence as its one
@@ -36,7 +36,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.blocks import BLOCK_ROWS, comparison_blocks, group_sizes, in_blocks, pairs_in_blocks, whole_blocks
+from tidewater.llm.blocks import BLOCK_ROWS, component_blocks, group_sizes, in_blocks, main_components, pairs_in_blocks, sample_blocks, whole_blocks
 from tidewater.llm.components import connected_components
 from tidewater.llm.scratch import written
 from tidewater.llm.word_encoder import large_strings, text_groups, text_offsets
@@ -192,8 +192,9 @@ def prefix_groups(described: DataFrame, similarity: float, depth: int) -> DataFr
 def close_pairs(members: DataFrame, described: DataFrame, similarity: float, nearest: bool) -> DataFrame:
     """(a, b, distance) of members of a group, but of different components, whose sketches allow the similarity.
 
-    members: group_key, n_members, id, component. nearest: for each member of a
-    group, only its nearest one with a smaller id.
+    members: group_key, id, component and the sizes that the blocks need.
+    nearest: for each member of a group, only its nearest one with a smaller id
+    in its part of the group; else all pairs.
     """
     share = (1 - similarity) / (1 + similarity)  # of both sizes together, the most that sets may differ in
 
@@ -229,7 +230,7 @@ def close_pairs(members: DataFrame, described: DataFrame, similarity: float, nea
                 yield pa.RecordBatch.from_arrays([partner[row], ids[row], least[row]], names=["a", "b", "distance"])
 
     wide = members.join(described.select(F.col("doc_id").alias("id"), "n_shingles", "sketch"), "id")
-    blocks = comparison_blocks(wide).select("block", "side", "id", "component", "n_shingles", "sketch")
+    blocks = (sample_blocks if nearest else component_blocks)(wide).select("block", "side", "id", "component", "n_shingles", "sketch")
     return in_blocks(blocks).mapInArrow(compare, "a long, b long, distance long")
 
 
@@ -297,8 +298,7 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, ke
 
     known = connected_components(links)
     members = members.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed_groups = members.groupBy("group_key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("group_key")
-    apart = close_pairs(members.join(mixed_groups, "group_key", "left_semi"), alone, similarity, nearest=False)
+    apart = close_pairs(members.drop("n_members").join(main_components(members), "group_key"), alone, similarity, nearest=False)
     more = written(confirmed_links(written(apart.select("a", "b").distinct(), "open-pairs"), rows, width, percent), "links")
     stars = known.select(F.col("component").alias("a"), F.col("id").alias("b"))
     groups = connected_components(stars.unionByName(more)).select(F.col("id").alias("class_id"), "component")
