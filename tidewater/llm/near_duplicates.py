@@ -14,8 +14,9 @@ shingles reaches a threshold. The steps:
   3. Parity sketches bound the difference of two sets from below and sort out
      nearly all false candidates.
   4. Links are confirmed on the full sets: first each document's with its nearest
-     candidate in its part of a group, then every candidate pair that these leave
-     in different components. Links inside a known component would change nothing.
+     candidate in its part of a group, then with its nearest one in another
+     component, then every candidate pair that these leave in different
+     components. Links inside a known component would change nothing.
 
 Words are runs of characters other than ASCII white space, with A-Z in lower
 case. A text with fewer words than a shingle has the whole sequence as its one
@@ -27,7 +28,7 @@ an empty table.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
 
@@ -189,12 +190,12 @@ def prefix_groups(described: DataFrame, similarity: float, depth: int) -> DataFr
     return described.select("doc_id", "signature").mapInArrow(labels, "group_key long, id long")
 
 
-def close_pairs(members: DataFrame, described: DataFrame, similarity: float, nearest: bool) -> DataFrame:
+def close_pairs(members: DataFrame, described: DataFrame, similarity: float, blocks: Callable[[DataFrame], DataFrame], nearest: bool) -> DataFrame:
     """(a, b, distance) of members of a group, but of different components, whose sketches allow the similarity.
 
-    members: group_key, id, component and the sizes that the blocks need.
-    nearest: for each member of a group, only its nearest one with a smaller id
-    in its part of the group; else all pairs.
+    members: group_key, id, component and the sizes that the blocks need; those
+    that meet in a block are compared. nearest: for each member, only its nearest
+    one with a smaller id; else all pairs.
     """
     share = (1 - similarity) / (1 + similarity)  # of both sizes together, the most that sets may differ in
 
@@ -230,8 +231,8 @@ def close_pairs(members: DataFrame, described: DataFrame, similarity: float, nea
                 yield pa.RecordBatch.from_arrays([partner[row], ids[row], least[row]], names=["a", "b", "distance"])
 
     wide = members.join(described.select(F.col("doc_id").alias("id"), "n_shingles", "sketch"), "id")
-    blocks = (sample_blocks if nearest else component_blocks)(wide).select("block", "side", "id", "component", "n_shingles", "sketch")
-    return in_blocks(blocks).mapInArrow(compare, "a long, b long, distance long")
+    compared = blocks(wide).select("block", "side", "id", "component", "n_shingles", "sketch")
+    return in_blocks(compared).mapInArrow(compare, "a long, b long, distance long")
 
 
 def candidate_groups(described: DataFrame, similarity: float) -> DataFrame:
@@ -273,6 +274,11 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, width: int, percent: int)
     return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
 
 
+def nearest_pairs(found: DataFrame) -> DataFrame:
+    """For each document, the nearest of those that its groups gave, as a table."""
+    return written(found.groupBy("b").agg(F.min_by("a", F.struct("distance", "a")).alias("a")), "nearest-pairs")
+
+
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document with its group: doc_id, n_shingles, component_id.
 
@@ -292,14 +298,18 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, ke
     members = candidate_groups(alone, similarity)
     # Similar documents meet in many groups, so half of these already link nearly all of them.
     half = members.where(F.pmod(F.xxhash64("group_key"), F.lit(2)) == 0)
-    found = close_pairs(half.withColumn("component", F.col("id")), alone, similarity, nearest=True)
-    pairs = written(found.groupBy("b").agg(F.min_by("a", F.struct("distance", "a")).alias("a")), "nearest-pairs")
-    links = written(confirmed_links(pairs, rows, width, percent), "links")
-
-    known = connected_components(links)
-    members = members.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    apart = close_pairs(members.drop("n_members").join(main_components(members), "group_key"), alone, similarity, nearest=False)
-    more = written(confirmed_links(written(apart.select("a", "b").distinct(), "open-pairs"), rows, width, percent), "links")
-    stars = known.select(F.col("component").alias("a"), F.col("id").alias("b"))
-    groups = connected_components(stars.unionByName(more)).select(F.col("id").alias("class_id"), "component")
+    found = close_pairs(half.withColumn("component", F.col("id")), alone, similarity, sample_blocks, nearest=True)
+    known = connected_components(confirmed_links(nearest_pairs(found), rows, width, percent))
+
+    def between_components(nearest: bool) -> DataFrame:
+        now = members.drop("n_members").join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        return close_pairs(now.join(main_components(now), "group_key"), alone, similarity, component_blocks, nearest)
+
+    def joined(pairs: DataFrame) -> DataFrame:
+        stars = known.select(F.col("component").alias("a"), F.col("id").alias("b"))
+        return connected_components(stars.unionByName(confirmed_links(pairs, rows, width, percent)))
+
+    known = joined(nearest_pairs(between_components(nearest=True)))
+    known = joined(written(between_components(nearest=False).select("a", "b").distinct(), "open-pairs"))
+    groups = known.select(F.col("id").alias("class_id"), "component")
     return classes.join(groups, "class_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))
