@@ -116,3 +116,16 @@ def test_benchmark_items_with_other_values(spark):
     assert found - {(2, 1)} == {(1, 1), (3, 1), (8, 5)}
     assert find_benchmark_items(docs, items.where("false")).count() == 0
     assert find_benchmark_items(docs.where("false"), items).count() == 0
+
+
+def leaks(spark, texts, items):
+    """(document, item): coverage of all items found, both numbered from 0."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r["doc_id"], r["item_id"]): r["coverage"] for r in find_benchmark_items(docs, benchmark).collect()}
+
+
+def test_added_words_leave_the_other_windows(spark):
+    first, second = "this morning the old baker Tom Reed sold many fresh loaves of bread to people from the", "village and later the same baker Tom Reed gave all of the money to his three sisters"
+    found = leaks(spark, [f"{first} small {second}", f"{first} {second}"], [f"{first} {second}"])
+    assert found[0, 0] > 0.7 and found[1, 0] == 1

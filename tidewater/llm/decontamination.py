@@ -3,9 +3,9 @@
 Texts become templates: lower-cased words, with typed placeholders for numbers,
 for capitalised words inside a sentence, and for units behind a number. (Words
 all in capitals are ordinary ones, so texts in capitals match too.) Windows of WINDOW template tokens are hashed, and documents' windows are joined with the
-benchmark's. Where an item lines up with a document, each of its values must
-stand for one value there, and the other way round ("3 apples and 3 more" fits
-"5 apples and 5 more", not "5 apples and 6 more").
+benchmark's. Where an item lines up with a document, each value in its matched
+windows must stand for one value there, and the other way round ("3 apples and 3
+more" fits "5 apples and 5 more", not "5 apples and 6 more").
 
 An item is in a document if consistent places hold at least `share` of its
 windows. Windows need at least half of their tokens as plain words; others say
@@ -81,9 +81,11 @@ def benchmark_windows(items: DataFrame) -> DataFrame:
     return usable.join(usable.groupBy("item_id").agg(F.count("*").alias("n_windows")), "item_id")
 
 
-def consistent(item: str, text: str) -> Column:
-    """Whether two aligned token lists map placeholder values one to one."""
-    both = F.filter(F.arrays_zip(F.col(item).alias("x"), F.col(text).alias("y")), lambda p: p["x"].rlike("^[\\x01-\\x03]") & (F.substring(p["x"], 1, 1) == F.substring(p["y"], 1, 1)))
+def consistent(item: str, text: str, at: str) -> Column:
+    """Whether two aligned token lists map placeholder values in the item's windows that start at `at` one to one."""
+    inside = F.transform(item, lambda t, i: t.rlike("^[\\x01-\\x03]") & F.exists(at, lambda a: (a <= i) & (i < a + WINDOW)))
+    both = F.filter(F.arrays_zip(F.col(item).alias("x"), F.col(text).alias("y"), inside.alias("inside")), lambda p: p["inside"] & (F.substring(p["x"], 1, 1) == F.substring(p["y"], 1, 1)))
+    both = F.transform(both, lambda p: F.struct(p["x"].alias("x"), p["y"].alias("y")))
     pairs = F.size(F.array_distinct(both))
     return (pairs == F.size(F.array_distinct(F.transform(both, lambda p: p["x"])))) & (pairs == F.size(F.array_distinct(F.transform(both, lambda p: p["y"]))))
 
@@ -114,9 +116,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, share: float = 0
     first = F.greatest(F.col("shift"), F.lit(0))
     skipped = F.greatest(-F.col("shift"), F.lit(0))
     aligned = open_.join(texts, "doc_id").withColumn("text_values", valued_tokens(F.col("text"))).select(
-        "doc_id", "item_id", "n_windows", "at", F.slice("values", skipped + 1, F.size("values")).alias("own"),
+        "doc_id", "item_id", "n_windows", "at", F.transform("at", lambda a: a - skipped).alias("own_at"), F.slice("values", skipped + 1, F.size("values")).alias("own"),
         F.slice("text_values", first + 1, F.size("values") - skipped).alias("theirs"))
-    checked = aligned.where(consistent("own", "theirs"))
+    checked = aligned.where(consistent("own", "theirs", "own_at"))
     kept = lined_up.where("NOT has_values").select("doc_id", "item_id", "n_windows", "at").unionByName(checked.select("doc_id", "item_id", "n_windows", "at"))
     covered = kept.groupBy("doc_id", "item_id", "n_windows").agg(F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("n_found"))
     coverage = F.col("n_found") / F.col("n_windows")
