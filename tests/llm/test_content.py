@@ -129,3 +129,11 @@ def test_added_words_leave_the_other_windows(spark):
     first, second = "this morning the old baker Tom Reed sold many fresh loaves of bread to people from the", "village and later the same baker Tom Reed gave all of the money to his three sisters"
     found = leaks(spark, [f"{first} small {second}", f"{first} {second}"], [f"{first} {second}"])
     assert found[0, 0] > 0.7 and found[1, 0] == 1
+
+
+def test_names_at_the_start_of_sentences(spark):
+    found = leaks(spark, [
+        "Anna has 5 apples. Anna buys 6 more. How many apples does Anna have?", "So Anna has 5 apples. Anna buys 6 more; how many apples does Anna have?",
+        "Anna has 5 apples. Mary buys 6 more. How many apples does Tom have?", "She has 5 apples in the bag. He then buys 6 more at the shop on the corner. How many apples are there now?",
+    ], ["Tom has 3 apples. Tom buys 4 more. How many apples does Tom have?", "He has 3 apples in the bag. He then buys 4 more at the shop on the corner. How many apples are there now?"])
+    assert found.keys() == {(0, 0), (1, 0), (3, 1)} and found[0, 0] == 1

@@ -7,6 +7,10 @@ benchmark's. Where an item lines up with a document, each value in its matched
 windows must stand for one value there, and the other way round ("3 apples and 3
 more" fits "5 apples and 5 more", not "5 apples and 6 more").
 
+A capitalised word that begins a sentence can be a name or an ordinary word, so
+windows with such words are matched in both readings. Values are checked without
+the name readings and with them, and either can hold.
+
 An item is in a document if consistent places hold at least `share` of its
 windows. Windows need at least half of their tokens as plain words; others say
 too little. Items shorter than a window are one window of their length, from
@@ -33,9 +37,13 @@ NUMBER = r"\p{N}+(?:[.,:]\p{N}+)*"
 LETTERS = r"[\p{L}\p{M}]+"
 # Placeholders are control characters, which texts don't use otherwise.
 NUMBER_SIGN, NAME_SIGN, UNIT_SIGN = SIGNS = ("\x01", "\x02", "\x03")
+# Stands before words that may be names, in tokens with values only.
+START_SIGN = "\x04"
 # A name follows a word, a number or a comma; one more blank may stand behind a number.
 # (Looking back from behind the capital letter is much faster.)
 NAME = r"\p{Lu}(?<=[\p{L}\p{N},;:\x01] {1,2}\p{Lu})\p{Ll}[\p{L}\p{M}]*"
+# Any other capitalised word begins a sentence, a quotation or the like.
+START = r"\p{Lu}(?<![\p{L}\p{M}\x02]\p{Lu})\p{Ll}[\p{L}\p{M}]*"
 UNITS = (
     "mm cm m km in ft yd mi inches feet yards miles meters metres kilometers kilometres mg g kg t oz lb lbs grams kilograms pounds tons "
     "ml l liters litres gallons s min h seconds minutes hours days weeks months years euros dollars cents percent degrees"
@@ -43,11 +51,13 @@ UNITS = (
 UNIT = rf"((?i:{'|'.join(UNITS)}))(?![\p{{L}}\p{{M}}])"
 
 
-def template_tokens(text: Column) -> Column:
+def template_tokens(text: Column, starts_are_names: bool = False) -> Column:
     """Lower-cased words and placeholders, in order."""
     numbers = F.regexp_replace(text, NUMBER, f" {NUMBER_SIGN} ")
     names = F.regexp_replace(numbers, NAME, f" {NAME_SIGN} ")
     units = F.regexp_replace(names, f"{NUMBER_SIGN} {{1,2}}{UNIT}", f"{NUMBER_SIGN} {UNIT_SIGN} ")
+    if starts_are_names:
+        units = F.regexp_replace(units, START, NAME_SIGN)
     return F.array_remove(F.split(F.lower(units), r"[^\p{L}\p{M}\x01-\x03]+"), "")
 
 
@@ -56,36 +66,60 @@ def valued_tokens(text: Column) -> Column:
     numbers = F.regexp_replace(text, NUMBER, f" {NUMBER_SIGN}$0 ")
     names = F.regexp_replace(numbers, NAME, f" {NAME_SIGN}$0 ")
     units = F.regexp_replace(names, f"({NUMBER_SIGN}{NUMBER}) {{1,2}}{UNIT}", f"$1 {UNIT_SIGN}$2 ")
-    return F.regexp_extract_all(units, F.lit(rf"(\x01{NUMBER}|[\x02\x03]?{LETTERS})"), 1)
+    starts = F.regexp_replace(units, START.replace(r"\x02", r"\x02\x03"), f"{START_SIGN}$0")
+    return F.regexp_extract_all(starts, F.lit(rf"(\x01{NUMBER}|[\x02-\x04]?{LETTERS})"), 1)
 
 
 def token_windows(rows: DataFrame, length: int) -> DataFrame:
-    """(id, at, window, n_words) of all runs of `length` tokens: place, hash and number of plain words. rows: id and tokens."""
+    """(id, at, window) of all runs of `length` tokens: place and hash. rows: id and tokens."""
     names = [f"token_{i}" for i in range(length)]
     # Shifted copies side by side give one row per token with those behind it, in compiled code.
     shifted = [F.slice("tokens", i + 1, F.size("tokens")).alias(name) for i, name in enumerate(names)]
     places = F.sequence(F.lit(0), F.size("tokens") - 1).alias("at")
     # The outer form keeps the optimizer from computing the tokens once more to filter out empty lists.
     runs = rows.select("id", F.inline_outer(F.arrays_zip(places, *shifted))).where(F.col(names[-1]).isNotNull())
-    n_words = sum((~F.col(name).isin(*SIGNS)).cast("int") for name in names)
-    return runs.select("id", "at", F.xxhash64(*names).alias("window"), n_words.alias("n_words"))
+    return runs.select("id", "at", F.xxhash64(*names).alias("window"))
+
+
+def readings(run: Column) -> Column:
+    """All lists of template tokens that a list of tokens with values can stand for; the first has no sentence start as a name."""
+    def forms(token: Column) -> Column:
+        sign = F.substring(token, 1, 1)
+        word = F.lower(F.regexp_replace(token, f"^{START_SIGN}", ""))
+        return F.when(sign.isin(*SIGNS), F.array(sign)).when(sign == START_SIGN, F.array(word, F.lit(NAME_SIGN))).otherwise(F.array(word))
+
+    none = F.array(F.array().cast("array<string>"))
+    return F.aggregate(run, none, lambda known, token: F.flatten(F.transform(forms(token), lambda form: F.transform(known, lambda k: F.concat(k, F.array(form))))))
 
 
 def benchmark_windows(items: DataFrame) -> DataFrame:
-    """(window, length, item_id, item_at, n_windows) of every usable window. items: item_id and tokens."""
+    """(window, length, as_name, item_id, item_at, n_windows) of every usable window, in all readings. items: item_id and values.
+
+    as_name: whether a sentence start is read as a name.
+    """
     parts = []
     for n in range(SHORTEST, WINDOW + 1):
-        own = items.where(F.least(F.size("tokens"), F.lit(WINDOW)) == n).select(F.col("item_id").alias("id"), "tokens")
-        parts.append(token_windows(own, n).where(2 * F.col("n_words") >= n).withColumn("length", F.lit(n)))
-    usable = reduce(DataFrame.unionByName, parts).select("window", "length", F.col("id").alias("item_id"), F.col("at").alias("item_at"))
-    return usable.join(usable.groupBy("item_id").agg(F.count("*").alias("n_windows")), "item_id")
-
-
-def consistent(item: str, text: str, at: str) -> Column:
-    """Whether two aligned token lists map placeholder values in the item's windows that start at `at` one to one."""
-    inside = F.transform(item, lambda t, i: t.rlike("^[\\x01-\\x03]") & F.exists(at, lambda a: (a <= i) & (i < a + WINDOW)))
-    both = F.filter(F.arrays_zip(F.col(item).alias("x"), F.col(text).alias("y"), inside.alias("inside")), lambda p: p["inside"] & (F.substring(p["x"], 1, 1) == F.substring(p["y"], 1, 1)))
-    both = F.transform(both, lambda p: F.struct(p["x"].alias("x"), p["y"].alias("y")))
+        own = items.where(F.least(F.size("values"), F.lit(WINDOW)) == n)
+        runs = own.select("item_id", F.explode(F.sequence(F.lit(0), F.size("values") - n)).alias("item_at"), "values")
+        read = runs.select("item_id", "item_at", F.posexplode(readings(F.slice("values", F.col("item_at") + 1, n))).alias("reading", "tokens"))
+        usable = read.where(2 * F.size(F.filter("tokens", lambda t: ~t.isin(*SIGNS))) >= n)
+        parts.append(usable.select("item_id", "item_at", F.xxhash64(*(F.col("tokens")[i] for i in range(n))).alias("window"), F.lit(n).alias("length"), (F.col("reading") > 0).alias("as_name")))
+    usable = reduce(DataFrame.unionByName, parts)
+    return usable.join(usable.groupBy("item_id").agg(F.count_distinct("item_at").alias("n_windows")), "item_id")
+
+
+def consistent(item: str, text: str, at: Column, names: bool) -> Column:
+    """Whether two aligned token lists map placeholder values in the item's windows that start at `at` one to one.
+
+    names: whether sentence starts are read as names.
+    """
+    def kind(token: Column) -> Column:
+        sign = F.substring(token, 1, 1)
+        return F.when(sign == START_SIGN, NAME_SIGN).otherwise(sign) if names else sign
+
+    inside = F.transform(item, lambda t, i: kind(t).isin(*SIGNS) & F.exists(at, lambda a: (a <= i) & (i < a + WINDOW)))
+    both = F.filter(F.arrays_zip(F.col(item).alias("x"), F.col(text).alias("y"), inside.alias("inside")), lambda p: p["inside"] & (kind(p["x"]) == kind(p["y"])))
+    both = F.transform(both, lambda p: F.struct(F.ltrim(p["x"], F.lit("\x02\x04")).alias("x"), F.ltrim(p["y"], F.lit("\x02\x04")).alias("y")))
     pairs = F.size(F.array_distinct(both))
     return (pairs == F.size(F.array_distinct(F.transform(both, lambda p: p["x"])))) & (pairs == F.size(F.array_distinct(F.transform(both, lambda p: p["y"]))))
 
@@ -95,31 +129,35 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, share: float = 0
     """One row per document and benchmark item in it: doc_id, item_id, coverage (share of the item's windows)."""
     docs = docs.select(F.col(key).alias("doc_id"), F.col(text).cast("string").alias("text"))
     items = benchmark.select(F.col(item_key).alias("item_id"), F.col(item_text).cast("string").alias("item_text")).dropDuplicates(["item_id"])
-    items = written(items.select("item_id", template_tokens(F.col("item_text")).alias("tokens"), valued_tokens(F.col("item_text")).alias("values")), "items")
+    items = written(items.select("item_id", valued_tokens(F.col("item_text")).alias("values")), "items")
     known = written(benchmark_windows(items), "item-windows")
     lengths = sorted(r["length"] for r in known.select("length").distinct().collect())  # at most WINDOW values
     if known.count() <= BROADCAST_WINDOWS:
         known = F.broadcast(known)
 
-    tokens = docs.select(F.col("doc_id").alias("id"), template_tokens(F.col("text")).alias("tokens"))
-    runs = reduce(DataFrame.unionByName, [token_windows(tokens, n).select("id", "at", "window") for n in lengths or [WINDOW]])
-    runs = runs.select(F.col("id").alias("doc_id"), F.col("at").alias("doc_at"), "window")
-    met = runs.join(known, "window").select("doc_id", "item_id", "n_windows", (F.col("doc_at") - F.col("item_at")).alias("shift"), "item_at")
-    places = written(met.groupBy("doc_id", "item_id", "n_windows", "shift").agg(F.collect_set("item_at").alias("at")), "item-places")
+    runs = []
+    for as_name in (False, True):
+        tokens = docs.select(F.col("doc_id").alias("id"), template_tokens(F.col("text"), as_name).alias("tokens"))
+        runs += [token_windows(tokens, n).select(F.col("id").alias("doc_id"), F.col("at").alias("doc_at"), "window", F.lit(as_name).alias("doc_as_name")) for n in lengths or [WINDOW]]
+    met = reduce(DataFrame.unionByName, runs).join(known, "window")
+    plain = F.when(~F.col("as_name") & ~F.col("doc_as_name"), F.col("item_at"))
+    places = written(met.groupBy("doc_id", "item_id", "n_windows", (F.col("doc_at") - F.col("item_at")).alias("shift"))
+                     .agg(F.collect_set(plain).alias("plain_at"), F.collect_set("item_at").alias("at")), "item-places")
 
     # Values are compared for items that have any; only then texts are read again.
-    valued = items.select("item_id", "values", F.exists("values", lambda t: t.rlike("^[\\x01-\\x03]")).alias("has_values"))
+    valued = items.select("item_id", "values", F.exists("values", lambda t: t.rlike("^[\\x01-\\x04]")).alias("has_values"))
     lined_up = places.join(valued, "item_id")
     open_ = lined_up.where("has_values")
     ids = open_.select("doc_id").distinct()
     texts = docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_WINDOWS else ids, "doc_id", "left_semi")
-    first = F.greatest(F.col("shift"), F.lit(0))
-    skipped = F.greatest(-F.col("shift"), F.lit(0))
-    aligned = open_.join(texts, "doc_id").withColumn("text_values", valued_tokens(F.col("text"))).select(
-        "doc_id", "item_id", "n_windows", "at", F.transform("at", lambda a: a - skipped).alias("own_at"), F.slice("values", skipped + 1, F.size("values")).alias("own"),
-        F.slice("text_values", first + 1, F.size("values") - skipped).alias("theirs"))
-    checked = aligned.where(consistent("own", "theirs", "own_at"))
-    kept = lined_up.where("NOT has_values").select("doc_id", "item_id", "n_windows", "at").unionByName(checked.select("doc_id", "item_id", "n_windows", "at"))
+    # Items that begin before the text are lined up with nothing there.
+    before = F.array_repeat(F.lit(""), F.greatest(-F.col("shift"), F.lit(0)))
+    theirs = F.concat(before, F.slice("text_values", F.greatest(F.col("shift"), F.lit(0)) + 1, F.size("values")))
+    aligned = open_.join(texts.select("doc_id", valued_tokens(F.col("text")).alias("text_values")), "doc_id").select(
+        "doc_id", "item_id", "n_windows", "plain_at", "at", F.col("values").alias("own"), F.slice(theirs, 1, F.size("values")).alias("theirs"))
+    checked = aligned.select("doc_id", "item_id", "n_windows", F.when(consistent("own", "theirs", F.col("at"), names=True), F.col("at"))
+                             .when(consistent("own", "theirs", F.col("plain_at"), names=False), F.col("plain_at")).alias("at"))
+    kept = lined_up.where("NOT has_values").select("doc_id", "item_id", "n_windows", "at").unionByName(checked.where("at IS NOT NULL"))
     covered = kept.groupBy("doc_id", "item_id", "n_windows").agg(F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("n_found"))
     coverage = F.col("n_found") / F.col("n_windows")
     return covered.where(coverage >= share).select("doc_id", "item_id", coverage.alias("coverage"))
