@@ -137,3 +137,9 @@ def test_names_at_the_start_of_sentences(spark):
         "Anna has 5 apples. Mary buys 6 more. How many apples does Tom have?", "She has 5 apples in the bag. He then buys 6 more at the shop on the corner. How many apples are there now?",
     ], ["Tom has 3 apples. Tom buys 4 more. How many apples does Tom have?", "He has 3 apples in the bag. He then buys 4 more at the shop on the corner. How many apples are there now?"])
     assert found.keys() == {(0, 0), (1, 0), (3, 1)} and found[0, 0] == 1
+
+
+def test_exact_copies_of_items_with_few_words(spark):
+    found = leaks(spark, ["Now: what is 12 * 7 + 5 - 3? Well.", "What is 12 * 7 + 5 - 4?", "So define entropy, please.", "1 2 3 4 5 6 7 8 9 10 11", None],
+                  ["What is 12 * 7 + 5 - 3?", "Define entropy", "2 3 4 5 6 7 8 9 10 11", "", None])
+    assert found == {(0, 0): 1, (2, 1): 1, (3, 2): 1}

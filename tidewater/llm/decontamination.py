@@ -11,12 +11,15 @@ A capitalised word that begins a sentence can be a name or an ordinary word, so
 windows with such words are matched in both readings. Values are checked without
 the name readings and with them, and either can hold.
 
+Windows of which less than half are plain words say too little as templates, and
+so do items of less than SHORTEST tokens. These are matched with their own values
+only. Items shorter than a window are one window of their length, so an item of
+one word is in every document with that word.
+
 An item is in a document if consistent places hold at least `share` of its
-windows. Windows need at least half of their tokens as plain words; others say
-too little. Items shorter than a window are one window of their length, from
-SHORTEST tokens on; shorter ones and items without usable windows can't be
-found. Null texts have no tokens. Rows equal in key count once. Without
-documents or items the result is empty. All steps are DataFrame operations.
+template windows, or of all its windows. Null texts have no tokens. Rows equal in
+key count once. Without documents or items the result is empty. All steps are
+DataFrame operations.
 """
 
 from __future__ import annotations
@@ -70,6 +73,11 @@ def valued_tokens(text: Column) -> Column:
     return F.regexp_extract_all(starts, F.lit(rf"(\x01{NUMBER}|[\x02-\x04]?{LETTERS})"), 1)
 
 
+def plain_tokens(text: Column) -> Column:
+    """The same tokens, lower-cased and without placeholders."""
+    return F.regexp_extract_all(F.lower(text), F.lit(f"({NUMBER}|{LETTERS})"), 1)
+
+
 def token_windows(rows: DataFrame, length: int) -> DataFrame:
     """(id, at, window) of all runs of `length` tokens: place and hash. rows: id and tokens."""
     names = [f"token_{i}" for i in range(length)]
@@ -93,19 +101,25 @@ def readings(run: Column) -> Column:
 
 
 def benchmark_windows(items: DataFrame) -> DataFrame:
-    """(window, length, as_name, item_id, item_at, n_windows) of every usable window, in all readings. items: item_id and values.
+    """(window, length, as_name, exact, item_id, item_at, n_templates, n_windows) of every window, in all readings. items: item_id and values.
 
-    as_name: whether a sentence start is read as a name.
+    as_name: whether a sentence start is read as a name; exact: whether the window
+    says too little as a template and stands for its own values.
     """
     parts = []
-    for n in range(SHORTEST, WINDOW + 1):
+    for n in range(1, WINDOW + 1):
         own = items.where(F.least(F.size("values"), F.lit(WINDOW)) == n)
         runs = own.select("item_id", F.explode(F.sequence(F.lit(0), F.size("values") - n)).alias("item_at"), "values")
-        read = runs.select("item_id", "item_at", F.posexplode(readings(F.slice("values", F.col("item_at") + 1, n))).alias("reading", "tokens"))
-        usable = read.where(2 * F.size(F.filter("tokens", lambda t: ~t.isin(*SIGNS))) >= n)
-        parts.append(usable.select("item_id", "item_at", F.xxhash64(*(F.col("tokens")[i] for i in range(n))).alias("window"), F.lit(n).alias("length"), (F.col("reading") > 0).alias("as_name")))
+        run = F.slice("values", F.col("item_at") + 1, n)
+        own_values = F.transform(run, lambda t: F.lower(F.ltrim(t, F.lit("".join(SIGNS) + START_SIGN))))
+        read = runs.select("item_id", "item_at", own_values.alias("own_values"), F.posexplode(readings(run)).alias("reading", "tokens"))
+        too_general = F.lit(n < SHORTEST) | (2 * F.size(F.filter("tokens", lambda t: ~t.isin(*SIGNS))) < n)
+        usable = read.withColumn("exact", too_general).where("NOT exact OR reading = 0")
+        tokens = F.when(F.col("exact"), F.col("own_values")).otherwise(F.col("tokens"))
+        parts.append(usable.select("item_id", "item_at", F.xxhash64(*(tokens[i] for i in range(n))).alias("window"), F.lit(n).alias("length"), (F.col("reading") > 0).alias("as_name"), "exact"))
     usable = reduce(DataFrame.unionByName, parts)
-    return usable.join(usable.groupBy("item_id").agg(F.count_distinct("item_at").alias("n_windows")), "item_id")
+    counts = usable.groupBy("item_id").agg(F.count_distinct(F.when(~F.col("exact"), F.col("item_at"))).alias("n_templates"), F.count_distinct("item_at").alias("n_windows"))
+    return usable.join(counts, "item_id")
 
 
 def consistent(item: str, text: str, at: Column, names: bool) -> Column:
@@ -131,33 +145,40 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, share: float = 0
     items = benchmark.select(F.col(item_key).alias("item_id"), F.col(item_text).cast("string").alias("item_text")).dropDuplicates(["item_id"])
     items = written(items.select("item_id", valued_tokens(F.col("item_text")).alias("values")), "items")
     known = written(benchmark_windows(items), "item-windows")
-    lengths = sorted(r["length"] for r in known.select("length").distinct().collect())  # at most WINDOW values
+    lengths = sorted(tuple(r) for r in known.select("exact", "length").distinct().collect())  # at most 2 * WINDOW values
     if known.count() <= BROADCAST_WINDOWS:
         known = F.broadcast(known)
 
     runs = []
-    for as_name in (False, True):
-        tokens = docs.select(F.col("doc_id").alias("id"), template_tokens(F.col("text"), as_name).alias("tokens"))
-        runs += [token_windows(tokens, n).select(F.col("id").alias("doc_id"), F.col("at").alias("doc_at"), "window", F.lit(as_name).alias("doc_as_name")) for n in lengths or [WINDOW]]
+    for exact, n in lengths or [(False, WINDOW)]:
+        for as_name in (False,) if exact else (False, True):
+            tokens = plain_tokens(F.col("text")) if exact else template_tokens(F.col("text"), as_name)
+            windows = token_windows(docs.select(F.col("doc_id").alias("id"), tokens.alias("tokens")), n)
+            runs.append(windows.select(F.col("id").alias("doc_id"), F.col("at").alias("doc_at"), "window", F.lit(as_name).alias("doc_as_name")))
     met = reduce(DataFrame.unionByName, runs).join(known, "window")
-    plain = F.when(~F.col("as_name") & ~F.col("doc_as_name"), F.col("item_at"))
-    places = written(met.groupBy("doc_id", "item_id", "n_windows", (F.col("doc_at") - F.col("item_at")).alias("shift"))
-                     .agg(F.collect_set(plain).alias("plain_at"), F.collect_set("item_at").alias("at")), "item-places")
+    counts = ["n_templates", "n_windows"]
+    template = F.when(~F.col("exact"), F.col("item_at"))
+    places = written(met.groupBy("doc_id", "item_id", *counts, (F.col("doc_at") - F.col("item_at")).alias("shift")).agg(
+        F.collect_set(F.when(~F.col("as_name") & ~F.col("doc_as_name"), template)).alias("plain_at"), F.collect_set(template).alias("at"),
+        F.collect_set(F.when(F.col("exact"), F.col("item_at"))).alias("exact_at")), "item-places")
 
-    # Values are compared for items that have any; only then texts are read again.
+    # Values are compared for templates of items that have any; only then texts are read again.
     valued = items.select("item_id", "values", F.exists("values", lambda t: t.rlike("^[\\x01-\\x04]")).alias("has_values"))
     lined_up = places.join(valued, "item_id")
-    open_ = lined_up.where("has_values")
+    open_ = lined_up.where("has_values AND size(at) > 0")
     ids = open_.select("doc_id").distinct()
     texts = docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_WINDOWS else ids, "doc_id", "left_semi")
     # Items that begin before the text are lined up with nothing there.
     before = F.array_repeat(F.lit(""), F.greatest(-F.col("shift"), F.lit(0)))
     theirs = F.concat(before, F.slice("text_values", F.greatest(F.col("shift"), F.lit(0)) + 1, F.size("values")))
     aligned = open_.join(texts.select("doc_id", valued_tokens(F.col("text")).alias("text_values")), "doc_id").select(
-        "doc_id", "item_id", "n_windows", "plain_at", "at", F.col("values").alias("own"), F.slice(theirs, 1, F.size("values")).alias("theirs"))
-    checked = aligned.select("doc_id", "item_id", "n_windows", F.when(consistent("own", "theirs", F.col("at"), names=True), F.col("at"))
+        "doc_id", "item_id", *counts, "plain_at", "at", F.col("values").alias("own"), F.slice(theirs, 1, F.size("values")).alias("theirs"))
+    checked = aligned.select("doc_id", "item_id", *counts, F.when(consistent("own", "theirs", F.col("at"), names=True), F.col("at"))
                              .when(consistent("own", "theirs", F.col("plain_at"), names=False), F.col("plain_at")).alias("at"))
-    kept = lined_up.where("NOT has_values").select("doc_id", "item_id", "n_windows", "at").unionByName(checked.where("at IS NOT NULL"))
-    covered = kept.groupBy("doc_id", "item_id", "n_windows").agg(F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("n_found"))
-    coverage = F.col("n_found") / F.col("n_windows")
+    none = F.array().cast("array<int>")
+    sure = lined_up.select("doc_id", "item_id", *counts, F.when(F.col("has_values"), none).otherwise(F.col("at")).alias("at"), "exact_at").where("size(at) + size(exact_at) > 0")
+    kept = sure.unionByName(checked.where("at IS NOT NULL").withColumn("exact_at", none))
+    n_found = lambda at: F.size(F.array_distinct(F.flatten(F.collect_list(at))))
+    covered = kept.groupBy("doc_id", "item_id", *counts).agg(n_found("at").alias("n_found"), n_found("exact_at").alias("n_exact"))
+    coverage = F.greatest(F.try_divide("n_found", "n_templates"), (F.col("n_found") + F.col("n_exact")) / F.col("n_windows"))
     return covered.where(coverage >= share).select("doc_id", "item_id", coverage.alias("coverage"))
