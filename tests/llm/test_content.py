@@ -18,6 +18,9 @@ PAGE = """<html><head><title>T</title><style>p{}</style></head><body class="has-
 <form>Sign up, please. Now.</form><section id="comments"><article class="comment">Nice text, really. I liked it, a lot.</article></section></article>
 <aside>Also read this, and that.</aside></div><div class="ad">Buy now, today.</div><footer>&copy; us</footer>"""
 
+LONG = "<p>Long text, with marks. It goes on, really, and on.</p>" * 6
+LONG_TEXT = "\n".join(["Long text, with marks. It goes on, really, and on."] * 6)
+
 
 def test_main_text_of_a_marked_up_page():
     assert main_text(PAGE) == "A title\nFirst, a sentence & more.\nThen another one, with bold words."
@@ -27,6 +30,11 @@ def test_main_text_of_a_marked_up_page():
     (None, ""), ("", ""), ("plain  text, only", "plain text, only"), ("<script>x='</p>'</script>", ""), ("<p>5 < 6, &lt;b&gt;</p>", "5 < 6, <b>"),
     ("<div id=top><a href=x>Home</a></div><div class=content><h2>T</h2><p>Long text, with marks. It goes on, really.</p><p>End.</p></div><div>Imprint</div>",
      "T\nLong text, with marks. It goes on, really.\nEnd."),
+    ("<div id=top><a href=x>Home</a></div><div><h1>Title</h1><div class=by>By me</div><p>A lead, in short.</p><div class=body>" + LONG + "</div></div><div>Imprint</div>",
+     "Title\nBy me\nA lead, in short.\n" + LONG_TEXT),
+    ("<div><h1>Title</h1><div class=body>" + LONG + "</div></div>", "Title\n" + LONG_TEXT),
+    ("<div class=one>" + LONG + "</div><div class=two><h2>More</h2><p>One more section, with few words.</p></div><div class=menu><p>Our shop, and more.</p></div>",
+     LONG_TEXT + "\nMore\nOne more section, with few words."),
 ])
 def test_main_text_of_odd_pages(page, text):
     assert main_text(page) == text

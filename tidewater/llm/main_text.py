@@ -4,8 +4,11 @@ A page is read into blocks of text, each with the path of block elements above
 it. For every path, the length of text outside links and the number of
 punctuation marks, each per block, are summed up over the page, smoothed over
 neighbouring paths and multiplied. Paths near the highest value hold running
-text. The smallest container with nearly all of that text is the article, and
-all of its blocks are taken, so that titles and short paragraphs stay.
+text. The smallest container with nearly all of that text is the article's body,
+and all of its blocks are taken, so that titles and short paragraphs stay. A page
+that marks an article (article, main) around the body gives that article. On
+others, sections and paragraphs with running text elsewhere belong to it too, and
+so do headings before any of these, with what stands between.
 
 Elements that state another purpose (menus, page headers and footers, sidebars,
 notices, adverts, forms, reader comments, scripts and styles) are left out
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 
 # A path belongs to the content from this share of the page's highest value.
 CONTENT_SHARE = 0.1
-# The article is the smallest container with this share of the text on such paths.
+# The article's body is the smallest container with this share of the text on such paths.
 ARTICLE_SHARE = 0.8
 
 TAG = re.compile(r"""<(?:!--.*?(?:-->|$)|[!?][^>]*(?:>|$)|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>)""", re.DOTALL)
@@ -50,6 +53,7 @@ COMMENT_ROLES = frozenset("comment comments commentlist disqus replies respond".
 # An open element of these ends when another of its group begins in the same parent.
 ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 CONTAINERS = frozenset("html body main article section div td".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 LIMITS = frozenset("ul ol dl table select article section div body".split())
 
 
@@ -167,8 +171,32 @@ def main_text(html: str | None) -> str:
     if around.tag == "div" and sum(element is around for _, _, element in blocks) == 1:
         around = around.parents[-2]  # a paragraph that is written as a div
     marked = [e for e in around.parents if e.tag in ("article", "main")]
-    around = next((e for e in reversed(marked) if e.tag == "article"), marked[-1] if marked else around)
-    return "\n".join(text for text, _, element in blocks if around in element.parents)
+    if marked:
+        around = next((e for e in reversed(marked) if e.tag == "article"), marked[-1])
+        return "\n".join(text for text, _, element in blocks if around in element.parents)
+    return "\n".join(text for (text, _, _), taken in zip(blocks, article_blocks(blocks, paths, around), strict=True) if taken)
+
+
+def article_blocks(blocks: list[tuple[str, int, Element]], paths: set[str], body: Element) -> list[bool]:
+    """Which blocks belong to the article with this body, on a page that doesn't mark it."""
+    own_text = [2 * linked < len(text) for text, linked, _ in blocks]
+    sections = [next(e for e in reversed(element.parents) if e.tag in CONTAINERS) for _, _, element in blocks]
+    headed = {section for section, (_, _, element) in zip(sections, blocks, strict=True) if element.tag in HEADINGS}
+    around_body = set(body.parents)
+    running = [own and element.path in paths and (bool(MARKS.search(text)) or section in headed - around_body)
+               for own, section, (text, _, element) in zip(own_text, sections, blocks, strict=True)]
+    whole = {section for section, runs in zip(sections, running, strict=True) if runs} - around_body | {body}
+    taken = [runs or not whole.isdisjoint(element.parents) for runs, (_, _, element) in zip(running, blocks, strict=True)]
+    following = len(blocks)  # the next block that is taken
+    for i in range(len(blocks) - 1, -1, -1):
+        element = blocks[i][2]
+        if not taken[i] and element.tag in HEADINGS and own_text[i] and following < len(blocks):
+            group = element.parents[-2]
+            if following == i + 1 or group.tag not in ("html", "body") and group in blocks[following][2].parents:
+                taken[i:following] = own_text[i:following]
+        if taken[i]:
+            following = i
+    return taken
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", output: str = "text") -> DataFrame:
