@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.blocks import component_blocks, main_components, pairs_in_blocks
 from tidewater.llm.components import connected_components
-from tidewater.llm.near_duplicates import group_near_duplicates
+from tidewater.llm.near_duplicates import DEPTH, SIGNATURE, group_near_duplicates, tree_values
 from tidewater.llm.vector_duplicates import group_similar_vectors, nearest_lattice_points
 
 
@@ -46,6 +46,15 @@ def test_blocks_hold_every_pair_outside_the_main_component(spark):
     assert len(table) < 6 * len(rows)
 
 
+def test_similar_pairs_share_a_prefix_at_each_depth():
+    equal = np.random.default_rng(3).random((20_000, SIGNATURE)) < 0.8  # values in which pairs at the threshold agree
+    for depth in (DEPTH, 2 * DEPTH):
+        met = np.zeros(len(equal), bool)
+        for places in tree_values(0.8, depth):
+            met |= equal[:, places].all(axis=1)
+        assert (~met).sum() <= 3
+
+
 def invented_texts():
     """Texts made up for the test: copies with few changed words, a dense group, and odd ones."""
     rng = random.Random(5)

@@ -28,6 +28,7 @@ an empty table.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -42,7 +43,7 @@ from tidewater.llm.components import connected_components
 from tidewater.llm.scratch import written
 from tidewater.llm.word_encoder import large_strings, text_groups, text_offsets
 
-SIGNATURE = 128
+SIGNATURE = 256
 DEPTH = 5
 SKETCH_BITS = 2048
 # Share of links that may have no common prefix in any tree.
@@ -168,15 +169,35 @@ def describe(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(rows, DESCRIBED)
 
 
+def missed_share(similarity: float, depth: int, trees: int) -> float:
+    """Probability that a pair of this similarity has no common prefix in any tree.
+
+    All trees choose from the same values, so this is the average over the number
+    of values in which the pair agrees.
+    """
+    total = math.comb(SIGNATURE, depth)
+    return sum(math.comb(SIGNATURE, k) * similarity**k * (1 - similarity) ** (SIGNATURE - k) * (1 - math.comb(k, depth) / total) ** trees for k in range(SIGNATURE + 1))
+
+
+@lru_cache(maxsize=16)
 def trees_for(similarity: float, depth: int) -> int:
     """Trees until a pair of this similarity misses a common prefix in all of them with probability MISSED."""
-    return math.ceil(math.log(MISSED) / math.log(1 - similarity**depth))
+    most = 1 << 20
+    trees = bisect_left(range(most), True, key=lambda n: missed_share(similarity, depth, n) <= MISSED)
+    if trees == most:
+        raise ValueError(f"similarity {similarity} is too low for signatures of {SIGNATURE} values")
+    return trees
+
+
+def tree_values(similarity: float, depth: int) -> np.ndarray:
+    """The places in the signature that each tree of this depth reads, one row per tree."""
+    return np.stack([np.random.default_rng((depth, t)).permutation(SIGNATURE)[:depth] for t in range(trees_for(similarity, depth))])
 
 
 def prefix_groups(described: DataFrame, similarity: float, depth: int) -> DataFrame:
     """(group_key, id): the prefix of each document's label in every tree of this depth."""
-    trees = trees_for(similarity, depth)
-    choice = np.stack([np.random.default_rng((depth, t)).permutation(SIGNATURE)[:depth] for t in range(trees)])
+    choice = tree_values(similarity, depth)
+    trees = len(choice)
 
     def labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
