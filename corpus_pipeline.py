@@ -33,6 +33,13 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_anti").select(docs.columns)
 
 
+def without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """One row of those with equal doc_id and text. Only the rows of repeated ids are shuffled."""
+    ids = written(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    ids_to_send = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    return without(docs, ids).unionByName(docs.join(ids_to_send, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labelled ones, doesn't reject."""
     ship_package(spark)
@@ -42,10 +49,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group that shares 80 % of its five-word shingles."""
+    """One document, the one with the smallest id, of each group that shares 80 % of its five-word shingles.
+
+    Rows repeated with the same id and text are left once.
+    """
     ship_package(spark)
     groups = group_near_duplicates(docs, width=5, percent=80)
-    return without(docs, groups.where("doc_id <> component_id"))
+    return without_repeated_rows(without(docs, groups.where("doc_id <> component_id")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from tidewater.llm.blocks import component_blocks, main_components, pairs_in_blocks
 from tidewater.llm.components import connected_components
 from tidewater.llm.near_duplicates import DEPTH, SIGNATURE, group_near_duplicates, tree_values
@@ -84,6 +85,12 @@ def test_document_groups_equal_all_pairs(spark):
         assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(s), truth[i]) for i, s in enumerate(sets)}
 
 
+def test_repeated_rows_are_left_once(spark):
+    rows = [(1, "one short text of seven words here"), (1, "one short text of seven words here"), (2, "one short text of seven words here"), (3, "something else"), (4, None), (4, None)]
+    left = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r["doc_id"] for r in left.collect()) == [1, 3, 4]
+
+
 def test_no_documents_and_no_vectors(spark):
     assert group_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert group_similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
