@@ -106,3 +106,9 @@ def test_plan_needs_the_fewest_sequences(counts, fewest):
             used[n] = used.get(n, 0) + times
     assert used == counts
     assert sum(times for _, times in plan) == fewest
+
+
+def test_packing_plan_takes_choices_back():
+    plan = packing_plan(dict.fromkeys([48, 44, 43, 40, 30, 24, 21, 20, 18], 1), 100)
+    assert sum(times for _, times in plan) == 3
+    assert sorted(n for filling, times in plan for n in filling * times) == [18, 20, 21, 24, 30, 40, 43, 44, 48]

@@ -9,7 +9,9 @@ The plan comes from bin completion: take the largest length left, search the
 fillings that complete its sequence, and use the best one for as many sequences
 as the counters allow. The search starts from the best-fit filling and skips
 branches that can't waste less. A plan of best-fit fillings alone is the
-incumbent; the plan with fewer sequences wins.
+incumbent; the plan with fewer sequences wins. If the total length leaves room for
+a better plan, a search with a limited number of steps tries several fillings per
+largest length and takes choices back.
 
 A null or empty text is a document that has only the end id. Documents with
 equal keys are packed each. Other columns are ignored. No documents give an
@@ -18,6 +20,7 @@ empty table.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +37,10 @@ from tidewater.llm.word_encoder import large_strings, shared_encoder, text_group
 SEARCH_STEPS = 20_000
 # Rank offsets are broadcast up to this many rows (of about 24 bytes) and joined by shuffle beyond.
 BROADCAST_ROWS = 2_000_000
+# Choices of a filling in the search over whole plans, alternatives for each, and steps to find these.
+PLAN_STEPS = 2_000
+ALTERNATIVES = 6
+ALTERNATIVE_STEPS = 1_000
 
 Filling = list[int]
 
@@ -96,13 +103,68 @@ def plan_fillings(counts: dict[int, int], capacity: int, steps: int) -> list[tup
     return plan
 
 
+def alternative_fillings(room: int, left: dict[int, int]) -> list[Filling]:
+    """A few fillings of `room` that take no further piece, least waste first.
+
+    Left out are those dominated by one with a single piece in place of two of that total.
+    """
+    lengths = sorted((n for n, c in left.items() if c and n <= room), reverse=True)
+    found: list[tuple[int, Filling]] = []
+    open_: list[tuple[int, int, Filling]] = [(room, 0, [])]
+    for _ in range(ALTERNATIVE_STEPS):
+        if not open_ or sum(waste == 0 for waste, _ in found) == ALTERNATIVES:
+            break
+        space, first, chosen = open_.pop()
+        free = lambda n, chosen=chosen: left.get(n, 0) > chosen.count(n)
+        if not any(n <= space and free(n) for n in reversed(lengths)):
+            if not any(free(a + b) for i, a in enumerate(chosen) for b in chosen[:i]):
+                found.append((space, chosen))
+            continue
+        first = max(first, bisect_left(lengths, -space, key=lambda n: -n))
+        k = next((k for k in range(first, len(lengths)) if free(lengths[k])), None)
+        if k is not None:
+            open_ += [(space, k + 1, chosen), (space - lengths[k], k, [*chosen, lengths[k]])]
+    return [chosen for _, chosen in sorted(found, key=lambda f: f[0])[:ALTERNATIVES]]
+
+
+def revised_plan(counts: dict[int, int], capacity: int, known: list[tuple[Filling, int]]) -> list[tuple[Filling, int]]:
+    """A plan with fewer sequences than the known one if the search finds any, else the known one."""
+    needed = lambda left: -(-sum(n * c for n, c in left.items()) // capacity)
+    best, fewest, least = known, sum(times for _, times in known), needed(counts)
+    # What was left before a choice, sequences with it, and the choices up to it, the last one first.
+    open_: list[tuple[dict[int, int], int, tuple | None]] = [({n: c for n, c in counts.items() if c}, 0, None)]
+    for _ in range(PLAN_STEPS):
+        if not open_ or fewest == least:
+            break
+        left, used, before = open_.pop()
+        if before:
+            (filling, times), _ = before
+            left = {n: rest for n, c in left.items() if (rest := c - times * filling.count(n))}
+        if used + needed(left) >= fewest:
+            continue
+        if not left:
+            best, fewest = [], used
+            while before:
+                best.append(before[0])
+                before = before[1]
+            best.reverse()
+            continue
+        largest = max(left)
+        others = left | {largest: left[largest] - 1}
+        for rest in reversed(alternative_fillings(capacity - largest, others)):
+            filling = [largest, *rest]
+            times = min(left[n] // filling.count(n) for n in set(filling))
+            open_.append((left, used + times, ((filling, times), before)))
+    return best
+
+
 def packing_plan(counts: dict[int, int], capacity: int, steps: int = SEARCH_STEPS) -> list[tuple[Filling, int]]:
-    """The better of the completion plan and the best-fit plan."""
+    """The better of the completion plan and the best-fit plan, revised where fewer sequences may do."""
     sequences = lambda plan: sum(times for _, times in plan)
     incumbent = plan_fillings(counts, capacity, 0)
     if sequences(incumbent) == -(-sum(n * c for n, c in counts.items()) // capacity):
         return incumbent  # no packing can have fewer
-    return min(incumbent, plan_fillings(counts, capacity, steps), key=sequences)
+    return revised_plan(counts, capacity, min(incumbent, plan_fillings(counts, capacity, steps), key=sequences))
 
 
 def plan_slots(plan: list[tuple[Filling, int]]) -> list[tuple[int, int, int, int, int]]:
