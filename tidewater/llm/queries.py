@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.decontamination import find_benchmark_items
+from tidewater.llm.importance_resampling import resample
+from tidewater.llm.line_runs import drop_repeated_lines
 from tidewater.llm.main_text import extract_main_text
 from tidewater.llm.near_duplicates import group_near_duplicates
 from tidewater.llm.packed_ids import packed_id_digests, read_packed_ids, write_packed_ids
 from tidewater.llm.personal_data import KINDS, find_identifiers, span_list
+from tidewater.llm.ranked_search import search_documents
 from tidewater.llm.scratch import new_folder
 from tidewater.llm.section_tokens import tokens_by_line
 from tidewater.llm.sequence_packing import pack_documents
@@ -113,3 +116,19 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of at least 0.98 inside a label; one of each group is kept."""
     groups = group_similar_vectors(table(spark, folder, "embeddings"), cosine=0.98)
     return groups.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that answer each benchmark item best, by their common terms."""
+    return search_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=20)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document before and after those go that three or more documents hold, with a digest of the rest."""
+    docs = drop_repeated_lines(table(spark, folder, "documents"), min_docs=3, min_length=20)
+    return docs.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document resembles the benchmark's words, and the rank of the tenth drawn by it."""
+    return resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"), percent=10, min_words=20, seed=2024)
