@@ -48,10 +48,10 @@ def test_slices_equal_one_pass(spark, log_case, scratch):
     store = WarehouseStore(spark, f"{scratch}/store")
     _assert_same(store, one_pass)
     assert rows[-1]["fact_order_rows"] == one_pass.fact_orders.count()
-    before = store.current()
+    before = store.newest()
     last_slice = one_pass.landed
     assert apply_slice(store, last_slice, batch_id=99) is None
-    assert store.current() == before
+    assert store.newest() == before
 
 
 def _split_log(root, folder, parts):
@@ -76,7 +76,7 @@ def test_stream_with_restarts_equals_one_pass(spark, log_case, scratch):
     got = {r["table_name"]: r["row_count"] for r in counts.collect()}
     assert got["fact_orders"] == one_pass.fact_orders.count()
     assert got["dim_date"] == 4018
-    sizes = runner.pending_queue_sizes(store).collect()
+    sizes = runner.pending_queue_sizes(store).orderBy("batch_id").collect()
     assert [r["batch_id"] for r in sizes] == [0, 1, 2]
     assert sizes[-1]["pending_count"] == one_pass.pending_items.count()
 
@@ -162,5 +162,7 @@ def test_new_stream_continues_a_filled_store(spark, scratch):
     assert apply_slice(store, rows(5), batch_id=1, stream="second") is None
     assert sorted(r["customer_id"] for r in store.read("dim_customer").collect()) == [1, 2, 3, 4]
     assert sorted(r["seq"] for r in store.read("change_log").collect()) == [1, 2, 3, 4]
-    with pytest.raises(ValueError, match="never applied"):
-        apply_slice(store, rows(0, 6), batch_id=2, stream="second")
+    for batch in (2, 3):  # a record that the log has passed is kept apart, once
+        apply_slice(store, rows(0, 1, 6), batch_id=batch, stream="second")
+    assert [r["seq"] for r in store.read("late_changes").collect()] == [0]
+    assert sorted(r["customer_id"] for r in store.read("dim_customer").collect()) == [1, 2, 3, 4, 6]

@@ -2,81 +2,60 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater.operators.sequence import PositionSpace
 from tidewater.plans import decode, warehouse
 from tidewater.plans.dimensions import calendar_dimension, order_status_dimension
-from tidewater.sources.layout import BUCKETED_KEYS, EMPTY_DDL, store_buckets
-from tidewater.sources.store import WarehouseStore
+from tidewater.sources.layout import LAYOUTS
+from tidewater.sources.store import StoredTables, WarehouseStore
 
 WAREHOUSE_TABLES = ["dim_date", "dim_order_status", "dim_customer", "dim_product", "fact_orders",
                     "fact_order_items", "pending_items", "rejects"]
-STATE_TABLES = ["order_history", "change_log"]
-
-
-def built_tables(spark: SparkSession, built: warehouse.Built) -> dict[str, DataFrame]:
-    return {
-        "dim_date": calendar_dimension(spark),
-        "dim_order_status": order_status_dimension(spark),
-        "dim_customer": built.dim_customer,
-        "dim_product": built.dim_product,
-        "fact_orders": built.fact_orders,
-        "fact_order_items": built.fact_order_items,
-        "pending_items": built.pending_items,
-        "rejects": built.rejects,
-        "order_history": built.order_history,
-    }
 
 
 def load_warehouse(spark: SparkSession, raw: DataFrame, out_root: str, prefix: str = decode.DEFAULT_PREFIX) -> DataFrame:
     """Land, decode, validate and load the whole log; publish all tables at once.
 
-    Each step's output is written under the run's folder and read back, so
-    later steps start from stored data (short lineage, recoverable after an
-    executor loss). Returns one row per warehouse table with its row count.
+    In a store that has runs already, the new tables replace all others. Each step's output is written under the run's folder
+    and read back, so later steps start from stored data (short lineage,
+    recoverable after an executor loss). Returns one row per warehouse table
+    with its row count.
     """
     store = WarehouseStore(spark, out_root)
-    run = store.new_run()
-    landed = store.write(decode.land_changes(raw), run, "change_log")
+    draft = store.draft(empty=True)
+    landed = decode.land_changes(raw).persist(StorageLevel.MEMORY_AND_DISK)
     space = PositionSpace.of(landed)
-    buckets = store_buckets(spark)
-    paths: dict = {"change_log": store.table_path(run, "change_log")}
-    written: dict[str, DataFrame] = {}
+    log = draft.append("change_log", landed, low=space.low, high=space.high)
+    landed.unpersist()
     staged: list[DataFrame] = []
 
-    def write_table(df: DataFrame, name: str) -> DataFrame:
-        # Keyed tables use the bucketed layout, so later batches can continue them.
-        if name in BUCKETED_KEYS:
-            parts = store.write_buckets(df, run, name, BUCKETED_KEYS[name], buckets)
-            paths[name] = {"key": BUCKETED_KEYS[name], "buckets": buckets, "schema": EMPTY_DDL[name],
-                           "parts": {b: [path] for b, path in parts.items()}}
-            written[name] = store.read_buckets(paths[name], EMPTY_DDL[name])
-        else:
-            written[name] = store.write(df, run, name)
-            paths[name] = store.table_path(run, name)
-        return written[name]
-
     def materialize(df: DataFrame, name: str) -> DataFrame:
         # Warehouse tables that later steps read are written once, in dependency
         # order, and read back; decoded staging rows are only persisted.
-        if name in WAREHOUSE_TABLES:
-            return write_table(df, name)
+        if name in LAYOUTS:
+            return draft.append(name, df)
         staged.append(warehouse.persisted(df, name))
         return staged[-1]
 
-    built = warehouse.build(landed, space, prefix, materialize=materialize)
-    counts = []
-    for name, df in built_tables(spark, built).items():
-        stored = written.get(name)
-        if stored is None:
-            stored = write_table(df, name)
-        if name in WAREHOUSE_TABLES:
-            counts.append((name, stored.count()))
-    write_table(written["fact_order_items"].select("order_id", "order_item_id"), "order_lines")
+    built = warehouse.build(log, space, prefix, materialize=materialize)
+    draft.append("order_history", built.order_history)
+    lines = draft.append("fact_order_items", built.fact_order_items)
+    draft.append("order_lines", lines.select("order_id", "order_item_id"))
+    draft.append("pending_items", built.pending_items)
+    draft.append("rejects", built.rejects)
+    draft.replace("dim_date", calendar_dimension(spark))
+    draft.replace("dim_order_status", order_status_dimension(spark))
     for df in staged:
         df.unpersist()
-    last = landed.agg(F.max("seq")).first()[0]
-    store.publish(run, paths, {"last_seq": last})
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    empty = space.low == space.high and log.isEmpty()
+    draft.publish(records=None, last_seq=None if empty else space.high)
+    return table_sizes(store.tables())
+
+
+def table_sizes(tables: StoredTables) -> DataFrame:
+    """One row per warehouse table with its row count, as kept with the run that wrote it last."""
+    counts = tables.manifest["counts"]
+    rows = [(name, counts.get(name, 0)) for name in WAREHOUSE_TABLES]
+    return tables.spark.createDataFrame(rows, "table_name string, row_count bigint")

@@ -2,248 +2,191 @@
 
 `apply_slice` continues the stored warehouse with the records of one slice
 (a micro-batch or a range of log positions), reading back only the stored
-rows of the keys the slice touches:
+rows of the keys the slice touches and appending only rows that change:
 
 - dimensions: the latest stored version of each touched key re-enters the
   type-2 rules as an opening (and closing) row, so a version opened earlier
   is closed by this slice;
 - orders: new rows are resolved against the updated customer versions and
   appended to the accepted history; the order fact keeps the latest row;
-- order lines: new item rows and the stored pending queue are resolved
-  together; stored lines of touched items compete with newly applied rows
-  (highest seq wins, the first order stays), and stored lines of orders with
-  new accepted rows take the order's latest status.
+- order lines: new item rows are resolved together with those waiting rows
+  whose order or product this slice brings; stored lines of touched items
+  compete with newly applied rows (highest seq wins, the first order stays),
+  and stored lines of orders with new accepted rows take the order's latest
+  status.
 
 After the last slice every table equals the one-pass load, whatever the slice
-boundaries. Slices must arrive in log order; records at or below the stored
-last position (copies or a replayed slice) are ignored, so applying a slice
-twice changes nothing. A slice's tables become visible together when its
-manifest is published.
+boundaries. Slices must arrive in log order. Records that the store holds
+already are ignored, so applying a slice twice changes nothing. Records that
+come after the log has passed them can't be applied in order any more; they go
+to the table late_changes. A slice's tables become visible together.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.sequence import PositionSpace, default_chunks, rows_per_task
 from tidewater.plans import decode, dimensions, facts, warehouse
 from tidewater.plans.dimensions import calendar_dimension, order_status_dimension
-from tidewater.plans.load import WAREHOUSE_TABLES
-from tidewater.sources.layout import BUCKETED_KEYS, EMPTY_DDL, store_buckets
-from tidewater.sources.store import WarehouseStore, bucket_of
-
-
-def _empty(spark: SparkSession, ddl: str) -> DataFrame:
-    return spark.createDataFrame([], ddl)
-
-
-class _Tables:
-    """Bucketed tables of one store version, read and replaced bucket by bucket."""
-
-    def __init__(self, store: WarehouseStore, manifest: dict | None, run: str):
-        self.store, self.run = store, run
-        self.entries = {n: e for n, e in (manifest["tables"] if manifest else {}).items() if isinstance(e, dict)}
-        self.buckets = next((e["buckets"] for e in self.entries.values()), store_buckets(store.spark))
-
-    def read(self, name: str, only: set[str] | None = None) -> DataFrame:
-        entry = self.entries.get(name)
-        if entry is None:
-            return _empty(self.store.spark, EMPTY_DDL[name])
-        return self.store.read_buckets(entry, EMPTY_DDL[name], only)
-
-    def buckets_of(self, keys: DataFrame, key: str) -> set[str]:
-        """Bucket ids holding the given keys (at most `buckets` values reach the driver)."""
-        rows = keys.select(bucket_of(key, self.buckets).alias("b")).filter(F.col(key).isNotNull()).distinct().collect()
-        return {str(r["b"]) for r in rows}
-
-    def buckets_of_many(self, wanted: dict[str, tuple[DataFrame, str]]) -> dict[str, set[str]]:
-        """Several bucket sets in one job: {tag: (rows, key column)} -> {tag: bucket ids}."""
-        parts = None
-        for tag, (rows, key) in wanted.items():
-            part = rows.filter(F.col(key).isNotNull()).select(F.lit(tag).alias("tag"),
-                                                              bucket_of(key, self.buckets).alias("b"))
-            parts = part if parts is None else parts.unionByName(part)
-        found = {tag: set() for tag in wanted}
-        for r in parts.distinct().collect():
-            found[r["tag"]].add(str(r["b"]))
-        return found
-
-    def replace(self, name: str, rows: DataFrame, touched: set[str]) -> None:
-        """New content of the touched buckets; other buckets keep their folders."""
-        key = BUCKETED_KEYS[name]
-        written = self.store.write_buckets(rows, self.run, name, key, self.buckets)
-        parts = dict(self.entries[name]["parts"]) if name in self.entries else {}
-        for b in touched:
-            parts.pop(b, None)
-        for b, path in written.items():
-            parts[b] = [path]
-        self.entries[name] = {"key": key, "buckets": self.buckets, "schema": EMPTY_DDL[name], "parts": parts}
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to an append-only bucketed table."""
-        key = BUCKETED_KEYS[name]
-        written = self.store.write_buckets(rows, self.run, f"{name}_part", key, self.buckets)
-        parts = {b: list(ps) for b, ps in self.entries[name]["parts"].items()} if name in self.entries else {}
-        for b, path in written.items():
-            parts.setdefault(b, []).append(path)
-        self.entries[name] = {"key": key, "buckets": self.buckets, "schema": EMPTY_DDL[name], "parts": parts}
-
-
-def refuse_unknown_records(store: WarehouseStore, manifest: dict, old: DataFrame) -> None:
-    """Raise an error if any of these records isn't in the stored change log."""
-    log = store.read("change_log", manifest)
-    unknown = old.select("seq") if log is None else old.select("seq").join(log.select("seq"), "seq", "left_anti")
-    first = unknown.agg(F.min("seq")).first()[0]
-    if first is not None:
-        raise ValueError(f"record {first} lies before the last applied position, but was never applied")
+from tidewater.sources.store import CHANGE, Draft, WarehouseStore
+
+
+def late_records(draft: Draft, records: DataFrame, last_seq: int) -> DataFrame | None:
+    """Records at or before last_seq that the stored log doesn't hold; None if there are no records that old.
+
+    Only log parts that reach into the records' range of positions are read.
+    """
+    old = records.where(F.col("seq") <= last_seq)
+    low, high = old.agg(F.min("seq"), F.max("seq")).first()
+    if low is None:
+        return None
+    parts = [part for part in draft.manifest["tables"]["change_log"] if part["low"] <= high and part["high"] >= low]
+    known = draft.files("change_log", parts, None).select("seq").unionByName(draft.read("late_changes").select("seq"))
+    return decode.land_changes(old).join(known, "seq", "left_anti")
+
+
+def changed_versions(versions: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """New versions, and stored ones that have been closed since."""
+    before = stored.select(key, F.col("seq_to").alias("_seq_to"), F.lit(True).alias("_stored"))
+    found = versions.join(before, key, "left").where("_stored IS NULL OR NOT (_seq_to <=> seq_to)")
+    return found.withColumn(CHANGE, F.when(F.col("_stored"), 0).otherwise(1)).drop("_seq_to", "_stored")
+
+
+def marked(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows, noted as new unless their key is stored."""
+    known = stored.select(key, F.lit(0).alias("_known"))
+    return rows.join(known, key, "left").withColumn(CHANGE, F.coalesce("_known", F.lit(1))).drop("_known")
 
 
 def apply_slice(store: WarehouseStore, records: DataFrame, prefix: str = decode.DEFAULT_PREFIX,
-                batch_id: int | None = None, reports: dict | None = None, stream: str = "") -> dict | None:
+                batch_id: int | None = None, reports: dict | None = None, stream: str = "",
+                offsets: dict | None = None, release: bool = True) -> dict | None:
     """Apply one slice of raw change records to the stored warehouse.
 
-    Stored tables are split into hash buckets of their key; a slice reads
-    and rewrites only the buckets holding keys it touches. `reports` maps a
-    table name to a function of the updated order facts; each is written with
-    the slice. Returns the published manifest, or None when the slice held
-    nothing new.
+    `reports` maps a table name to a function of the updated order facts; each
+    is written with the slice. Returns the run's manifest, or None when the
+    slice held nothing new. With release=False readers keep the state they see
+    until the run is released.
 
     Batch ids count within `stream` (its checkpoint folder), and a batch is
-    skipped only if the same stream has applied it. Records at or below the last
-    position must be known copies; others would be lost, so they are an error.
+    skipped only if the same stream has applied it. `offsets` is kept with the
+    run, for sources that number records by partition.
     """
-    spark = store.spark
-    manifest = store.current()
-    last_seq = manifest.get("last_seq") if manifest else None
-    applied_batches = dict(manifest.get("streams", {})) if manifest else {}
+    spark, draft = store.spark, store.draft()
+    last_seq = draft.manifest.get("last_seq")
+    applied_batches = dict(draft.manifest.get("streams", {}))
     if batch_id is not None and batch_id <= applied_batches.get(stream, -1):
+        if release:
+            store.release(store.newest())  # if the run ended between its manifest and its release
         return None
-    fresh = decode.land_changes(records)
+    late, fresh = None, records
     if last_seq is not None:
-        refuse_unknown_records(store, manifest, fresh.filter(F.col("seq") <= F.lit(last_seq)))
-        fresh = fresh.filter(F.col("seq") > F.lit(last_seq))
-    run = store.new_run()
-    landed = store.write(fresh, run, "change_log")
-    bounds = landed.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if bounds["n"] == 0:
-        return None
-    t = _Tables(store, manifest, run)
-    stored_pending = (store.read("pending_items", manifest) if manifest and "pending_items" in manifest["tables"]
-                      else _empty(spark, EMPTY_DDL["pending_items"])).select(*facts.ITEM_ROW_COLUMNS)
-    queued = stored_pending.count()
-    small = int(bounds["n"]) * 2 + queued <= rows_per_task(spark)
-    space = PositionSpace(int(bounds["lo"]), int(bounds["hi"]), 1 if small else default_chunks(spark))
-    kept: list[DataFrame] = []
+        late, fresh = late_records(draft, records, last_seq), records.where(F.col("seq") > last_seq)
+    landed = decode.land_changes(fresh).persist(StorageLevel.MEMORY_AND_DISK)
+    kept: list[DataFrame] = [landed]
 
     def keep(df: DataFrame) -> DataFrame:
         # Staging tables are read by several steps of this slice only.
         kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
         return kept[-1]
 
-    landed = keep(decode.classify(landed, prefix))
-    cust_ok, cust_bad = dimensions.split_customer_rows(keep(decode.decode_customer_changes(landed, prefix)))
-    prod_ok, prod_bad = dimensions.split_product_rows(keep(decode.decode_product_changes(landed, prefix)))
-    order_rows = keep(decode.decode_order_changes(landed, prefix))
-    item_rows = keep(decode.decode_order_item_changes(landed, prefix)).select(*facts.ITEM_ROW_COLUMNS)
-    candidates = keep(item_rows.unionByName(stored_pending))
-    # Every bucket set that depends only on this slice's rows, in one job.
-    early = t.buckets_of_many({
-        "dim_customer": (cust_ok, "customer_id"), "dim_product": (prod_ok, "product_id"),
-        "order_customers": (order_rows, "customer_id"), "line_orders": (candidates, "order_id"),
-        "line_products": (candidates, "product_id")})
-
-    # Dimensions: rewrite the buckets of the keys this slice changes.
-    for name, rows, build in (("dim_customer", cust_ok, dimensions.customer_dimension),
-                              ("dim_product", prod_ok, dimensions.product_dimension)):
-        touched = early[name]
-        if touched:
-            columns = dimensions.CUSTOMER_COLUMNS if name == "dim_customer" else dimensions.PRODUCT_COLUMNS
-            t.replace(name, build(rows, space, t.read(name, touched)).select(*columns), touched)
+    try:
+        bounds = landed.agg(F.min("seq").alias("low"), F.max("seq").alias("high"), F.count("*").alias("n")).first()
+        is_late = late is not None and not late.isEmpty()
+        if is_late:
+            draft.append("late_changes", late)
+        if not bounds["n"] and not is_late:
+            return None
+        facts_of_run = {"batch_id": batch_id, "records": bounds["n"], "streams": applied_batches | ({stream: batch_id} if batch_id is not None else {}),
+                        "offsets": offsets or draft.manifest.get("offsets", {})}
+        if bounds["n"]:
+            apply_records(draft, landed, bounds, prefix, reports or {}, keep)
+            facts_of_run["last_seq"] = bounds["high"]
+        return draft.publish(release, **facts_of_run)
+    finally:
+        for df in kept:
+            df.unpersist()
+
+
+def apply_records(draft: Draft, landed: DataFrame, bounds, prefix: str, reports: dict, keep) -> None:
+    """Append what the landed records change in every table."""
+    spark = draft.spark
+    log = draft.append("change_log", landed, low=bounds["low"], high=bounds["high"])
+    small = bounds["n"] * 2 + draft.manifest["counts"].get("pending_items", 0) <= rows_per_task(spark)
+    space = PositionSpace(bounds["low"], bounds["high"], 1 if small else default_chunks(spark))
+
+    classified = keep(decode.classify(log, prefix))
+    cust_ok, cust_bad = dimensions.split_customer_rows(keep(decode.decode_customer_changes(classified, prefix)))
+    prod_ok, prod_bad = dimensions.split_product_rows(keep(decode.decode_product_changes(classified, prefix)))
+    order_rows = keep(decode.decode_order_changes(classified, prefix))
+    item_rows = keep(decode.decode_order_item_changes(classified, prefix)).select(*facts.ITEM_ROW_COLUMNS)
+    early = draft.buckets_of({"dim_customer": (cust_ok, "customer_id"), "dim_product": (prod_ok, "product_id"),
+                              "order_customers": (order_rows, "customer_id")})
+
+    for name, rows, build, key in (("dim_customer", cust_ok, dimensions.customer_dimension, "customer"),
+                                   ("dim_product", prod_ok, dimensions.product_dimension, "product")):
+        if early[name]:
+            stored = draft.stage(draft.read(name, early[name]).join(rows.select(f"{key}_id").distinct(), f"{key}_id", "left_semi"))
+            columns = dimensions.CUSTOMER_COLUMNS if key == "customer" else dimensions.PRODUCT_COLUMNS
+            draft.append(name, changed_versions(build(rows, space, stored).select(*columns), stored, f"{key}_sk"))
 
     # Orders: resolve against the customers they name; append accepted rows.
-    versions = t.read("dim_customer", early["order_customers"])
-    resolved = keep(facts.resolve_orders(order_rows, versions, space))
-    new_history = keep(facts.accepted_order_history(resolved))
-    new_latest = keep(facts.order_facts(new_history))
-    reordered = t.buckets_of(new_latest, "order_id")
+    resolved = draft.stage(facts.resolve_orders(order_rows, draft.read("dim_customer", early["order_customers"]), space))
+    new_history = facts.accepted_order_history(resolved)
+    new_latest = draft.stage(facts.order_facts(new_history))
+    reordered = draft.buckets_of({"orders": (new_latest, "order_id")})["orders"]
     if reordered:
-        stored_orders = t.read("fact_orders", reordered)
-        t.replace("fact_orders", stored_orders.join(new_latest.select("order_id"), "order_id", "left_anti")
-                  .unionByName(new_latest), reordered)
-        t.append("order_history", new_history)
-
-    # Order lines: new rows and the waiting queue, against their orders and products.
-    history = t.read("order_history", early["line_orders"]).join(
-        candidates.select("order_id").distinct(), "order_id", "left_semi")
-    products = t.read("dim_product", early["line_products"])
-    applied, pending = facts.apply_items(candidates, history, products, space)
-    applied = keep(applied)
-    touched_items = keep(applied.select("order_item_id").distinct())
-    lines = t.read("order_lines", reordered).join(new_latest.select("order_id"), "order_id", "left_semi")
-    recascade_items = keep(lines.select("order_item_id").distinct())
-    item_buckets = set().union(*t.buckets_of_many({
-        "touched": (touched_items, "order_item_id"), "recascade": (recascade_items, "order_item_id")}).values())
-    if item_buckets:
-        stored_items = keep(t.read("fact_order_items", item_buckets))
-        prior = stored_items.join(touched_items, "order_item_id", "left_semi").select(
-            "seq", "order_item_id", "order_id", F.lit(None).cast("bigint").alias("product_id"), "quantity",
-            "updated_at", "applied_at", "product_sk", "unity_price", "customer_sk", "delivery_date_sk", "status_sk",
-            F.lit(0).alias("_new"))
-        contenders = prior.unionByName(applied.withColumn("_new", F.lit(1)))
-        value_cols = [c for c in facts.APPLIED_COLUMNS if c not in ("order_item_id", "order_id")]
-        per_item = keep(contenders.groupBy("order_item_id").agg(
-            F.max_by(F.struct(*value_cols), "seq").alias("_w"),
-            F.min_by("order_id", F.struct("_new", "applied_at", "seq")).alias("order_id"),
-        ).select("order_item_id", "order_id", "_w.*"))
-        untouched = stored_items.join(touched_items, "order_item_id", "left_anti")
-        again = untouched.join(recascade_items, "order_item_id", "left_semi")
-        needed = set().union(*t.buckets_of_many({"lines": (per_item, "order_id"), "again": (again, "order_id")}).values())
-        orders_now = t.read("fact_orders", needed)
-        rebuilt = facts.cascade_status(per_item, orders_now)
-        recascaded = facts.cascade_status(again, orders_now)
-        rest = untouched.join(recascade_items, "order_item_id", "left_anti")
-        t.replace("fact_order_items", rest.unionByName(recascaded).unionByName(rebuilt), item_buckets)
-        new_lines = per_item.join(stored_items.select("order_item_id"), "order_item_id", "left_anti")
-        t.append("order_lines", new_lines.select("order_id", "order_item_id"))
-
-    pending_items = store.write(pending.select(*facts.PENDING_STATE_COLUMNS), run, "pending_items")
-    rejects_path = store.table_path(run, "rejects")
-    warehouse.rejects_table(landed, cust_bad, prod_bad, facts.rejected_order_changes(resolved), prefix).write.mode(
-        "overwrite").parquet(rejects_path)
-
-    tables = dict(manifest["tables"]) if manifest else {}
-    tables.update(t.entries)
-    tables["pending_items"] = store.table_path(run, "pending_items")
-    for name, path in (("rejects", rejects_path), ("change_log", store.table_path(run, "change_log"))):
-        previous = tables.get(name, [])
-        tables[name] = (previous if isinstance(previous, list) else [previous]) + [path]
-    for name, build_report in (reports or {}).items():
-        facts_now = store.read_buckets(t.entries["fact_orders"], EMPTY_DDL["fact_orders"]) \
-            if "fact_orders" in t.entries else _empty(spark, EMPTY_DDL["fact_orders"])
-        store.write(build_report(facts_now), run, name)
-        tables[name] = store.table_path(run, name)
-    if "dim_date" not in tables:
-        store.write(calendar_dimension(spark), run, "dim_date")
-        store.write(order_status_dimension(spark), run, "dim_order_status")
-        tables["dim_date"] = store.table_path(run, "dim_date")
-        tables["dim_order_status"] = store.table_path(run, "dim_order_status")
-    if batch_id is not None:
-        applied_batches[stream] = batch_id
-    meta = {"last_seq": int(bounds["hi"]), "batch_id": batch_id, "streams": applied_batches,
-            "pending_count": pending_items.count(), "records": int(bounds["n"])}
-    published = store.publish(run, tables, meta)
-    for df in kept:
-        df.unpersist()
-    return published
-
-
-def table_counts(store: WarehouseStore) -> DataFrame:
-    """One row per warehouse table with its row count, as of the newest manifest."""
-    manifest = store.current()
-    rows = []
-    for name in WAREHOUSE_TABLES:
-        df = store.read(name, manifest) if manifest else None
-        rows.append((name, df.count() if df is not None else 0))
-    return store.spark.createDataFrame(rows, "table_name string, row_count bigint")
+        draft.append("fact_orders", marked(new_latest, draft.read("fact_orders", reordered), "order_id"))
+        draft.append("order_history", new_history)
+
+    # Order lines: new rows, and waiting ones whose order or product this slice brings.
+    waiting = draft.read("pending_items").select(*facts.ITEM_ROW_COLUMNS)
+    woken = draft.stage(waiting.join(new_latest.select("order_id"), "order_id", "left_semi").select(*facts.ITEM_ROW_COLUMNS).unionByName(
+        waiting.join(prod_ok.select("product_id").distinct(), "product_id", "left_semi").select(*facts.ITEM_ROW_COLUMNS)).distinct())
+    candidates = item_rows.unionByName(woken)
+    needed = draft.buckets_of({"orders": (candidates, "order_id"), "products": (candidates, "product_id")})
+    history = draft.read("order_history", needed["orders"]).join(candidates.select("order_id").distinct(), "order_id", "left_semi")
+    applied, pending = facts.apply_items(candidates, history, draft.read("dim_product", needed["products"]), space)
+    applied, pending = draft.stage(applied), draft.stage(pending.select(*facts.PENDING_STATE_COLUMNS))
+    released = woken.join(pending.select("seq"), "seq", "left_anti").select(*facts.ITEM_ROW_COLUMNS, F.lit(None).cast("string").alias("reason"))
+    draft.append("pending_items", marked(pending, woken, "seq").unionByName(released.withColumn(CHANGE, F.lit(-1))))
+    apply_lines(draft, applied, new_latest, reordered)
+
+    draft.append("rejects", warehouse.rejects_table(classified, cust_bad, prod_bad, facts.rejected_order_changes(resolved), prefix))
+    for name, build_report in reports.items():
+        draft.replace(name, build_report(draft.read("fact_orders")))
+    if "dim_date" not in draft.manifest["whole"]:
+        draft.replace("dim_date", calendar_dimension(spark))
+        draft.replace("dim_order_status", order_status_dimension(spark))
+
+
+def apply_lines(draft: Draft, applied: DataFrame, new_latest: DataFrame, reordered: set[int]) -> None:
+    """Append order lines that got a new row, or whose order got a new status."""
+    touched = applied.select("order_item_id").distinct()
+    lines = draft.read("order_lines", reordered).join(new_latest.select("order_id"), "order_id", "left_semi")
+    recascade = draft.stage(lines.select("order_item_id").distinct())
+    found = draft.buckets_of({"touched": (touched, "order_item_id"), "recascade": (recascade, "order_item_id")})
+    buckets = found["touched"] | found["recascade"]
+    if not buckets:
+        return
+    stored = draft.read("fact_order_items", buckets)
+    prior = draft.stage(stored.join(touched, "order_item_id", "left_semi"))
+    again = draft.stage(stored.join(recascade, "order_item_id", "left_semi").join(touched, "order_item_id", "left_anti"))
+    contenders = prior.select(
+        "seq", "order_item_id", "order_id", F.lit(None).cast("bigint").alias("product_id"), "quantity",
+        "updated_at", "applied_at", "product_sk", "unity_price", "customer_sk", "delivery_date_sk", "status_sk",
+        F.lit(0).alias("_new")).unionByName(applied.withColumn("_new", F.lit(1)))
+    values = [c for c in facts.APPLIED_COLUMNS if c not in ("order_item_id", "order_id")]
+    per_item = draft.stage(contenders.groupBy("order_item_id").agg(
+        F.max_by(F.struct(*values), "seq").alias("_w"),
+        F.min_by("order_id", F.struct("_new", "applied_at", "seq")).alias("order_id"),
+    ).select("order_item_id", "order_id", "_w.*"))
+    needed = draft.buckets_of({"lines": (per_item, "order_id"), "again": (again, "order_id")})
+    orders_now = draft.read("fact_orders", needed["lines"] | needed["again"])
+    rebuilt = marked(facts.cascade_status(per_item, orders_now), prior, "order_item_id")
+    draft.append("fact_order_items", rebuilt.unionByName(facts.cascade_status(again, orders_now).withColumn(CHANGE, F.lit(0))))
+    draft.append("order_lines", per_item.join(prior.select("order_item_id"), "order_item_id", "left_anti").select("order_id", "order_item_id"))
+

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 from tidewater.functions.codec import is_json_object, timestamp_to_epoch_millis
 from tidewater.plans import decode, exports, reports
 from tidewater.plans.facts import PENDING_COLUMNS
+from tidewater.plans.load import WAREHOUSE_TABLES, table_sizes
+from tidewater.plans.quality import quality_suite_warehouse
+from tidewater.plans.warehouse import checkpointed
 from tidewater.sources.store import WarehouseStore
 from tidewater.sources.tables import CHANGE_EVENTS
-from tidewater.streaming.apply import apply_slice, table_counts
+from tidewater.streaming.apply import apply_slice
+from tidewater.streaming.offsets import unapplied, with_batch
 
 
 def stream_path(path: str) -> str:
@@ -110,16 +114,21 @@ def run_warehouse_stream(spark: SparkSession, source: str | None, store_root: st
     `stream` replaces the file source (for example `kafka_change_stream`),
     with `prepare` (for example `kafka_batch_as_changes`) turning each of its
     micro-batches into the change log's layout, given the next free position.
+    The store remembers the offsets applied, so a new stream may start at the
+    earliest record without loading anything twice.
     """
     store = WarehouseStore(spark, store_root)
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
         if stop and stop(batch_id, "before"):
             raise StopRequested(f"stopped during batch {batch_id}")
+        offsets = None
         if prepare is not None:
-            last = (store.current() or {}).get("last_seq")
-            df = prepare(df, 0 if last is None else last + 1)
-        apply_slice(store, df, batch_id=batch_id, reports=reports_by_name, stream=checkpoint)
+            newest = store.newest() or {}
+            applied = newest.get("offsets", {})
+            offsets = with_batch(applied, df, continues=checkpoint in newest.get("streams", {}))
+            df = prepare(unapplied(df, applied), (newest.get("last_seq") or -1) + 1)
+        apply_slice(store, df, batch_id=batch_id, reports=reports_by_name, stream=checkpoint, offsets=offsets)
         if prepare is not None:
             df.unpersist()
         if stop and stop(batch_id, "after"):
@@ -149,7 +158,7 @@ def stream_warehouse_apply(spark: SparkSession, source: str, store_root: str | N
     base = _scratch(spark, "stream-warehouse")
     store = run_warehouse_stream(spark, source, store_root or f"{base}/store", checkpoint or f"{base}/checkpoint",
                                  files_per_trigger)
-    return table_counts(store)
+    return table_sizes(store.tables())
 
 
 def resume_stream_after_stop(spark: SparkSession, source: str, store_root: str | None = None,
@@ -169,7 +178,7 @@ def resume_stream_after_stop(spark: SparkSession, source: str, store_root: str |
         except Exception as err:
             if "StopRequested" not in str(err) and not isinstance(err, StopRequested):
                 raise
-    return table_counts(store)
+    return table_sizes(store.tables())
 
 
 def stream_pending_items(spark: SparkSession, source: str, store_root: str | None = None,
@@ -182,12 +191,8 @@ def stream_pending_items(spark: SparkSession, source: str, store_root: str | Non
 
 
 def pending_queue_sizes(store: WarehouseStore) -> DataFrame:
-    """Queue size after every applied batch, from the store's manifests."""
-    rows = []
-    for name in store.manifests():
-        doc = store.current_named(name)
-        rows.append((doc.get("batch_id"), doc.get("last_seq"), doc.get("pending_count")))
-    return store.spark.createDataFrame(rows, "batch_id bigint, last_seq bigint, pending_count bigint")
+    """Queue size after every applied batch, as kept with the store's runs."""
+    return store.history().select("batch_id", "last_seq", F.coalesce(F.col("counts")["pending_items"], F.lit(0)).alias("pending_count"))
 
 
 def stream_orders_by_date_status(spark: SparkSession, source: str, store_root: str | None = None,
@@ -283,26 +288,101 @@ def slice_bounds(landed: DataFrame, n: int) -> list[tuple[int, int, int]]:
         held.unpersist()
 
 
-def incremental_batch_apply(spark: SparkSession, raw: DataFrame, n: int = 10, store_root: str | None = None) -> DataFrame:
-    """Apply the log to a stored warehouse in n consecutive slices; one row per slice."""
-    from tidewater.plans.decode import land_changes
-    from tidewater.plans.warehouse import checkpointed
-
-    store = WarehouseStore(spark, store_root or _scratch(spark, "incremental"))
-    landed = checkpointed(land_changes(raw), "change_log")
-    rows = []
+def log_slices(raw: DataFrame, n: int) -> Iterator[tuple[int, int, int, DataFrame]]:
+    """(number, last_seq, records, rows) of n consecutive slices of the log; copies stay with their record."""
+    landed = checkpointed(decode.land_changes(raw), "change_log")
     previous = None
-    for batch_no, last, records in slice_bounds(landed, n):
-        part = landed.filter(F.col("seq") <= F.lit(last))
-        if previous is not None:
-            part = part.filter(F.col("seq") > F.lit(previous))
-        apply_slice(store, part, batch_id=batch_no)
+    for number, last, records in slice_bounds(landed, n):
+        rows = landed.where(F.col("seq") <= last)
+        yield number, last, records, rows if previous is None else rows.where(F.col("seq") > previous)
         previous = last
-        manifest = store.current()
-        rows.append((batch_no, last, records, store.read("fact_orders", manifest).count(),
-                     int(manifest.get("pending_count") or 0)))
-    return spark.createDataFrame(
-        rows, "batch_no int, last_seq bigint, records bigint, fact_order_rows bigint, pending_items bigint")
+
+
+def apply_in_slices(store: WarehouseStore, raw: DataFrame, n: int) -> None:
+    """Apply the log in n consecutive slices, each as a run of its own."""
+    for number, _, _, rows in log_slices(raw, n):
+        apply_slice(store, rows, batch_id=number)
+
+
+def incremental_batch_apply(spark: SparkSession, raw: DataFrame, n: int = 10, store_root: str | None = None) -> DataFrame:
+    """Apply the log to a new stored warehouse in n consecutive slices; one row per slice."""
+    store = WarehouseStore(spark, store_root or _scratch(spark, "incremental"))
+    apply_in_slices(store, raw, n)
+    count = lambda table: F.coalesce(F.col("counts")[table], F.lit(0))
+    return store.history().select(F.col("batch_id").cast("int").alias("batch_no"), "last_seq", "records",
+                                  count("fact_orders").alias("fact_order_rows"), count("pending_items").alias("pending_items"))
+
+
+def warehouse_table_history(store: WarehouseStore) -> DataFrame:
+    """Rows of every warehouse table after each run, and by how many they grew, from the counts kept with the runs."""
+    tables = F.array(*map(F.lit, WAREHOUSE_TABLES))
+    rows = store.history().select("number", "last_seq", "counts", F.explode(tables).alias("table_name"))
+    rows = rows.select(F.col("number").alias("run_no"), "table_name", "last_seq", F.coalesce(F.col("counts")[F.col("table_name")], F.lit(0)).alias("row_count"))
+    before = rows.select((F.col("run_no") + 1).alias("run_no"), "table_name", F.col("row_count").alias("before"))
+    return rows.join(before, ["run_no", "table_name"], "left").select(
+        "run_no", "table_name", "last_seq", "row_count", (F.col("row_count") - F.coalesce("before", F.lit(0))).alias("growth"))
+
+
+def publish_if_checks_pass(store: WarehouseStore, raw: DataFrame, n: int = 10) -> DataFrame:
+    """Apply the log in n slices; readers see a slice's state only if all warehouse checks pass on the stored tables.
+
+    The next slice builds on the newest state in any case. The names of failed
+    checks are kept with each run (`store.verdicts()`).
+    """
+    rows, readable = [], None
+    for number, last, _, part in log_slices(raw, n):
+        run = apply_slice(store, part, batch_id=number, release=False)
+        verdicts = quality_suite_warehouse(store.tables(run)).where("NOT success").collect()
+        failed = sorted(f"{row['table_name']}.{row['column_name']} {row['check_name']}" for row in verdicts)
+        store.judge(run, failed)
+        if not failed:
+            store.release(run)
+            readable = last
+        rows.append((number, last, len(failed), not failed, readable))
+    return store.spark.createDataFrame(rows, "run_no int, last_seq bigint, failed_checks int, published boolean, readable_seq bigint")
+
+
+def continue_warehouse(store: WarehouseStore, source: str, checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
+    """Carry on a filled warehouse with a new stream from the log's earliest record.
+
+    One row per warehouse table with its row count before and after.
+    """
+    before = table_sizes(store.tables()).withColumnRenamed("row_count", "loaded_rows")
+    run_warehouse_stream(store.spark, source, store.root, checkpoint, files_per_trigger)
+    return before.join(table_sizes(store.tables()), "table_name")
+
+
+# Records in a file of a replayed log.
+REPLAY_FILE_ROWS = 1_000_000
+
+
+def replay_log(raw: DataFrame, n: int, folder: str) -> int:
+    """Write the log as n consecutive deliveries for a file stream; returns the files per delivery.
+
+    Every slice has the same number of files, and files of later slices are
+    newer, so a stream that takes so many files at a time gets slice by slice.
+    """
+    files = None
+    for _, _, records, rows in log_slices(raw, n):
+        files = files or -(-records // REPLAY_FILE_ROWS)
+        rows.repartition(files).write.mode("append").parquet(folder)
+    return files or 1
+
+
+REJECT_REASONS = ["malformed", "missing_key", "unknown_customer", "unknown_status", "date_out_of_range"]
+
+
+def rejects_per_batch(store: WarehouseStore) -> DataFrame:
+    """Every rejected record with the number of the run that judged it; rows refused by a dimension are constraint violations."""
+    reason = F.when(F.col("reason").isin(REJECT_REASONS), F.col("reason")).otherwise("constraint_violation")
+    return store.tables().read("rejects", with_run=True).select(F.col("run_no").cast("int").alias("batch_no"), "seq", "topic", reason.alias("reason"))
+
+
+def stream_rejects_per_batch(spark: SparkSession, raw: DataFrame, n: int = 10, store_root: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Stream the log in n micro-batches into a new store, and list what each of them rejected."""
+    base = _scratch(spark, "stream-rejects")
+    files = replay_log(raw, n, f"{base}/log")
+    return rejects_per_batch(run_warehouse_stream(spark, f"{base}/log", store_root or f"{base}/store", checkpoint or f"{base}/checkpoint", files))
 
 
 def _envelopes(changes: DataFrame, base_seq: int, ts: dt.datetime, prefix: str) -> DataFrame:
@@ -337,7 +417,7 @@ def bootstrap_from_export_then_stream(spark: SparkSession, raw: DataFrame, expor
         "source_table", "entity_id", "op", F.lit(None).cast("string").alias("before"), F.col("image").alias("after"))
     apply_slice(store, _envelopes(snap, first - 5 * 2 ** 50, at, prefix), batch_id=0)
     apply_slice(store, later, batch_id=1)
-    return table_counts(store)
+    return table_sizes(store.tables())
 
 
 def _committed_after(raw: DataFrame, at: dt.datetime) -> DataFrame:
@@ -364,4 +444,4 @@ def warehouse_refresh_from_export_diff(spark: SparkSession, export_tables: dict[
     apply_slice(store, _envelopes(snap, 0, old, prefix), batch_id=0)
     diff = exports.diff_export_changes(export_tables, old, new)
     apply_slice(store, _envelopes(diff, 10 * 2 ** 50, new, prefix), batch_id=1)
-    return table_counts(store)
+    return table_sizes(store.tables())
