@@ -6,8 +6,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.functions.codec import date_key, epoch_days_to_date, epoch_millis_to_timestamp, variable_scale_decimal
+from tidewater.functions.codec import date_key, epoch_days_to_date, epoch_millis_to_timestamp, is_json_object, variable_scale_decimal
+from tidewater.plans import decode
 from tidewater.plans.dimensions import calendar_dimension
+from tidewater.sources.tables import CHANGE_EVENTS
 
 
 @pytest.mark.parametrize("scale,encoded,want", [
@@ -44,3 +46,18 @@ def test_calendar(spark):
     a, b = rows[20210103], rows[20241230]
     assert (a["year"], a["week"], a["day_of_week"], a["day_name"], a["is_weekend"]) == (2021, 53, 0, "Sunday", True)
     assert (b["year"], b["week"], b["day_of_week"], b["day_name"], b["month_name"]) == (2024, 1, 1, "Monday", "December")
+
+
+@pytest.mark.parametrize("text,whole", [
+    ('{"a":{"b":[1]}}', True), (' {} \n', True), ('{"a":1}]', False), ('{"a":1} x', False), ('{"a":1},{"a":2}', False),
+    ('{"a":1},2] {}', False), ('{"a":1}] , {"b":2}', False), ('{"a":1}}', False), ("[]", False), ("7", False), ('{"a":', False)])
+def test_only_a_whole_object_counts(spark, text, whole):
+    assert spark.createDataFrame([(text,)], "v string").select(is_json_object(F.col("v"))).first()[0] is whole
+
+
+def test_dates_far_out_are_refused_not_missing(spark):
+    # An order record made up for the test, with a day number beyond 32 bits.
+    value = '{"after":{"order_id":1,"customer_id":1,"status":"PENDING","order_date":3000000000,"delivery_date":null},"op":"c"}'
+    log = spark.createDataFrame([(1, decode.topic("orders"), 0, "{}", value, dt.datetime(2026, 3, 2))], CHANGE_EVENTS)
+    row = decode.decode_order_changes(log).first()
+    assert (row["order_date"], row["delivery_date"]) == (dt.date(9999, 12, 31), None)

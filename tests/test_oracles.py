@@ -9,6 +9,7 @@ import pytest
 
 from tidewater import jobs
 from tidewater.oracles import ORACLE_SQL
+from tidewater.plans import dimensions
 from tidewater.sources.tables import SCHEMAS, table_path
 
 ORDERED = {"snapshot_orders_by_delivery_date_status", "snapshot_top_delivery_dates", "snapshot_top_customers",
@@ -42,3 +43,9 @@ def test_job_equals_reference_sql(spark, name, folder):
         assert got == want
     else:
         assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_fixed_dimensions_equal_reference_sql(spark, small_root):
+    for build, sql in ((dimensions.calendar_dimension, dimensions.CALENDAR_DIMENSION_SQL),
+                       (dimensions.order_status_dimension, dimensions.ORDER_STATUS_DIMENSION_SQL)):
+        assert sorted(map(tuple, build(spark).collect())) == sorted(_duck(small_root, sql))

@@ -90,8 +90,10 @@ def is_tombstone(value: Column) -> Column:
 def is_json_object(text: Column) -> Column:
     """True when the whole text is one JSON object.
 
-    The parser stops at the object's end; as the only element of a list, an
-    object with more text behind it fails.
+    The parser stops at the first complete value and ignores what follows. Only a
+    text that is one value makes a list of one element alone, and of two with
+    another behind it.
     """
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.json_object_keys(text).isNotNull() & F.coalesce(alone, F.lit(False))
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.json_object_keys(text).isNotNull() & F.coalesce(alone & followed, F.lit(False))

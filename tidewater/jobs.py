@@ -21,6 +21,7 @@ from tidewater.operators.sequence import PositionSpace
 from tidewater.plans import decode, dimensions, exports, facts, log_analytics, mirror, quality, reports, warehouse
 from tidewater.plans.load import load_warehouse
 from tidewater.session import ensure_checkpoint_dir
+from tidewater.sources.store import WarehouseStore
 from tidewater.sources.tables import read_change_events, read_exports, read_table, table_path
 from tidewater.streaming import runner
 
@@ -196,14 +197,6 @@ def moved_order_items(spark: SparkSession, root: str) -> DataFrame:
 
 # Dimensions.
 
-def calendar_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return dimensions.calendar_dimension(spark)
-
-
-def order_status_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return dimensions.order_status_dimension(spark)
-
-
 def build_customer_dimension(spark: SparkSession, root: str) -> DataFrame:
     return LogWarehouse.of(spark, root).dim_customer
 
@@ -316,6 +309,69 @@ def warehouse_integrity_checks(spark: SparkSession, root: str) -> DataFrame:
     return quality.warehouse_integrity_checks(w.dim_customer, w.dim_product, w.fact_orders, w.fact_order_items)
 
 
+def _new_store(spark: SparkSession, store_root: str | None) -> WarehouseStore:
+    return WarehouseStore(spark, store_root or f"{ensure_checkpoint_dir(spark)}/warehouse-{uuid.uuid4().hex}")
+
+
+def report_pack_from_stored_warehouse(spark: SparkSession, root: str, store_root: str | None = None, status: str = "open",
+                                      limit: int = 3) -> DataFrame:
+    """All four reports from the warehouse stored at store_root, as JSON records; without one, the log is loaded first."""
+    reports.status_codes(status)
+    reports.check_limit(limit)
+    store = _new_store(spark, store_root)
+    if not store.current():
+        load_warehouse(spark, read_change_events(spark, root), store.root)
+    return reports.report_pack(store.tables(), status, limit)
+
+
+def publish_warehouse_if_checks_pass(spark: SparkSession, root: str, n: int = 10, store_root: str | None = None) -> DataFrame:
+    return runner.publish_if_checks_pass(_new_store(spark, store_root), read_change_events(spark, root), n)
+
+
+def warehouse_table_history(spark: SparkSession, root: str, n: int = 10, store_root: str | None = None) -> DataFrame:
+    """Row counts of every table after each of n slices of the log."""
+    store = _new_store(spark, store_root)
+    runner.apply_in_slices(store, read_change_events(spark, root), n)
+    return runner.warehouse_table_history(store)
+
+
+def continue_warehouse_from_new_stream(spark: SparkSession, root: str, cut: int | None = None, store_root: str | None = None,
+                                       checkpoint: str | None = None) -> DataFrame:
+    """Load the log up to position cut into a store, unless it is filled, and carry it on by a stream from the first record."""
+    store, raw = _new_store(spark, store_root), read_change_events(spark, root)
+    if not store.current():
+        cut = default_as_of_seq(raw) if cut is None else cut
+        load_warehouse(spark, raw.where(F.col("seq") <= F.lit(cut)), store.root)
+    return runner.continue_warehouse(store, _log_source(root), checkpoint or f"{ensure_checkpoint_dir(spark)}/stream-{uuid.uuid4().hex}")
+
+
+def stream_rejects_per_batch(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    return runner.stream_rejects_per_batch(spark, read_change_events(spark, root), n)
+
+
+def daily_open_backlog(spark: SparkSession, root: str, status: str = "open") -> DataFrame:
+    w = LogWarehouse.of(spark, root)
+    return reports.daily_open_backlog(w.order_history.join(w.landed.select("seq", "ingest_ts"), "seq"), status)
+
+
+def monthly_customer_value(spark: SparkSession, root: str) -> DataFrame:
+    w = LogWarehouse.of(spark, root)
+    return reports.monthly_customer_value(w.fact_order_items, w.dim_customer)
+
+
+def lost_change_detection(spark: SparkSession, root: str) -> DataFrame:
+    w = LogWarehouse.of(spark, root)
+    return log_analytics.lost_changes(w.landed, w.space)
+
+
+def reconcile_warehouse_with_export(spark: SparkSession, root: str, at: dt.datetime | None = None) -> DataFrame:
+    """Compare an export with the warehouse built from what the source had committed by then."""
+    e = _exports(spark, root)
+    at = exports.export_time(e["orders"], at)
+    w = LogWarehouse(spark, mirror.committed_by(read_change_events(spark, root), at))
+    return mirror.reconcile_warehouse_with_export(w.quality_tables(), e["orders"], e["order_items"], at)
+
+
 # Exports.
 
 def _exports(spark: SparkSession, root: str) -> dict[str, DataFrame]:

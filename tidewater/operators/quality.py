@@ -9,7 +9,9 @@ the share of passing non-null values reaches `mostly`, or when there are none.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,15 +88,33 @@ def check(df: DataFrame, rule: Rule) -> DataFrame:
                         _success(rule, u, n).alias("success"))
 
 
-def run_suite(tables: dict[str, DataFrame], suite: list[tuple[str, Rule]]) -> DataFrame:
-    """Every (table, rule) of a suite as one row; no rule stops the others."""
-    out = None
-    for table, rule in suite:
-        part = check(tables[table], rule).select(
-            F.lit(table).alias("table_name"), F.lit(rule.check_name).alias("check_name"),
-            F.lit(rule.column).alias("column_name"), "element_count", "unexpected_count", "success")
-        out = part if out is None else out.unionByName(part)
-    return out
+def check_rows(df: DataFrame, rules: list[Rule]) -> DataFrame:
+    """All given row rules over a table in one scan: a row per rule with check_name, column_name, counts and success."""
+    verdicts = []
+    for rule in rules:
+        elements, non_null, unexpected = F.count(F.lit(1)), F.count(rule.column), F.count_if(rule.failing())
+        verdicts.append(F.struct(
+            F.lit(rule.check_name).alias("check_name"), F.lit(rule.column).alias("column_name"), elements.alias("element_count"),
+            unexpected.alias("unexpected_count"), _success(rule, unexpected, non_null).alias("success")))
+    return df.agg(F.array(*verdicts).alias("verdicts")).select(F.inline("verdicts"))
+
+
+def run_suite(tables: Mapping[str, DataFrame], suite: list[tuple[str, Rule]]) -> DataFrame:
+    """Every (table, rule) of a suite as one row; no rule stops the others.
+
+    A table is read once for all its row rules, and once for each uniqueness rule.
+    """
+    parts = []
+    for table in dict.fromkeys(table for table, _ in suite):
+        rules = [rule for name, rule in suite if name == table]
+        row_rules = [rule for rule in rules if rule.check_name != "unique"]
+        found = [check_rows(tables[table], row_rules)] if row_rules else []
+        for rule in rules:
+            if rule.check_name == "unique":
+                found.append(check(tables[table], rule).withColumns({"check_name": F.lit("unique"), "column_name": F.lit(rule.column)}))
+        parts += [part.withColumn("table_name", F.lit(table)) for part in found]
+    columns = ["table_name", "check_name", "column_name", "element_count", "unexpected_count", "success"]
+    return reduce(DataFrame.unionByName, [part.select(*columns) for part in parts])
 
 
 def verdict(results: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ _AUDIT = "updated_at bigint, updated_by bigint, created_at bigint, created_by bi
 IMAGE_DDL = {
     "customers": f"customer_id bigint, customer_name string, customer_address string, is_active boolean, {_AUDIT}",
     "products": f"product_id bigint, product_name string, barcode string, unity_price decimal(27,9), is_active boolean, {_AUDIT}",
-    "orders": f"order_id bigint, order_date int, delivery_date int, customer_id bigint, status string, {_AUDIT}",
+    "orders": f"order_id bigint, order_date bigint, delivery_date bigint, customer_id bigint, status string, {_AUDIT}",
     "order_items": f"order_item_id bigint, order_id bigint, product_id bigint, quanity int, {_AUDIT}",
 }
 REQUIRED_KEYS = {

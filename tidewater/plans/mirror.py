@@ -4,13 +4,15 @@ reconciliation against the full exports."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.codec import epoch_days_to_date, epoch_millis_to_timestamp, timestamp_to_epoch_millis
+from tidewater.functions.codec import date_key, epoch_days_to_date, epoch_millis_to_timestamp, is_json_object, timestamp_to_epoch_millis
 from tidewater.operators.history import latest_by
 from tidewater.plans import decode
+from tidewater.plans.dimensions import STATUS_CODES
 from tidewater.plans.exports import at_export, export_time
 
 _KEYS = {"customers": "customer_id", "products": "product_id", "orders": "order_id", "order_items": "order_item_id"}
@@ -141,3 +143,31 @@ def reconcile_orders_log_export(landed: DataFrame, orders: DataFrame, at: dt.dat
     cols = _order_row()[:5]
     state = _log_state(records, at, cols, "order_id")
     return _reconcile(state, at_export(orders, at), "order_id", ["order_date", "delivery_date", "customer_id", "status"])
+
+
+def committed_by(raw: DataFrame, at: dt.datetime) -> DataFrame:
+    """Log records whose envelope says that the source committed them at or before a time."""
+    source = F.from_json("value", "source struct<ts_ms: bigint>").getField("source")
+    committed = F.when(is_json_object(F.col("value")), source.getField("ts_ms"))
+    return raw.where(committed <= timestamp_to_epoch_millis(F.lit(at).cast("timestamp_ntz")))
+
+
+def reconcile_warehouse_with_export(tables: Mapping[str, DataFrame], orders: DataFrame, items: DataFrame, at: dt.datetime) -> DataFrame:
+    """Orders and order lines on which the warehouse and an export disagree: table_name, entity_id, issue.
+
+    tables: fact_orders, fact_order_items, dim_customer and dim_product of a
+    warehouse with the records committed by the export time.
+    """
+    customers = tables["dim_customer"].select("customer_sk", "customer_id")
+    products = tables["dim_product"].select("product_sk", "product_id")
+    loaded_orders = tables["fact_orders"].join(customers, "customer_sk").withColumn("status", F.element_at(F.array(*map(F.lit, STATUS_CODES)), F.col("status_sk").cast("int")))
+    sent_orders = at_export(orders, at).withColumns({"order_date_sk": date_key(F.col("order_date")), "delivery_date_sk": date_key(F.col("delivery_date"))})
+    loaded_items = tables["fact_order_items"].join(products, "product_sk")
+    sent_items = at_export(items, at).withColumnRenamed("quanity", "quantity")
+    compared = {
+        "orders": _reconcile(loaded_orders, sent_orders, "order_id", ["customer_id", "order_date_sk", "delivery_date_sk", "status"]),
+        "order_items": _reconcile(loaded_items, sent_items, "order_item_id", ["order_id", "product_id", "quantity"]),
+    }
+    found = [rows.select(F.lit(name).alias("table_name"), F.col(_KEYS[name]).alias("entity_id"),
+                         F.regexp_replace("issue", "missing_in_log", "missing_in_warehouse").alias("issue")) for name, rows in compared.items()]
+    return found[0].unionByName(found[1])

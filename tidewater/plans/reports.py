@@ -9,11 +9,16 @@ aggregation, so its shuffle carries one row per group per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.codec import date_from_key
-from tidewater.plans.dimensions import CLOSED_CODES, OPEN_CODES, STATUS_CODES, order_status_dimension
+from tidewater.operators.sequence import ranked_rows
+from tidewater.plans.dimensions import CLOSED_CODES, OPEN_CODES, STATUS_CODES, STATUSES, order_status_dimension
+from tidewater.plans.warehouse import checkpointed
+from tidewater.sources.store import StoredTables
 
 MAX_LIMIT = 100
 
@@ -124,3 +129,58 @@ def lines_hidden_by_superseded_product(items: DataFrame, products: DataFrame) ->
 def as_json_records(report: DataFrame) -> DataFrame:
     """A report as typed JSON records, one string per row, in the report's order."""
     return report.select(F.to_json(F.struct(*report.columns)).alias("record"))
+
+
+def report_pack(tables: StoredTables, status: str = "open", limit: int = 3) -> DataFrame:
+    """All four reports over one stored state of the warehouse: report, position in its order (from 1), record as JSON."""
+    pack = {
+        "orders_by_delivery_date_status": (orders_by_delivery_date_status(tables["fact_orders"], status), ["delivery_date", "status"]),
+        "top_delivery_dates": (top_delivery_dates(tables["fact_orders"], limit, status), [F.desc("order_count"), "delivery_date"]),
+        "pending_items_by_product": (pending_items_by_product(tables["fact_order_items"], tables["dim_product"], status),
+                                     [F.desc("pending_quantity"), "product_id"]),
+        "top_customers": (top_customers(tables["fact_orders"], tables["dim_customer"], limit, status), [F.desc("order_count"), "customer_id"]),
+    }
+    records, held = [], []
+    for name, (report, order) in pack.items():
+        ranked, kept = ranked_rows(report, order)
+        held.append(kept)
+        record = F.to_json(F.struct(*report.columns), {"ignoreNullFields": "false"})
+        records.append(ranked.select(F.lit(name).alias("report"), (F.col("_rank") + 1).cast("int").alias("position"), record.alias("record")))
+    result = checkpointed(reduce(DataFrame.unionByName, records), "report_pack")
+    for rows in held:
+        rows.unpersist()
+    return result
+
+
+def daily_open_backlog(accepted: DataFrame, status: str = "open") -> DataFrame:
+    """Orders per status at the end of every day: day, status, order_count.
+
+    accepted: accepted order rows (order_id, seq, status_sk) with their arrival
+    (ingest_ts). An order counts on the day it enters a status and is taken off
+    on the day it leaves it; running totals over the calendar give the backlog.
+    An order has one row per day at most by then, so no order is a long group.
+    """
+    last = accepted.groupBy("order_id", F.to_date("ingest_ts").alias("day")).agg(F.max(F.struct("seq", "status_sk")).alias("last"))
+    days = Window.partitionBy("order_id").orderBy("day")
+    # A record that arrived late doesn't undo a later one: the highest seq so far counts.
+    now = F.max("last").over(days.rowsBetween(Window.unboundedPreceding, Window.currentRow))["status_sk"]
+    states = last.select("order_id", "day", now.alias("now")).withColumn("before", F.lag("now").over(days)).where("before IS NULL OR before <> now")
+    moves = states.select("day", F.inline(F.array(F.struct(F.col("now").alias("status_sk"), F.lit(1).alias("n")),
+                                                  F.struct(F.col("before").alias("status_sk"), F.lit(-1).alias("n")))))
+    moves = moves.where("status_sk IS NOT NULL").groupBy("day", "status_sk").agg(F.sum("n").alias("n"))
+    span = last.agg(F.min("day").alias("first"), F.max("day").alias("end")).where("first IS NOT NULL")
+    keys = F.array(*(F.struct(F.lit(sk).cast("short").alias("status_sk"), F.lit(code).alias("status")) for sk, code, _ in STATUSES if code in status_codes(status)))
+    calendar = span.select(F.explode(F.sequence("first", "end")).alias("day")).select("day", F.inline(keys))
+    total = F.sum(F.coalesce("n", F.lit(0))).over(Window.partitionBy("status").orderBy("day"))
+    return calendar.join(moves, ["day", "status_sk"], "left").select("day", "status", total.alias("order_count")).where("order_count > 0")
+
+
+def monthly_customer_value(items: DataFrame, customers: DataFrame) -> DataFrame:
+    """Value of order lines per customer and month of delivery, open and completed; lines without a date have no month."""
+    year, month = (F.col("delivery_date_sk") / 10000).cast("short"), (F.col("delivery_date_sk") / 100 % 100).cast("short")
+    open_keys = [sk for sk, _, is_open in STATUSES if is_open]
+    value = lambda is_open: F.coalesce(F.sum(F.when(F.col("status_sk").isin(open_keys) == is_open, F.col("line_value"))), F.lit(0)).cast("decimal(38,9)")
+    lines = items.join(customers.select("customer_sk", "customer_id"), "customer_sk")
+    return lines.groupBy("customer_id", year.alias("year"), month.alias("month")).agg(
+        F.count_distinct("order_id").alias("order_count"), F.count(F.lit(1)).alias("line_count"),
+        value(True).alias("open_value"), value(False).alias("completed_value"))

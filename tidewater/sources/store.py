@@ -75,6 +75,8 @@ class StoredTables:
         found = self.rows(name, self.manifest["tables"].get(name, []), buckets).where(F.col(CHANGE) >= 0)
         return found.withColumnRenamed(RUN, "run_no").drop(CHANGE) if with_run else found.drop(RUN, CHANGE)
 
+    __getitem__ = read
+
     def buckets_of(self, wanted: dict[str, tuple[DataFrame, str]]) -> dict[str, set[int]]:
         """Several bucket sets in one job: {tag: (rows, key column)} -> {tag: buckets}. At most all buckets reach the driver."""
         parts = None

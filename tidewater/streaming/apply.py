@@ -24,6 +24,9 @@ to the table late_changes. A slice's tables become visible together.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +37,12 @@ from tidewater.plans.dimensions import calendar_dimension, order_status_dimensio
 from tidewater.sources.store import CHANGE, Draft, WarehouseStore
 
 
+def together(*steps: Callable[[], object]) -> list:
+    """Results of independent steps whose Spark jobs run at the same time."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [future.result() for future in [pool.submit(step) for step in steps]]
+
+
 def late_records(draft: Draft, records: DataFrame, last_seq: int) -> DataFrame | None:
     """Records at or before last_seq that the stored log doesn't hold; None if there are no records that old.
 
@@ -126,21 +135,23 @@ def apply_records(draft: Draft, landed: DataFrame, bounds, prefix: str, reports:
     early = draft.buckets_of({"dim_customer": (cust_ok, "customer_id"), "dim_product": (prod_ok, "product_id"),
                               "order_customers": (order_rows, "customer_id")})
 
-    for name, rows, build, key in (("dim_customer", cust_ok, dimensions.customer_dimension, "customer"),
-                                   ("dim_product", prod_ok, dimensions.product_dimension, "product")):
+    def append_versions(name: str, rows: DataFrame, build: Callable, columns: list[str], key: str) -> None:
         if early[name]:
             stored = draft.stage(draft.read(name, early[name]).join(rows.select(f"{key}_id").distinct(), f"{key}_id", "left_semi"))
-            columns = dimensions.CUSTOMER_COLUMNS if key == "customer" else dimensions.PRODUCT_COLUMNS
             draft.append(name, changed_versions(build(rows, space, stored).select(*columns), stored, f"{key}_sk"))
 
+    together(lambda: append_versions("dim_customer", cust_ok, dimensions.customer_dimension, dimensions.CUSTOMER_COLUMNS, "customer"),
+             lambda: append_versions("dim_product", prod_ok, dimensions.product_dimension, dimensions.PRODUCT_COLUMNS, "product"))
+
     # Orders: resolve against the customers they name; append accepted rows.
     resolved = draft.stage(facts.resolve_orders(order_rows, draft.read("dim_customer", early["order_customers"]), space))
     new_history = facts.accepted_order_history(resolved)
     new_latest = draft.stage(facts.order_facts(new_history))
     reordered = draft.buckets_of({"orders": (new_latest, "order_id")})["orders"]
-    if reordered:
-        draft.append("fact_orders", marked(new_latest, draft.read("fact_orders", reordered), "order_id"))
-        draft.append("order_history", new_history)
+    order_rejects = facts.rejected_order_changes(resolved)
+    together(lambda: draft.append("fact_orders", marked(new_latest, draft.read("fact_orders", reordered), "order_id")),
+             lambda: draft.append("order_history", new_history),
+             lambda: draft.append("rejects", warehouse.rejects_table(classified, cust_bad, prod_bad, order_rejects, prefix)))
 
     # Order lines: new rows, and waiting ones whose order or product this slice brings.
     waiting = draft.read("pending_items").select(*facts.ITEM_ROW_COLUMNS)
@@ -150,12 +161,11 @@ def apply_records(draft: Draft, landed: DataFrame, bounds, prefix: str, reports:
     needed = draft.buckets_of({"orders": (candidates, "order_id"), "products": (candidates, "product_id")})
     history = draft.read("order_history", needed["orders"]).join(candidates.select("order_id").distinct(), "order_id", "left_semi")
     applied, pending = facts.apply_items(candidates, history, draft.read("dim_product", needed["products"]), space)
-    applied, pending = draft.stage(applied), draft.stage(pending.select(*facts.PENDING_STATE_COLUMNS))
+    applied, pending = together(lambda: draft.stage(applied), lambda: draft.stage(pending.select(*facts.PENDING_STATE_COLUMNS)))
     released = woken.join(pending.select("seq"), "seq", "left_anti").select(*facts.ITEM_ROW_COLUMNS, F.lit(None).cast("string").alias("reason"))
-    draft.append("pending_items", marked(pending, woken, "seq").unionByName(released.withColumn(CHANGE, F.lit(-1))))
-    apply_lines(draft, applied, new_latest, reordered)
+    together(lambda: draft.append("pending_items", marked(pending, woken, "seq").unionByName(released.withColumn(CHANGE, F.lit(-1)))),
+             lambda: apply_lines(draft, applied, new_latest, reordered))
 
-    draft.append("rejects", warehouse.rejects_table(classified, cust_bad, prod_bad, facts.rejected_order_changes(resolved), prefix))
     for name, build_report in reports.items():
         draft.replace(name, build_report(draft.read("fact_orders")))
     if "dim_date" not in draft.manifest["whole"]:
@@ -173,8 +183,8 @@ def apply_lines(draft: Draft, applied: DataFrame, new_latest: DataFrame, reorder
     if not buckets:
         return
     stored = draft.read("fact_order_items", buckets)
-    prior = draft.stage(stored.join(touched, "order_item_id", "left_semi"))
-    again = draft.stage(stored.join(recascade, "order_item_id", "left_semi").join(touched, "order_item_id", "left_anti"))
+    again = stored.join(recascade, "order_item_id", "left_semi").join(touched, "order_item_id", "left_anti")
+    prior, again = together(lambda: draft.stage(stored.join(touched, "order_item_id", "left_semi")), lambda: draft.stage(again))
     contenders = prior.select(
         "seq", "order_item_id", "order_id", F.lit(None).cast("bigint").alias("product_id"), "quantity",
         "updated_at", "applied_at", "product_sk", "unity_price", "customer_sk", "delivery_date_sk", "status_sk",
@@ -187,6 +197,7 @@ def apply_lines(draft: Draft, applied: DataFrame, new_latest: DataFrame, reorder
     needed = draft.buckets_of({"lines": (per_item, "order_id"), "again": (again, "order_id")})
     orders_now = draft.read("fact_orders", needed["lines"] | needed["again"])
     rebuilt = marked(facts.cascade_status(per_item, orders_now), prior, "order_item_id")
-    draft.append("fact_order_items", rebuilt.unionByName(facts.cascade_status(again, orders_now).withColumn(CHANGE, F.lit(0))))
-    draft.append("order_lines", per_item.join(prior.select("order_item_id"), "order_item_id", "left_anti").select("order_id", "order_item_id"))
+    cascaded = facts.cascade_status(again, orders_now).withColumn(CHANGE, F.lit(0))
+    new_lines = per_item.join(prior.select("order_item_id"), "order_item_id", "left_anti").select("order_id", "order_item_id")
+    together(lambda: draft.append("fact_order_items", rebuilt.unionByName(cascaded)), lambda: draft.append("order_lines", new_lines))
 

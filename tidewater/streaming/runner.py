@@ -7,10 +7,11 @@ import uuid
 from collections.abc import Callable, Iterator
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.codec import is_json_object, timestamp_to_epoch_millis
+from tidewater.operators.sequence import ranked_rows
 from tidewater.plans import decode, exports, reports
 from tidewater.plans.facts import PENDING_COLUMNS
 from tidewater.plans.load import WAREHOUSE_TABLES, table_sizes
@@ -71,31 +72,6 @@ def kafka_batch_as_changes(batch: DataFrame, first_position: int, prefix: str =
     return changes
 
 
-def ranked_rows(df: DataFrame, order: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Add `_rank` (0, 1, ...) in `order` without funnelling rows through one partition.
-
-    Rows are range-partitioned by the order; each partition's row count gives
-    its starting rank (only one count per partition reaches the driver), and a
-    row's rank is that start plus its row number inside the partition. The
-    partitioned rows are persisted so ranks and counts agree; the second value
-    returned is that persisted frame, for the caller to unpersist when done.
-    """
-    spark = df.sparkSession
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    ranged = df.repartitionByRange(parts, *order).withColumn("_pid", F.spark_partition_id())
-    ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
-    counts = sorted((r["_pid"], r["n"]) for r in ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
-    starts, running = [], 0
-    for pid, c in counts:
-        starts += [F.lit(pid), F.lit(running)]
-        running += c
-    if not starts:
-        return ranged.withColumn("_rank", F.lit(0).cast("long")).drop("_pid"), ranged
-    within = F.row_number().over(Window.partitionBy("_pid").orderBy(*order)) - 1
-    ranked = ranged.withColumn("_rank", (F.create_map(*starts)[F.col("_pid")] + within).cast("long")).drop("_pid")
-    return ranked, ranged
-
-
 class StopRequested(RuntimeError):
     """Raised inside a micro-batch to stop the stream at a chosen point."""
 
@@ -389,7 +365,7 @@ def _envelopes(changes: DataFrame, base_seq: int, ts: dt.datetime, prefix: str)
     """Change records in the log's own layout from (source_table, entity_id, op, before, after) rows."""
     rank = F.when(F.col("source_table") == "customers", 0).when(F.col("source_table") == "products", 1).when(
         F.col("source_table") == "orders", 2).otherwise(3)
-    seq = F.lit(base_seq) + rank.cast("long") * F.lit(2 ** 50) + F.monotonically_increasing_id()
+    seq = F.lit(base_seq) + rank.cast("long") * F.lit(2 ** 50) + F.col("entity_id")
     ms = timestamp_to_epoch_millis(F.lit(ts).cast("timestamp_ntz"))
     value = F.concat(F.lit('{"before":'), F.coalesce(F.col("before"), F.lit("null")), F.lit(',"after":'),
                      F.coalesce(F.col("after"), F.lit("null")), F.lit(',"source":{"ts_ms":'), ms.cast("string"),
