@@ -3,12 +3,14 @@
 import base64
 import hashlib
 import random
+import re
+import time
 
 import pytest
 
 from tidewater.llm.decontamination import find_benchmark_items
 from tidewater.llm.main_text import extract_main_text, main_text
-from tidewater.llm.personal_data import find_identifiers, identifier_spans, mask_identifiers
+from tidewater.llm.personal_data import find_identifiers, identifier_spans, mask_identifiers, plain_spans
 from tidewater.llm.toxicity import fit_toxicity, score_toxicity
 from tidewater.llm.web_archive import describe_records, restore_records, write_archive
 
@@ -151,3 +153,38 @@ def test_exact_copies_of_items_with_few_words(spark):
     found = leaks(spark, ["Now: what is 12 * 7 + 5 - 3? Well.", "What is 12 * 7 + 5 - 4?", "So define entropy, please.", "1 2 3 4 5 6 7 8 9 10 11", None],
                   ["What is 12 * 7 + 5 - 3?", "Define entropy", "2 3 4 5 6 7 8 9 10 11", "", None])
     assert found == {(0, 0): 1, (2, 1): 1, (3, 2): 1}
+
+
+@pytest.mark.parametrize("page", ['<p "' * 250_000, '<p a="' * 160_000 + ">", "<p a='>" * 150_000, "<div>" * 100_000 + "One, two."])
+def test_broken_pages_take_linear_time(page):
+    started = time.process_time()
+    main_text(page)
+    assert time.process_time() - started < 10
+
+
+def test_parts_of_an_article_stay():
+    inside = "<p title=it's>One, two.</p><svg a='b'/><p>Three, four.</p><div class=notice-period>Five, six.</div><div class=cookie-notice>No, no.</div>"
+    assert main_text(f"<article>{inside}</article>") == "One, two.\nThree, four.\nFive, six."
+
+
+def test_plain_identifiers_equal_the_patterns():
+    """Random texts made up of the patterns' characters, and numbers with very many zeros."""
+    rng = random.Random(8)
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def holds(kind, match):
+        digits = [int(c) for c in match if c in "0123456789"]
+        if kind == "ip":
+            return all(len(part.lstrip("0")) < 4 and int(part.lstrip("0") or 0) < 256 for part in match.split("."))
+        if kind == "card":
+            return 12 <= len(digits) <= 19 and sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
+
+    texts = ["".join(rng.choices("0123456789.@+- ()ab%", [4] * 10 + [6, 1, 1, 2, 2, 1, 1, 1, 1, 1], k=60)) for _ in range(20_000)]
+    found = 0
+    for text in [*texts, "1.2.3." + "0" * 5000 + "7", "0" * 5000 + ".0.0.256"]:
+        want = {(kind, *m.span()) for kind, pattern in patterns.items() for m in re.finditer(pattern, text) if holds(kind, m[0])}
+        assert set(plain_spans(text)) == want
+        found += len(want)
+    assert found > 1000

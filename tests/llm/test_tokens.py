@@ -28,7 +28,6 @@ def direct(name):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
 
 
@@ -112,3 +111,8 @@ def test_packing_plan_takes_choices_back():
     plan = packing_plan(dict.fromkeys([48, 44, 43, 40, 30, 24, 21, 20, 18], 1), 100)
     assert sum(times for _, times in plan) == 3
     assert sorted(n for filling, times in plan for n in filling * times) == [18, 20, 21, 24, 30, 40, 43, 44, 48]
+
+
+def test_many_tiny_pieces_are_packed():
+    plan = packing_plan({1: 9000, 4000: 3}, 4096)
+    assert sum(times for _, times in plan) == 6

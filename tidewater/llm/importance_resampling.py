@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.memory import lean
 from tidewater.llm.scratch import written
 from tidewater.llm.selection import key_literal, kth_key, ranked
 from tidewater.llm.terms import crc32s, term_pieces
@@ -42,7 +43,7 @@ def bucket_counts(texts: DataFrame, buckets: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([used, total[used]], names=["bucket", "n"])
 
     counts = np.zeros(buckets, np.int64)
-    for row in texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
+    for row in texts.mapInArrow(lean(count), "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
         counts[row["bucket"]] = row["n"]
     return counts
 
@@ -67,7 +68,7 @@ def weigh(docs: DataFrame, gains: np.ndarray) -> DataFrame:
                     total[text[first]] += np.add.reduceat(gain, first)
             yield pa.RecordBatch.from_arrays([batch.column(0), count, total // np.maximum(count, 1)], names=["doc_id", "n_features", "weight"])
 
-    return docs.mapInArrow(rows, "doc_id long, n_features long, weight long")
+    return docs.mapInArrow(lean(rows), "doc_id long, n_features long, weight long")
 
 
 def noise(seed: int, key: str) -> Column:

@@ -27,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.memory import lean
 from tidewater.llm.scratch import new_folder, written
 from tidewater.llm.word_encoder import large_strings
 
@@ -65,7 +66,7 @@ def line_digests(docs: DataFrame, min_length: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([*same, pa.array(places, pa.int32()), pa.array(digests), pa.array(firsts)],
                                                      names=["doc_id", "row_a", "row_b", "at", "digest", "is_first"])
 
-    return docs.mapInArrow(rows, "doc_id long, row_a long, row_b long, at int, digest binary, is_first boolean")
+    return docs.mapInArrow(lean(rows), "doc_id long, row_a long, row_b long, at int, digest binary, is_first boolean")
 
 
 class LineRuns:
@@ -147,7 +148,7 @@ def without_lines(docs: DataFrame) -> DataFrame:
             n_dropped = pc.list_value_length(dropped).fill_null(0).cast(pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), n_lines, n_dropped, kept.cast(pa.string())], names=["doc_id", "n_lines", "n_dropped", "text"])
 
-    return docs.select("doc_id", "text", "dropped").mapInArrow(rows, "doc_id long, n_lines long, n_dropped long, text string")
+    return docs.select("doc_id", "text", "dropped").mapInArrow(lean(rows), "doc_id long, n_lines long, n_dropped long, text string")
 
 
 def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_length: int = 20, batches: int = 4, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -28,12 +28,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.memory import lean
+
 # A path belongs to the content from this share of the page's highest value.
 CONTENT_SHARE = 0.1
 # The article's body is the smallest container with this share of the text on such paths.
 ARTICLE_SHARE = 0.8
 
-TAG = re.compile(r"""<(?:!--.*?(?:-->|$)|[!?][^>]*(?:>|$)|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>)""", re.DOTALL)
+# A quote opens a value only after an equals sign. Nothing is tried twice, so unclosed quotes take linear time.
+TAG = re.compile(r"""<(?:!--.*?(?:-->|$)|[!?][^>]*(?:>|$)|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z))""", re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 MARKS = re.compile(r"[.,;:!?。，、！？]")
@@ -49,6 +52,13 @@ OTHER_ROLES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs consent cookie cookies copyright disclaimer footer "
     "login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion related "
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Words that say where or what kind of element it is. With any other word, a class tells of the article's own matter, as in related-work.
+PART_NAMES = frozenset(
+    "area bar block bottom box button buttons card col column container content global grid group head header icons inner item "
+    "items left link links list main module outer page panel posts primary right row secondary section site slot sticky text top "
+    "unit wrap wrapper".split())
+# Deeper elements are read as if they stood at this depth, as browsers do.
+DEEPEST = 512
 COMMENT_ROLES = frozenset("comment comments commentlist disqus replies respond".split())
 # An open element of these ends when another of its group begins in the same parent.
 ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
@@ -60,22 +70,25 @@ LIMITS = frozenset("ul ol dl table select article section div body".split())
 class Element:
     """An open or closed block element: its path, the elements above it, and whether it is kept out."""
 
-    __slots__ = ("comment", "other", "parents", "path", "tag")
+    __slots__ = ("comment", "in_article", "other", "parents", "path", "tag")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         self.tag = tag
-        words = {w.lower() for m in NAMES.finditer(attributes) for w in WORD.findall(m[1] or m[2] or m[3] or "")} if attributes else set()
+        names = [name for m in NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split()] if attributes else []
+        split_names = [{w.lower() for w in WORD.findall(name)} for name in names]
+        words = set().union(*split_names)
+        is_part = any(own & OTHER_ROLES and own <= OTHER_ROLES | PART_NAMES for own in split_names)
         self.parents = (*parent.parents, self) if parent else (self,)
         self.path = f"{parent.path if parent else ''}/{tag}{''.join('.' + w for w in sorted(words))}"
         self.comment = bool(parent and parent.comment or words & COMMENT_ROLES)
+        self.in_article = bool(parent and (parent.in_article or parent.tag in ("article", "main")))
         if tag in ("article", "main"):
             self.other = bool(parent and any(e.tag in OTHER_TAGS for e in parent.parents))
         elif tag in ("html", "body"):
             self.other = False
         else:
-            in_article = bool(parent and any(e.tag in ("article", "main") for e in parent.parents))
-            page_header = not in_article and (tag == "header" or "header" in words)
-            self.other = bool(parent and parent.other or tag in OTHER_TAGS or words & OTHER_ROLES or page_header)
+            page_header = not self.in_article and (tag == "header" or "header" in words)
+            self.other = bool(parent and parent.other or tag in OTHER_TAGS or is_part or page_header)
 
 
 def blocks_of(html: str) -> list[tuple[str, int, Element]]:
@@ -83,6 +96,7 @@ def blocks_of(html: str) -> list[tuple[str, int, Element]]:
     found, parts = [], []
     top = Element("html", "", None)
     linked = at = 0
+    last_end = max(html.rfind(">"), html.rfind("<!"), html.rfind("<?")) + 1
     in_link = False
 
     def end_block() -> None:
@@ -102,7 +116,7 @@ def blocks_of(html: str) -> list[tuple[str, int, Element]]:
                 return
 
     while at < len(html):
-        tag = TAG.search(html, at)
+        tag = TAG.search(html, at) if at < last_end else None
         if text := html[at : tag.start() if tag else len(html)]:
             text = unescape(text)
             parts.append(text)
@@ -113,6 +127,8 @@ def blocks_of(html: str) -> list[tuple[str, int, Element]]:
         if not tag[2]:
             continue
         name, ends = tag[2].lower(), bool(tag[1])
+        if name == "svg" and tag[3].endswith("/"):
+            continue
         if name in RAW and not ends:
             closing = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.IGNORECASE).search(html, at)
             at = closing.end() if closing else len(html)
@@ -134,7 +150,7 @@ def blocks_of(html: str) -> list[tuple[str, int, Element]]:
                 if name == "body":
                     close(("head",), frozenset())
                 if name not in VOID:
-                    top = Element(name, tag[3], top)
+                    top = Element(name, tag[3], top if len(top.parents) < DEEPEST else top.parents[-2])
     end_block()
     return found
 
@@ -213,4 +229,4 @@ def extract_main_text(pages: DataFrame, html: str = "html", output: str = "text"
 
     rows = pages.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{html}`").cast("string").alias(html))
     schema = rows.select(*(F.col(f"`{c}`") for c in kept), F.lit("").alias(output)).schema
-    return rows.mapInArrow(texts, schema)
+    return rows.mapInArrow(lean(texts), schema)

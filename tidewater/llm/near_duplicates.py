@@ -40,6 +40,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.blocks import BLOCK_ROWS, component_blocks, group_sizes, in_blocks, main_components, pairs_in_blocks, sample_blocks, whole_blocks
 from tidewater.llm.components import connected_components
+from tidewater.llm.memory import lean
 from tidewater.llm.scratch import written
 from tidewater.llm.word_encoder import large_strings, text_groups, text_offsets
 
@@ -51,6 +52,10 @@ MISSED = 1e-5
 # Documents whose texts are needed are sent to all executors up to this many ids, and joined by shuffle beyond.
 BROADCAST_IDS = 4_000_000
 
+# Bytes of texts, and sets, that are handled at once.
+PIECE_BYTES = 1 << 20
+SKETCHED_ROWS = 512
+
 HASH_BITS = 48
 MIX = np.uint64(0x9E3779B97F4A7C15)
 POWER = np.uint64(0x5851F42D4C957F2D)
@@ -63,9 +68,9 @@ BYTE_VALUES[SPACE] = 0
 FACTORS = np.random.default_rng(2).integers(0, 2**31, (SIGNATURE, 2), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
-@lru_cache(maxsize=2)
-def powers(base: int, count: int) -> np.ndarray:
-    out = np.full(count, base, np.uint64)
+@lru_cache(maxsize=1)
+def powers(count: int) -> np.ndarray:
+    out = np.full(count, POWER, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
@@ -75,23 +80,37 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+def pieces_between_words(data: np.ndarray, at: int, end: int) -> Iterator[tuple[int, int]]:
+    """Parts of about PIECE_BYTES that end at white space."""
+    while at < end:
+        stop = min(at + PIECE_BYTES, end)
+        while stop < end and not SPACE[data[stop]]:
+            spaces = np.flatnonzero(SPACE[data[stop : stop + PIECE_BYTES]])
+            stop = stop + int(spaces[0]) if len(spaces) else min(stop + PIECE_BYTES, end)
+        yield at, stop
+        at = stop
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(text, hash) of every word, in order."""
     offsets = text_offsets(texts)
-    low, size = int(offsets[0]), int(offsets[-1] - offsets[0])
-    if not size:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    data = np.frombuffer(texts.buffers()[2], np.uint8)[low : low + size]
-    space = SPACE[data]
-    begins = np.concatenate([[True], space[:-1]])
-    begins[(offsets[:-1] - low)[np.diff(offsets) > 0]] = True
-    starts = np.flatnonzero(begins & ~space)
-    if not len(starts):
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    # A word's hash is a polynomial in its bytes; powers by place in the text are taken back to the word's start.
-    count = 1 << size.bit_length()
-    sums = np.add.reduceat(BYTE_VALUES[data] * powers(int(POWER), count)[:size], starts)
-    return np.searchsorted(offsets - low, starts, side="right") - 1, mixed(sums * powers(pow(int(POWER), -1, 1 << 64), count)[starts])
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    owners, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for low, high in pieces_between_words(data, int(offsets[0]), int(offsets[-1])):
+        piece = data[low:high]
+        space = SPACE[piece]
+        begins = np.concatenate([[True], space[:-1]])
+        begins[offsets[slice(*np.searchsorted(offsets, [low, high]))] - low] = True
+        starts = np.flatnonzero(begins & ~space)
+        if not len(starts):
+            continue
+        # A word's hash is a polynomial in its bytes; the white space behind it counts nothing.
+        sizes = np.diff(starts, append=len(piece))
+        place = np.arange(starts[0], len(piece)) - np.repeat(starts, sizes)
+        values = BYTE_VALUES[piece[starts[0] :]] * powers(1 << int(sizes.max()).bit_length())[place]
+        owners.append(np.searchsorted(offsets, starts + low, side="right") - 1)
+        hashes.append(mixed(np.add.reduceat(values, starts - starts[0])))
+    return np.concatenate(owners), np.concatenate(hashes)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +135,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def small_groups(texts: pa.Array) -> Iterator[pa.Array]:
-    for group in text_groups(texts):
+    for group in text_groups(texts, PIECE_BYTES):
         for first in range(0, len(group), 1 << 16):
             yield group.slice(first, 1 << 16)
 
@@ -133,11 +152,17 @@ def signatures(starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def parity_sketches(starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """For each non-empty set, which of SKETCH_BITS places hold an odd number of its elements."""
-    sizes = np.diff(starts)
-    row = np.repeat(np.cumsum(sizes > 0) - 1, sizes)
-    place = ((mixed(hashes + np.uint64(1)) >> np.uint64(40)) % np.uint64(SKETCH_BITS)).astype(np.int64)
-    odd = np.bincount(row * SKETCH_BITS + place, minlength=int((sizes > 0).sum()) * SKETCH_BITS) & 1
-    return np.packbits(odd.astype(np.uint8).reshape(-1, SKETCH_BITS), axis=1)
+    ends = starts[1:][np.diff(starts) > 0]
+    out = np.empty((len(ends), SKETCH_BITS // 8), np.uint8)
+    for first in range(0, len(ends), SKETCHED_ROWS):
+        own_ends = ends[first : first + SKETCHED_ROWS]
+        begin = ends[first - 1] if first else 0
+        own = hashes[begin : own_ends[-1]]
+        place = ((mixed(own + np.uint64(1)) >> np.uint64(40)) % np.uint64(SKETCH_BITS)).astype(np.int64)
+        row = np.repeat(np.arange(len(own_ends)), np.diff(own_ends, prepend=begin))
+        odd = np.bincount(row * SKETCH_BITS + place, minlength=len(own_ends) * SKETCH_BITS) & 1
+        out[first : first + SKETCHED_ROWS] = np.packbits(odd.astype(np.uint8).reshape(-1, SKETCH_BITS), axis=1)
+    return out
 
 
 def fixed_binary(rows: np.ndarray) -> pa.Array:
@@ -166,7 +191,7 @@ def describe(docs: DataFrame, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "copy_key", "signature", "sketch"])
                 at += len(group)
 
-    return docs.mapInArrow(rows, DESCRIBED)
+    return docs.mapInArrow(lean(rows), DESCRIBED)
 
 
 def missed_share(similarity: float, depth: int, trees: int) -> float:
@@ -208,7 +233,7 @@ def prefix_groups(described: DataFrame, similarity: float, depth: int) -> DataFr
                     key = mixed(key * POWER + values[:, c])
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), batch.column(0)], names=["group_key", "id"])
 
-    return described.select("doc_id", "signature").mapInArrow(labels, "group_key long, id long")
+    return described.select("doc_id", "signature").mapInArrow(lean(labels), "group_key long, id long")
 
 
 def close_pairs(members: DataFrame, described: DataFrame, similarity: float, blocks: Callable[[DataFrame], DataFrame], nearest: bool) -> DataFrame:
@@ -253,7 +278,7 @@ def close_pairs(members: DataFrame, described: DataFrame, similarity: float, blo
 
     wide = members.join(described.select(F.col("doc_id").alias("id"), "n_shingles", "sketch"), "id")
     compared = blocks(wide).select("block", "side", "id", "component", "n_shingles", "sketch")
-    return in_blocks(compared).mapInArrow(compare, "a long, b long, distance long")
+    return in_blocks(compared).mapInArrow(lean(compare), "a long, b long, distance long")
 
 
 def candidate_groups(described: DataFrame, similarity: float) -> DataFrame:
@@ -292,7 +317,7 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, width: int, percent: int)
 
     texts = texts_of(docs, pairs)
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
-    return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
+    return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(lean(confirm), "a long, b long")
 
 
 def nearest_pairs(found: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.memory import lean
 from tidewater.llm.word_encoder import large_strings, shared_encoder, text_groups, vocabulary_size
 
 BLOCK_IDS = 4096
@@ -95,7 +96,7 @@ def write_packed_ids(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
 
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
     ordered = rows.repartitionByRange("key").sortWithinPartitions("key")
-    ordered.mapInArrow(segments, SEGMENT_SCHEMA).write.option("compression", "none").parquet(folder)
+    ordered.mapInArrow(lean(segments), SEGMENT_SCHEMA).write.option("compression", "none").parquet(folder)
 
 
 def read_packed_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,5 +128,5 @@ def packed_id_digests(segments: DataFrame) -> DataFrame:
     sizes = segments.groupBy("shard").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
-    rows = segments.mapInArrow(digests, "doc_id long, shard int, own_start long, n_tokens long, ids_crc32 long")
+    rows = segments.mapInArrow(lean(digests), "doc_id long, shard int, own_start long, n_tokens long, ids_crc32 long")
     return rows.join(bases, "shard").select("doc_id", (F.col("base") + F.col("own_start")).alias("start"), "n_tokens", "ids_crc32")

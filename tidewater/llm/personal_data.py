@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.memory import lean
+
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[str, int, int]
 
@@ -52,7 +54,7 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
 
 def ip_addresses(text: str) -> Iterator[tuple[int, int]]:
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in (part.lstrip("0") for part in m[0].split("."))):
             yield m.span()
 
 
@@ -201,7 +203,7 @@ def find_identifiers(docs: DataFrame, key: str = "doc_id", text: str = "text") -
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, SPANS_ARROW)], schema=schema)
 
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    return rows.mapInArrow(find, f"doc_id long, spans {SPANS}")
+    return rows.mapInArrow(lean(find), f"doc_id long, spans {SPANS}")
 
 
 def span_list(spans: Column) -> Column:
@@ -229,4 +231,4 @@ def mask_identifiers(docs: DataFrame, text: str = "text") -> DataFrame:
             columns[place] = pa.array([masked(t) for t in columns[place].to_pylist()], columns[place].type)
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return docs.mapInArrow(mask, docs.schema)
+    return docs.mapInArrow(lean(mask), docs.schema)

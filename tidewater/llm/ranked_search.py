@@ -28,6 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.memory import lean
 from tidewater.llm.scratch import written
 from tidewater.llm.terms import term_pieces
 from tidewater.llm.word_encoder import text_groups, large_strings
@@ -73,7 +74,7 @@ def term_vectors(docs: DataFrame, vocabulary: pa.Array) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_terms", "terms", "counts"])
                 at += len(group)
 
-    return docs.mapInArrow(rows, "doc_id long, n_terms long, terms array<int>, counts array<bigint>")
+    return docs.mapInArrow(lean(rows), "doc_id long, n_terms long, terms array<int>, counts array<bigint>")
 
 
 @dataclass
@@ -209,7 +210,7 @@ def best_documents(vectors: DataFrame, queries: Queries, k: int) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], names=["query", "doc_id", "score"])
 
     holding = vectors.where(F.size("terms") > 0)
-    return holding.mapInArrow(search, "query long, doc_id long, score long")
+    return holding.mapInArrow(lean(search), "query long, doc_id long, score long")
 
 
 def search_documents(docs: DataFrame, queries: DataFrame, k: int = 20, key: str = "doc_id", text: str = "text", query_key: str = "item_id") -> DataFrame:

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.word_encoder import large_strings, shared_encoder, text_groups, text_offsets
+from tidewater.llm.memory import lean
+from tidewater.llm.word_encoder import large_strings, shared_encoder, text_groups, text_offsets, vocabulary_size
 
 RULES = ("first", "most")
 
@@ -29,15 +30,16 @@ RULES = ("first", "most")
 def token_bytes(tokenizer_json: str) -> np.ndarray:
     """Number of text bytes behind each id of a byte-level tokenizer.
 
-    Such vocabularies write every byte as one character.
+    Such vocabularies write every byte as one character, but special tokens as they are.
     """
     spec = json.loads(tokenizer_json)
     if spec.get("normalizer") or "ByteLevel" not in json.dumps(spec["pre_tokenizer"]):
         raise ValueError("spans need a byte-level tokenizer that doesn't change the text")
     vocabulary = spec["model"]["vocab"]
-    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-    for token, i in vocabulary.items():
-        sizes[i] = len(token)
+    special = {token["id"]: len(token["content"].encode()) for token in spec.get("added_tokens", [])}
+    sizes = np.zeros(vocabulary_size(tokenizer_json), np.int64)
+    for i, size in ({i: len(token) for token, i in vocabulary.items()} | special).items():
+        sizes[i] = size
     return sizes
 
 
@@ -84,7 +86,7 @@ def tokens_by_line(docs: DataFrame, tokenizer_json: str, rule: str = "first", ke
                 yield pa.RecordBatch.from_arrays(lines_of_group(encoder, group, keys, sizes, rule), schema=arrow)
 
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
-    return rows.mapInArrow(count, "doc_id long, section long, start long, end long, n_tokens long")
+    return rows.mapInArrow(lean(count), "doc_id long, section long, start long, end long, n_tokens long")
 
 
 def lines_of_group(encoder, texts: pa.Array, keys: pa.Array, sizes: np.ndarray, rule: str) -> list[pa.Array]:

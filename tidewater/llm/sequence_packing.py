@@ -29,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.memory import lean
 from tidewater.llm.packed_ids import with_end_ids
 from tidewater.llm.scratch import written
 from tidewater.llm.word_encoder import large_strings, shared_encoder, text_groups
@@ -56,24 +57,25 @@ def best_filling(room: int, lengths: list[int], left: dict[int, int], steps: int
     smallest = lengths[-1] if lengths else room + 1
     tried = 0
 
-    def search(space: int, first: int, chosen: Filling) -> None:
-        nonlocal best, best_waste, tried
+    # Depth first, without recursion: next_places[i] is the next length to try after the first i chosen ones.
+    chosen, next_places, space = [], [0], room
+    while next_places:
         if space < best_waste:
             best, best_waste = list(chosen), space
         if space in left and left[space] > chosen.count(space):
             best, best_waste = [*chosen, space], 0
-        for k in range(first, len(lengths)):
-            if best_waste == 0 or tried >= steps or space < smallest:
-                return
-            size = lengths[k]
-            if size > space or left[size] <= chosen.count(size):
-                continue
+        k = next_places[-1]
+        if k == len(lengths) or best_waste == 0 or tried >= steps or space < smallest:
+            next_places.pop()
+            space += chosen.pop() if chosen else 0
+            continue
+        next_places[-1] += 1
+        size = lengths[k]
+        if size <= space and left[size] > chosen.count(size):
             tried += 1
             chosen.append(size)
-            search(space - size, k, chosen)
-            chosen.pop()
-
-    search(room, 0, [])
+            next_places.append(k)
+            space -= size
     return best
 
 
@@ -223,7 +225,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity:
 
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
     schema = "doc_id long, piece int, start long, length long, ids binary, part int, own_rank long"
-    return rows.mapInArrow(pieces, schema)
+    return rows.mapInArrow(lean(pieces), schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int = 1024, key: str = "doc_id",

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.memory import lean
 from tidewater.llm.scratch import written
 
 SIZES = (4, 5, 6)
@@ -142,7 +143,7 @@ def count_features(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     schema = "block int, counts binary"
     counts = np.zeros((2, FEATURES), np.int64)
-    for row in texts.mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema).collect():
+    for row in texts.mapInArrow(lean(count), schema).groupBy("block").applyInArrow(add, schema).collect():
         first = row["block"] * COUNTS_PER_BLOCK
         counts[:, first : first + COUNTS_PER_BLOCK] = np.frombuffer(row["counts"], np.int32).reshape(2, -1)
     return counts[1], counts[0]
@@ -164,7 +165,7 @@ def chosen_features(texts: DataFrame, chosen: np.ndarray) -> tuple[np.ndarray, n
                 yield pa.RecordBatch.from_arrays([labels, pa.ListArray.from_arrays(bounds, places)], names=["label", "places"])
                 first += len(group)
 
-    rows = texts.mapInArrow(find, "label int, places array<int>").toArrow().combine_chunks()
+    rows = texts.mapInArrow(lean(find), "label int, places array<int>").toArrow().combine_chunks()
     places = rows["places"].combine_chunks()
     lengths = places.value_lengths().to_numpy(zero_copy_only=False)
     return np.repeat(np.arange(len(rows)), lengths), places.flatten().to_numpy(), rows["label"].to_numpy()
@@ -211,4 +212,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", ou
     kept = [c for c in docs.columns if c != output]
     rows = docs.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{text}`").cast("string").alias("scored text"))
     schema = docs.select(*(F.col(f"`{c}`") for c in kept), F.lit(0.0).alias(output)).schema
-    return rows.mapInArrow(score, schema)
+    return rows.mapInArrow(lean(score), schema)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.blocks import comparison_blocks, group_sizes, in_blocks, pairs_in_blocks, whole_blocks
 from tidewater.llm.components import connected_components
+from tidewater.llm.memory import lean
 from tidewater.llm.scratch import written
 
 TABLES = 12
@@ -103,7 +104,7 @@ def cells(classes: DataFrame) -> DataFrame:
                 for names in cell_names(unit, labels[rows]):
                     yield pa.RecordBatch.from_arrays([pa.array(names), batch.column(0).take(pa.array(rows))], names=["group_key", "id"])
 
-    return classes.select("id", "label", "vector").mapInArrow(enter, "group_key long, id long").distinct()
+    return classes.select("id", "label", "vector").mapInArrow(lean(enter), "group_key long, id long").distinct()
 
 
 def similar_pairs(classes: DataFrame, cosine: float) -> DataFrame:
@@ -122,7 +123,7 @@ def similar_pairs(classes: DataFrame, cosine: float) -> DataFrame:
 
     members = group_sizes(cells(classes)).join(classes.select("id", "label", "vector"), "id")
     blocks = comparison_blocks(members).select("block", "side", "id", "label", "vector")
-    return in_blocks(blocks).mapInArrow(compare, "a long, b long").distinct()
+    return in_blocks(blocks).mapInArrow(lean(compare), "a long, b long").distinct()
 
 
 def group_similar_vectors(vectors: DataFrame, cosine: float = 0.98, key: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:

@@ -3,13 +3,14 @@
 Byte-pair tokenizers split a text into words first and merge inside words only.
 A batch of texts is therefore cut into words, each different word is encoded
 once and remembered, and the ids are put together again with array operations.
-Names of special tokens in a text are ordinary text.
+A text with the name of a special token is encoded whole.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -18,8 +19,8 @@ import pyarrow.compute as pc
 
 # Texts are handled in groups of about this many bytes to bound memory.
 GROUP_BYTES = 4 << 20
-# Words remembered between groups, at about 50 bytes each; beyond it, the memory starts anew.
-REMEMBERED_WORDS = 2_000_000
+# Words and ids remembered between groups; beyond it, the memory starts anew.
+REMEMBERED_BYTES = 16 << 20
 
 
 def tokenizer_text(path: str) -> str:
@@ -47,12 +48,12 @@ def text_offsets(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
 
 
-def text_groups(texts: pa.Array):
-    """Consecutive slices of large strings with about GROUP_BYTES each, or one longer text."""
+def text_groups(texts: pa.Array, size: int = GROUP_BYTES):
+    """Consecutive slices of large strings with about `size` bytes each, or one longer text."""
     offsets = text_offsets(texts)
     first = 0
     while first < len(texts):
-        last = int(np.searchsorted(offsets, offsets[first] + GROUP_BYTES, side="right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1
         last = min(max(last, first + 1), len(texts))
         yield texts.slice(first, last - first)
         first = last
@@ -98,7 +99,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        names = [re.escape(token["content"]) for token in json.loads(tokenizer_json).get("added_tokens", [])]
+        self.special = "|".join(names)
         self.forget()
 
     def forget(self) -> None:
@@ -108,7 +110,7 @@ class WordEncoder:
 
     def places(self, words: pa.Array) -> np.ndarray:
         """Places of different words among the remembered ones; new words are encoded first."""
-        if len(self.words) + len(words) > REMEMBERED_WORDS:
+        if self.words.nbytes + self.starts.nbytes + self.ids.nbytes > REMEMBERED_BYTES:
             self.forget()
         at = pc.index_in(words, value_set=self.words)
         new = words.filter(at.is_null())
@@ -125,6 +127,17 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(starts, ids): text i has the ids[starts[i]:starts[i + 1]]."""
+        starts, ids = self.encode_words(texts)
+        with_names = np.flatnonzero(pc.match_substring_regex(texts, self.special)) if self.special else []
+        if not len(with_names):
+            return starts, ids
+        own = np.split(ids, starts[1:-1])
+        for i in with_names:
+            own[i] = np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, np.uint32)
+        return np.concatenate([[0], np.cumsum([len(part) for part in own])]), np.concatenate(own)
+
+    def encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """As encode, for texts without names of special tokens."""
         offsets = text_offsets(texts)
         if offsets[0] == offsets[-1]:
             return np.zeros(len(texts) + 1, np.int64), np.zeros(0, np.uint32)
