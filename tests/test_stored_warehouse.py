@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests import rules_model as model
 from tidewater import jobs
 from tidewater.plans import quality, reports
-from tidewater.plans.load import load_warehouse
+from tidewater.plans.load import backfill, load_warehouse
 from tidewater.sources.store import MAX_PARTS, WarehouseStore, first_to_merge
 from tidewater.sources.tables import CHANGE_EVENTS, read_change_events, table_path
 from tidewater.streaming import runner
@@ -211,3 +211,65 @@ def test_warehouse_against_export(spark, odd_root):
     orders = {r["entity_id"]: r["issue"] for r in found if r["table_name"] == "orders"}
     assert all((entity in ids) != (issue == "missing_in_export") for entity, issue in orders.items())
     assert {r["issue"] for r in found} == {"missing_in_export", "missing_in_warehouse", "differs"} and len({tuple(r)[:2] for r in found}) == len(found)
+
+
+@pytest.fixture(scope="module")
+def sliced(spark, odd_root, tmp_path_factory):
+    """The odd log applied in three slices, watching for stalled orders."""
+    store = WarehouseStore(spark, str(tmp_path_factory.mktemp("sliced")))
+    for number, _, _, rows in runner.log_slices(read_change_events(spark, odd_root), 3):
+        apply_slice(store, rows, batch_id=number, stalled_after=dt.timedelta(days=7))
+    return store
+
+
+def test_change_feed_rebuilds_the_tables(sliced, filled):
+    feed = Counter((r["run_no"], r["table_name"], r["row_key"], r["change"]) for r in runner.warehouse_change_feed(sliced).collect())
+    assert set(feed.values()) == {1}
+    for name, key in runner.FEED_KEYS.items():
+        columns = [c for c in filled[0].read(name).columns if c != "applied_at"]
+        state = {}
+        for row in sorted(sliced.changes(name).collect(), key=lambda r: r["run_no"]):
+            values = tuple(row[c] for c in columns)
+            assert row["change"] == ("update" if row[key] in state else "insert") and state.get(row[key]) != values
+            state[row[key]] = values
+        assert sorted(state.values(), key=repr) == sorted((tuple(r) for r in filled[0].read(name).select(columns).collect()), key=repr)
+    assert {r["run_no"] for r in runner.warehouse_change_feed(sliced, after=1).collect()} == {2, 3}
+
+
+def test_kept_counts_equal_the_report(sliced, filled):
+    for status in ("open", "closed"):
+        want = reports.orders_by_delivery_date_status(filled[1].fact_orders, status).collect()
+        assert reports.order_counts_report(sliced.read("order_counts"), status).collect() == want
+        assert reports.order_counts_report(filled[0].read("order_counts"), status).collect() == want
+
+
+def test_stalled_orders(sliced, filled):
+    w, week = filled[1], dt.timedelta(days=7)
+    end = w.landed.agg(F.max("ingest_ts")).first()[0]
+    want, following = set(), {}
+    for row in w.order_history.join(w.landed.select("seq", "ingest_ts"), "seq").orderBy(F.desc("seq")).collect():
+        if row["status_sk"] != 4 and following.get(row["order_id"], end) > row["ingest_ts"] + week:
+            want.add((row["seq"], row["order_id"], row["status_sk"], row["ingest_ts"]))
+        following[row["order_id"]] = row["ingest_ts"]
+    found = [(r["seq"], r["order_id"], r["status_sk"], r["arrived_at"]) for r in sliced.read("stalled_orders").collect()]
+    assert want and sorted(found) == sorted(want)
+
+
+def test_watch_for_stalled_orders_is_never_interrupted(spark, sliced, odd_root):
+    with pytest.raises(ValueError):
+        apply_slice(sliced, read_change_events(spark, odd_root))
+    with pytest.raises(ValueError):
+        backfill(sliced, read_change_events(spark, odd_root))
+
+
+def test_backfill_equals_a_whole_load(spark, odd_root, filled, scratch):
+    raw = read_change_events(spark, odd_root)
+    store = WarehouseStore(spark, f"{scratch}/store")
+    apply_slice(store, raw.where("log_partition <> 2"), batch_id=5, stream="made-up")
+    apply_slice(store, raw.where("log_partition = 2 AND seq % 2 = 0"))  # goes to late_changes
+    backfill(store, raw.where("log_partition = 2 AND seq % 2 = 1"))
+    for name in (*runner.FEED_KEYS, "pending_items", "rejects", "order_counts"):
+        columns = [c for c in filled[0].read(name).columns if c != "applied_at"]
+        rows = lambda s: sorted((tuple(r) for r in s.read(name).select(columns).collect()), key=repr)
+        assert rows(store) == rows(filled[0]), name
+    assert store.read("late_changes").isEmpty() and store.newest()["streams"] == {"made-up": 5}

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import quality as rules
 from tidewater.operators.sequence import PositionSpace
-from tidewater.plans import decode, dimensions, exports, facts, log_analytics, mirror, quality, reports, warehouse
-from tidewater.plans.load import load_warehouse
+from tidewater.plans import baskets, decode, dimensions, exports, facts, forecasts, log_analytics, mirror, quality, reports, warehouse
+from tidewater.plans.load import backfill, load_warehouse
 from tidewater.session import ensure_checkpoint_dir
 from tidewater.sources.store import WarehouseStore
 from tidewater.sources.tables import read_change_events, read_exports, read_table, table_path
@@ -345,6 +345,21 @@ def continue_warehouse_from_new_stream(spark: SparkSession, root: str, cut: int
     return runner.continue_warehouse(store, _log_source(root), checkpoint or f"{ensure_checkpoint_dir(spark)}/stream-{uuid.uuid4().hex}")
 
 
+def warehouse_change_feed(spark: SparkSession, root: str, n: int = 10, store_root: str | None = None) -> DataFrame:
+    """Which warehouse rows each of n slices of the log added or changed."""
+    store = _new_store(spark, store_root)
+    runner.apply_in_slices(store, read_change_events(spark, root), n)
+    return runner.warehouse_change_feed(store)
+
+
+def backfill_lagging_partition(spark: SparkSession, root: str, partition: int = 2, store_root: str | None = None) -> DataFrame:
+    """Load the log without one of its partitions, then add that one; one row per table with its row count before and after."""
+    store, raw = _new_store(spark, store_root), read_change_events(spark, root)
+    missed = F.col("log_partition") == partition
+    before = load_warehouse(spark, raw.where(~missed), store.root).withColumnRenamed("row_count", "loaded_rows")
+    return before.join(backfill(store, raw.where(missed)), "table_name")
+
+
 def stream_rejects_per_batch(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return runner.stream_rejects_per_batch(spark, read_change_events(spark, root), n)
 
@@ -359,6 +374,13 @@ def monthly_customer_value(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_customer_value(w.fact_order_items, w.dim_customer)
 
 
+def predict_order_completion(spark: SparkSession, root: str, at: dt.datetime = dt.datetime(2026, 4, 20), days: int = 7) -> DataFrame:
+    """Learned from the records that arrived before `at`, for the orders open then."""
+    raw = read_change_events(spark, root).where(F.col("ingest_ts") < F.lit(at).cast("timestamp_ntz"))
+    w = LogWarehouse(spark, raw)
+    return forecasts.completion_probability(w.order_history.join(w.landed.select("seq", "ingest_ts"), "seq"), w.space, at, days)
+
+
 def lost_change_detection(spark: SparkSession, root: str) -> DataFrame:
     w = LogWarehouse.of(spark, root)
     return log_analytics.lost_changes(w.landed, w.space)
@@ -472,6 +494,10 @@ def approx_item_quantity_quantiles(spark: SparkSession, root: str, at: dt.dateti
     return exports.approx_item_quantity_quantiles(read_table(spark, root, "order_item_exports"), at)
 
 
+def products_ordered_together(spark: SparkSession, root: str, at: dt.datetime | None = None, min_orders: int = 5) -> DataFrame:
+    return baskets.products_ordered_together(read_table(spark, root, "order_item_exports"), at, min_orders)
+
+
 def heavy_hitter_products(spark: SparkSession, root: str, at: dt.datetime | None = None) -> DataFrame:
     return exports.heavy_hitter_products(read_table(spark, root, "order_item_exports"), at)
 
@@ -513,6 +539,10 @@ def stream_pending_items(spark: SparkSession, root: str) -> DataFrame:
     return runner.stream_pending_items(spark, _log_source(root))
 
 
+def stream_stalled_orders(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    return runner.stream_stalled_orders(spark, _log_source(root), days)
+
+
 def stream_orders_by_date_status(spark: SparkSession, root: str) -> DataFrame:
     return runner.stream_orders_by_date_status(spark, _log_source(root))
 

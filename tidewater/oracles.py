@@ -7,7 +7,7 @@ job with it.
 
 from __future__ import annotations
 
-from tidewater.plans import exports, log_analytics, quality
+from tidewater.plans import baskets, exports, log_analytics, quality
 
 ORACLE_SQL: dict[str, str] = {
     "snapshot_orders_by_delivery_date_status": exports.SNAPSHOT_ORDERS_BY_DELIVERY_DATE_STATUS_SQL,
@@ -21,6 +21,7 @@ ORACLE_SQL: dict[str, str] = {
     "export_constraint_violations": exports.EXPORT_CONSTRAINT_VIOLATIONS_SQL,
     "orphan_export_references": exports.ORPHAN_EXPORT_REFERENCES_SQL,
     "heavy_hitter_products": exports.HEAVY_HITTER_PRODUCTS_SQL,
+    "products_ordered_together": baskets.PRODUCTS_ORDERED_TOGETHER_SQL,
     "check_not_null": quality.CHECK_NOT_NULL_SQL,
     "check_unique": quality.CHECK_UNIQUE_SQL,
     "check_in_set": quality.CHECK_IN_SET_SQL,

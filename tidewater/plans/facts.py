@@ -11,7 +11,7 @@ within a key is ever formed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.codec import date_key
@@ -145,6 +145,17 @@ APPLIED_COLUMNS = ["seq", "order_item_id", "order_id", "product_id", "quantity",
                    "product_sk", "unity_price", "customer_sk", "delivery_date_sk", "status_sk"]
 
 
+def count_key() -> Column:
+    """Key of an order's group in the counts per delivery date and status; a missing date counts as 0."""
+    return F.coalesce("delivery_date_sk", F.lit(0)).cast("bigint") * 10 + F.col("status_sk")
+
+
+def order_counts(facts: DataFrame) -> DataFrame:
+    """Orders per delivery date and status, the date possibly null."""
+    counts = facts.groupBy("delivery_date_sk", "status_sk").agg(F.count(F.lit(1)).alias("order_count"))
+    return counts.select(count_key().alias("group_key"), "delivery_date_sk", "status_sk", "order_count")
+
+
 def item_facts(applied: DataFrame, facts: DataFrame) -> DataFrame:
     """fact_order_items from applied rows: the highest seq wins, order_id stays the first.
 

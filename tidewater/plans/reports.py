@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.codec import date_from_key
 from tidewater.operators.sequence import ranked_rows
 from tidewater.plans.dimensions import CLOSED_CODES, OPEN_CODES, STATUS_CODES, STATUSES, order_status_dimension
+from tidewater.plans.facts import order_counts
 from tidewater.plans.warehouse import checkpointed
 from tidewater.sources.store import StoredTables
 
@@ -53,13 +54,16 @@ def _with_status(facts: DataFrame, spark: SparkSession, status: str) -> DataFram
 
 def orders_by_delivery_date_status(facts: DataFrame, status: str = "open") -> DataFrame:
     """Orders per (delivery date, status) for the status filter; null dates left out."""
-    spark = facts.sparkSession
-    rows = _with_status(facts, spark, status).filter(F.col("delivery_date_sk").isNotNull())
-    grouped = rows.groupBy("delivery_date_sk", "status_code").agg(F.count(F.lit(1)).cast("int").alias("order_count"))
-    return grouped.select(
+    return order_counts_report(order_counts(facts), status)
+
+
+def order_counts_report(counts: DataFrame, status: str = "open") -> DataFrame:
+    """The same report from counts per delivery date and status, which a stored warehouse keeps current."""
+    rows = _with_status(counts, counts.sparkSession, status).filter(F.col("delivery_date_sk").isNotNull())
+    return rows.select(
         F.date_format(date_from_key(F.col("delivery_date_sk")), "yyyy-MM-dd").alias("delivery_date"),
         F.col("status_code").alias("status"),
-        "order_count",
+        F.col("order_count").cast("int").alias("order_count"),
     ).orderBy("delivery_date", "status")
 
 

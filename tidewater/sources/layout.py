@@ -38,6 +38,11 @@ LAYOUTS = {
         "order_item_id bigint, order_id bigint, product_sk bigint, customer_sk bigint, delivery_date_sk int, "
         "status_sk smallint, quantity int, unity_price decimal(27,9), line_value decimal(38,9), updated_at timestamp_ntz, "
         "seq bigint, applied_at bigint", "order_item_id", "order_item_id"),
+    # Orders per delivery date and status; group_key is count_key() of both.
+    "order_counts": Layout("group_key bigint, delivery_date_sk int, status_sk smallint, order_count bigint", "group_key"),
+    # The last accepted row of every order with its arrival, and those that stalled, in stores that watch for them.
+    "order_waits": Layout("order_id bigint, seq bigint, status_sk smallint, arrived_at timestamp_ntz", "order_id", "order_id"),
+    "stalled_orders": Layout("seq bigint, order_id bigint, status_sk smallint, arrived_at timestamp_ntz"),
     "order_lines": Layout("order_id bigint, order_item_id bigint", None, "order_id"),
     "pending_items": Layout(
         "seq bigint, order_item_id bigint, order_id bigint, product_id bigint, quantity int, updated_at timestamp_ntz, "

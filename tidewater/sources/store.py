@@ -147,6 +147,8 @@ class Draft(StoredTables):
             self.manifest["counts"][row["name"]] = self.manifest["counts"].get(row["name"], 0) + (row["grown"] or 0)
             if not row["rows"]:
                 self.manifest["tables"][row["name"]].pop()
+        # What this run itself wrote, which stays readable when parts are merged.
+        self.manifest["added"] = {name: part["path"] for name, part in self.added.items() if part["rows"]}
 
     def merge_parts(self) -> None:
         for name, parts in self.manifest["tables"].items():
@@ -245,6 +247,19 @@ class WarehouseStore:
         """One table as readers see it now."""
         return self.tables().read(name)
 
+    def changes(self, name: str, after: int = 0) -> DataFrame:
+        """Rows of a table that the runs after the given one added or changed, with all columns, run_no and change (insert or update).
+
+        Written in the order of run_no, they turn the table of that run into the one that readers see now.
+        A load that replaces all tables gives all their rows as inserts.
+        """
+        last = self.numbers("released")[-1:]
+        files = [f"{self.root}/manifests/{n:012d}.json" for n in self.numbers("manifests") if last and after < n <= last[0]]
+        added = self.spark.read.schema("added map<string, string>").json(files).select(F.col("added")[name]).collect() if files else []
+        parts = [{"path": row[0]} for row in added if row[0]]
+        found = self.tables().files(name, parts, None).where(F.col(CHANGE) >= 0).withColumnRenamed(RUN, "run_no")
+        return found.withColumn("change", F.when(F.col(CHANGE) == 1, "insert").otherwise("update")).drop(CHANGE)
+
     def history(self) -> DataFrame:
         """One row per run, from the manifests: number, batch_id, records, last_seq and counts (rows of each table)."""
         if not self.numbers("manifests"):

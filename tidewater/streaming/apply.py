@@ -24,6 +24,7 @@ to the table late_changes. A slice's tables become visible together.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -31,9 +32,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.sequence import PositionSpace, default_chunks, rows_per_task
+from tidewater.operators.sequence import PositionSpace, default_chunks, rows_per_task, scan_last
 from tidewater.plans import decode, dimensions, facts, warehouse
-from tidewater.plans.dimensions import calendar_dimension, order_status_dimension
+from tidewater.plans.dimensions import STATUSES, calendar_dimension, order_status_dimension
 from tidewater.sources.store import CHANGE, Draft, WarehouseStore
 
 
@@ -64,6 +65,23 @@ def changed_versions(versions: DataFrame, stored: DataFrame, key: str) -> DataFr
     return found.withColumn(CHANGE, F.when(F.col("_stored"), 0).otherwise(1)).drop("_seq_to", "_stored")
 
 
+def changed(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows that aren't stored just so, noted as new unless their key is stored."""
+    values = F.struct(*(c for c in rows.columns if c != key))
+    before = stored.select(key, F.struct(*(F.col(c) for c in rows.columns if c != key)).alias("_before"))
+    found = rows.withColumn("_now", values).join(before, key, "left").where("_before IS NULL OR NOT (_now <=> _before)")
+    return found.withColumn(CHANGE, F.when(F.col("_before").isNull(), 1).otherwise(0)).drop("_now", "_before")
+
+
+def changed_counts(latest: DataFrame, before: DataFrame, stored: DataFrame) -> DataFrame:
+    """New totals of the groups that orders entered or left: latest and before hold the same orders' rows after and before a run."""
+    moves = latest.select("delivery_date_sk", "status_sk", F.lit(1).alias("n")).unionByName(before.select("delivery_date_sk", "status_sk", F.lit(-1).alias("n")))
+    moves = moves.groupBy("delivery_date_sk", "status_sk").agg(F.sum("n").alias("n")).where("n <> 0").withColumn("group_key", facts.count_key())
+    total = moves.join(stored.select("group_key", F.col("order_count").alias("_old")), "group_key", "left").withColumn("order_count", F.coalesce("_old", F.lit(0)) + F.col("n"))
+    change = F.when(F.col("order_count") == 0, -1).when(F.col("_old").isNull(), 1).otherwise(0)
+    return total.withColumn(CHANGE, change).select("group_key", "delivery_date_sk", "status_sk", "order_count", CHANGE)
+
+
 def marked(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows, noted as new unless their key is stored."""
     known = stored.select(key, F.lit(0).alias("_known"))
@@ -71,14 +89,14 @@ def marked(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 
 def apply_slice(store: WarehouseStore, records: DataFrame, prefix: str = decode.DEFAULT_PREFIX,
-                batch_id: int | None = None, reports: dict | None = None, stream: str = "",
-                offsets: dict | None = None, release: bool = True) -> dict | None:
+                batch_id: int | None = None, stream: str = "", offsets: dict | None = None,
+                release: bool = True, stalled_after: dt.timedelta | None = None) -> dict | None:
     """Apply one slice of raw change records to the stored warehouse.
 
-    `reports` maps a table name to a function of the updated order facts; each
-    is written with the slice. Returns the run's manifest, or None when the
-    slice held nothing new. With release=False readers keep the state they see
-    until the run is released.
+    Returns the run's manifest, or None when the slice held nothing new. With
+    release=False readers keep the state they see until the run is released.
+    With `stalled_after`, open orders without a change for longer are appended
+    to the table stalled_orders; a store needs it from its first slice on.
 
     Batch ids count within `stream` (its checkpoint folder), and a batch is
     skipped only if the same stream has applied it. `offsets` is kept with the
@@ -91,6 +109,8 @@ def apply_slice(store: WarehouseStore, records: DataFrame, prefix: str = decode.
         if release:
             store.release(store.newest())  # if the run ended between its manifest and its release
         return None
+    if last_seq is not None and (stalled_after is None) != ("arrived_until" not in draft.manifest):
+        raise ValueError("stalled orders are watched from a store's first slice to its last, or never")
     late, fresh = None, records
     if last_seq is not None:
         late, fresh = late_records(draft, records, last_seq), records.where(F.col("seq") > last_seq)
@@ -112,7 +132,9 @@ def apply_slice(store: WarehouseStore, records: DataFrame, prefix: str = decode.
         facts_of_run = {"batch_id": batch_id, "records": bounds["n"], "streams": applied_batches | ({stream: batch_id} if batch_id is not None else {}),
                         "offsets": offsets or draft.manifest.get("offsets", {})}
         if bounds["n"]:
-            apply_records(draft, landed, bounds, prefix, reports or {}, keep)
+            history = apply_records(draft, landed, bounds, prefix, keep)
+            if stalled_after is not None:
+                facts_of_run["arrived_until"] = append_stalled(draft, history, landed, stalled_after)
             facts_of_run["last_seq"] = bounds["high"]
         return draft.publish(release, **facts_of_run)
     finally:
@@ -120,8 +142,8 @@ def apply_slice(store: WarehouseStore, records: DataFrame, prefix: str = decode.
             df.unpersist()
 
 
-def apply_records(draft: Draft, landed: DataFrame, bounds, prefix: str, reports: dict, keep) -> None:
-    """Append what the landed records change in every table."""
+def apply_records(draft: Draft, landed: DataFrame, bounds, prefix: str, keep) -> DataFrame:
+    """Append what the landed records change in every table, and return the accepted order rows."""
     spark = draft.spark
     log = draft.append("change_log", landed, low=bounds["low"], high=bounds["high"])
     small = bounds["n"] * 2 + draft.manifest["counts"].get("pending_items", 0) <= rows_per_task(spark)
@@ -149,7 +171,9 @@ def apply_records(draft: Draft, landed: DataFrame, bounds, prefix: str, reports:
     new_latest = draft.stage(facts.order_facts(new_history))
     reordered = draft.buckets_of({"orders": (new_latest, "order_id")})["orders"]
     order_rejects = facts.rejected_order_changes(resolved)
-    together(lambda: draft.append("fact_orders", marked(new_latest, draft.read("fact_orders", reordered), "order_id")),
+    before = draft.stage(draft.read("fact_orders", reordered).join(new_latest.select("order_id"), "order_id", "left_semi"))
+    together(lambda: draft.append("fact_orders", changed(new_latest, before, "order_id")),
+             lambda: draft.append("order_counts", changed_counts(new_latest, before, draft.read("order_counts"))),
              lambda: draft.append("order_history", new_history),
              lambda: draft.append("rejects", warehouse.rejects_table(classified, cust_bad, prod_bad, order_rejects, prefix)))
 
@@ -166,11 +190,36 @@ def apply_records(draft: Draft, landed: DataFrame, bounds, prefix: str, reports:
     together(lambda: draft.append("pending_items", marked(pending, woken, "seq").unionByName(released.withColumn(CHANGE, F.lit(-1)))),
              lambda: apply_lines(draft, applied, new_latest, reordered))
 
-    for name, build_report in reports.items():
-        draft.replace(name, build_report(draft.read("fact_orders")))
     if "dim_date" not in draft.manifest["whole"]:
         draft.replace("dim_date", calendar_dimension(spark))
         draft.replace("dim_order_status", order_status_dimension(spark))
+    return new_history
+
+
+def append_stalled(draft: Draft, history: DataFrame, landed: DataFrame, after: dt.timedelta) -> str:
+    """Append orders that stalled up to the last arrival of this slice, and return that arrival's time.
+
+    An open order stalls when more than `after` passes between its accepted row
+    and the next one. Records arrive in log order, so whether a row stalled is
+    settled once that time has passed, and no later slice changes it.
+    """
+    until = landed.agg(F.max("ingest_ts")).first()[0]
+    due = F.col("arrived_at") + F.lit(after)
+    rows = history.join(landed.select("seq", F.col("ingest_ts").alias("arrived_at")), "seq").select("order_id", "seq", "status_sk", "arrived_at")
+    rows = draft.stage(rows)
+    waits = draft.read("order_waits")
+    known = draft.manifest.get("arrived_until")
+    open_waits = waits if known is None else waits.where(due >= F.lit(known).cast("timestamp_ntz"))  # the others have been judged
+    candidates = open_waits.unionByName(rows)
+    low, high, n = candidates.agg(F.min("seq"), F.max("seq"), F.count("*")).first()
+    if n:
+        space = PositionSpace(low, high, 1 if n <= rows_per_task(draft.spark) else default_chunks(draft.spark))
+        followed = scan_last(candidates, ["order_id"], [F.col("seq")], F.col("seq"), F.col("arrived_at"), "_next", space, reverse=True)
+        stalled = followed.where(F.col("status_sk").isin([sk for sk, _, is_open in STATUSES if is_open]) & (F.coalesce("_next", F.lit(until)) > due))
+        draft.append("stalled_orders", stalled.drop("_next"))
+        last = rows.groupBy("order_id").agg(F.max(F.struct("seq", "status_sk", "arrived_at")).alias("last")).select("order_id", "last.*")
+        draft.append("order_waits", changed(last, waits, "order_id"))
+    return until.isoformat(sep=" ")
 
 
 def apply_lines(draft: Draft, applied: DataFrame, new_latest: DataFrame, reordered: set[int]) -> None:
@@ -196,8 +245,7 @@ def apply_lines(draft: Draft, applied: DataFrame, new_latest: DataFrame, reorder
     ).select("order_item_id", "order_id", "_w.*"))
     needed = draft.buckets_of({"lines": (per_item, "order_id"), "again": (again, "order_id")})
     orders_now = draft.read("fact_orders", needed["lines"] | needed["again"])
-    rebuilt = marked(facts.cascade_status(per_item, orders_now), prior, "order_item_id")
-    cascaded = facts.cascade_status(again, orders_now).withColumn(CHANGE, F.lit(0))
+    lines_now = facts.cascade_status(per_item, orders_now).unionByName(facts.cascade_status(again, orders_now))
     new_lines = per_item.join(prior.select("order_item_id"), "order_item_id", "left_anti").select("order_id", "order_item_id")
-    together(lambda: draft.append("fact_order_items", rebuilt.unionByName(cascaded)), lambda: draft.append("order_lines", new_lines))
+    together(lambda: draft.append("fact_order_items", changed(lines_now, prior.unionByName(again), "order_item_id")), lambda: draft.append("order_lines", new_lines))
 

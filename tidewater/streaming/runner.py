@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,12 @@ from pyspark.sql import functions as F
 from tidewater.functions.codec import is_json_object, timestamp_to_epoch_millis
 from tidewater.operators.sequence import ranked_rows
 from tidewater.plans import decode, exports, reports
+from tidewater.plans.dimensions import STATUSES
 from tidewater.plans.facts import PENDING_COLUMNS
 from tidewater.plans.load import WAREHOUSE_TABLES, table_sizes
 from tidewater.plans.quality import quality_suite_warehouse
 from tidewater.plans.warehouse import checkpointed
+from tidewater.sources.layout import LAYOUTS
 from tidewater.sources.store import WarehouseStore
 from tidewater.sources.tables import CHANGE_EVENTS
 from tidewater.streaming.apply import apply_slice
@@ -77,7 +80,7 @@ class StopRequested(RuntimeError):
 
 
 def run_warehouse_stream(spark: SparkSession, source: str | None, store_root: str, checkpoint: str,
-                         files_per_trigger: int = 1, reports_by_name: dict | None = None,
+                         files_per_trigger: int = 1, stalled_after: dt.timedelta | None = None,
                          stop: Callable[[int, str], bool] | None = None, stream: DataFrame | None = None,
                          prepare: Callable[[DataFrame, int], DataFrame] | None = None) -> WarehouseStore:
     """Apply every available micro-batch of the change log to the store, then return.
@@ -104,7 +107,7 @@ def run_warehouse_stream(spark: SparkSession, source: str | None, store_root: st
             applied = newest.get("offsets", {})
             offsets = with_batch(applied, df, continues=checkpoint in newest.get("streams", {}))
             df = prepare(unapplied(df, applied), (newest.get("last_seq") or -1) + 1)
-        apply_slice(store, df, batch_id=batch_id, reports=reports_by_name, stream=checkpoint, offsets=offsets)
+        apply_slice(store, df, batch_id=batch_id, stream=checkpoint, offsets=offsets, stalled_after=stalled_after)
         if prepare is not None:
             df.unpersist()
         if stop and stop(batch_id, "after"):
@@ -173,12 +176,22 @@ def pending_queue_sizes(store: WarehouseStore) -> DataFrame:
 
 def stream_orders_by_date_status(spark: SparkSession, source: str, store_root: str | None = None,
                                  checkpoint: str | None = None, files_per_trigger: int = 1) -> DataFrame:
-    """The open-orders report kept current with every applied batch; the final report."""
+    """The open-orders report from counts that every applied batch keeps current; the final report."""
     base = _scratch(spark, "stream-report")
-    report = {"orders_by_delivery_date_status": lambda facts: reports.orders_by_delivery_date_status(facts, "open")}
     store = run_warehouse_stream(spark, source, store_root or f"{base}/store", checkpoint or f"{base}/checkpoint",
-                                 files_per_trigger, reports_by_name=report)
-    return store.read("orders_by_delivery_date_status").orderBy("delivery_date", "status")
+                                 files_per_trigger)
+    return reports.order_counts_report(store.read("order_counts"))
+
+
+def stream_stalled_orders(spark: SparkSession, source: str, days: int = 7, store_root: str | None = None,
+                          checkpoint: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+    """Stream the log and alert for every open order without an accepted change for more than `days` days."""
+    base, after = _scratch(spark, "stream-stalled"), dt.timedelta(days=days)
+    store = run_warehouse_stream(spark, source, store_root or f"{base}/store", checkpoint or f"{base}/checkpoint",
+                                 files_per_trigger, stalled_after=after)
+    status = F.element_at(F.create_map(*(F.lit(v) for sk, code, _ in STATUSES for v in (sk, code))), F.col("status_sk").cast("int"))
+    return store.read("stalled_orders").select("seq", "order_id", status.alias("status"), F.col("arrived_at").alias("stalled_since"),
+                                               (F.col("arrived_at") + F.lit(after)).alias("alerted_at"))
 
 
 def _source_rows(df: DataFrame, prefix: str) -> DataFrame:
@@ -289,6 +302,20 @@ def incremental_batch_apply(spark: SparkSession, raw: DataFrame, n: int = 10, st
                                   count("fact_orders").alias("fact_order_rows"), count("pending_items").alias("pending_items"))
 
 
+# Tables whose changes other systems follow, with their row keys.
+FEED_KEYS = {name: LAYOUTS[name].row_key for name in ("dim_customer", "dim_product", "fact_orders", "fact_order_items")}
+
+
+def warehouse_change_feed(store: WarehouseStore, after: int = 0) -> DataFrame:
+    """Rows that each run after the given one added or changed: run_no, table_name, row_key and change.
+
+    `store.changes(table_name)` has them with all their columns.
+    """
+    feeds = [store.changes(name, after).select(F.col("run_no").cast("int").alias("run_no"), F.lit(name).alias("table_name"),
+                                               F.col(key).alias("row_key"), "change") for name, key in FEED_KEYS.items()]
+    return reduce(DataFrame.unionByName, feeds)
+
+
 def warehouse_table_history(store: WarehouseStore) -> DataFrame:
     """Rows of every warehouse table after each run, and by how many they grew, from the counts kept with the runs."""
     tables = F.array(*map(F.lit, WAREHOUSE_TABLES))
