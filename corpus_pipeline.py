@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.decontamination import find_benchmark_items
+from tidewater.llm.decontamination import find_benchmark_items, plain_tokens
 from tidewater.llm.near_duplicates import group_near_duplicates
 from tidewater.llm.personal_data import mask_identifiers
 from tidewater.llm.queries import TOXIC_FROM, table, tokenizer, toxicity_model
@@ -25,6 +25,8 @@ from tidewater.llm.toxicity import score_toxicity
 
 # Ids to remove are sent to all executors up to this many, and joined by shuffle beyond.
 BROADCAST_IDS = 4_000_000
+# A benchmark item is a reason to remove a document from so many words or numbers on.
+SHORTEST_ITEM = 4
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -59,8 +61,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without benchmark items, also in other words for numbers, names and units."""
-    return without(docs, find_benchmark_items(docs, table(spark, folder, "benchmark")))
+    """Documents without benchmark items, also in other words for numbers, names and units.
+
+    Items of less than SHORTEST_ITEM words or numbers remove nothing: any document can hold them.
+    """
+    items = table(spark, folder, "benchmark").where(F.size(plain_tokens(F.col("text"))) >= SHORTEST_ITEM)
+    return without(docs, find_benchmark_items(docs, items))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
