@@ -67,3 +67,24 @@ def test_late_records_count(spark, scratch):
         spark.createDataFrame([(seq, "t", 0, "{}", value, when)], CHANGE_EVENTS).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
     got = runner.change_counts_by_topic_op(spark, f"{scratch}/log", f"{scratch}/out", f"{scratch}/ck")
     assert {(r["op"], r["record_count"]) for r in got.collect()} == {("c", 1), (None, 2)}
+
+
+def write_log(spark, folder, rows):
+    """One file per (seq, record_key, ingest_ts) of made-up records."""
+    from tidewater.sources.tables import CHANGE_EVENTS
+
+    for seq, key, when in rows:
+        record = (seq, "shopdb.public.orders", 0, key, '{"op":"c"}', when)
+        spark.createDataFrame([record], CHANGE_EVENTS).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_changed_keys_join_over_batches_of_any_size(spark, scratch):
+    import datetime as dt
+
+    day = dt.datetime(2026, 3, 2)
+    write_log(spark, f"{scratch}/log", [(1, "a", day), (2, "b", day), (3, "a", day), (4, "a", day + dt.timedelta(days=1))])
+    for files, batches in [(1, 4), (None, 1)]:
+        out = f"{scratch}/out-{files}"
+        got = runner.approx_changed_keys_per_day(spark, f"{scratch}/log", out, f"{scratch}/ck-{files}", files_per_trigger=files)
+        assert {(r["day"].day, round(r["distinct_keys"])) for r in got.collect()} == {(2, 2), (3, 1)}
+        assert len([name for name in os.listdir(out) if name.startswith("batch=")]) == batches

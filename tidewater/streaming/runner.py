@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import uuid
 from collections.abc import Callable, Iterator
 from functools import reduce
@@ -34,10 +35,19 @@ def stream_path(path: str) -> str:
     return path
 
 
-def read_change_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """The change log as a stream of files, with the log's explicit schema."""
-    return (spark.readStream.schema(CHANGE_EVENTS).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(stream_path(path)))
+# Size of the files in a micro-batch whose number of files isn't given: 16 GB.
+BATCH_BYTES = 16 * 2 ** 30
+
+
+def read_change_stream(spark: SparkSession, path: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """The change log as a stream of files, with the log's explicit schema.
+
+    A micro-batch has a fixed cost whatever it holds. With files_per_trigger=None
+    it takes files up to BATCH_BYTES, so a log in many files needs no more batches
+    than the same log in one.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
+    return spark.readStream.schema(CHANGE_EVENTS).option(*limit).parquet(stream_path(path))
 
 
 def kafka_change_stream(spark: SparkSession, bootstrap_servers: str, topics: list[str],
@@ -80,7 +90,7 @@ class StopRequested(RuntimeError):
 
 
 def run_warehouse_stream(spark: SparkSession, source: str | None, store_root: str, checkpoint: str,
-                         files_per_trigger: int = 1, stalled_after: dt.timedelta | None = None,
+                         files_per_trigger: int | None = 1, stalled_after: dt.timedelta | None = None,
                          stop: Callable[[int, str], bool] | None = None, stream: DataFrame | None = None,
                          prepare: Callable[[DataFrame, int], DataFrame] | None = None) -> WarehouseStore:
     """Apply every available micro-batch of the change log to the store, then return.
@@ -125,14 +135,14 @@ def _scratch(spark: SparkSession, label: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def run_stream_to_new_store(spark: SparkSession, source: str, files_per_trigger: int = 1) -> WarehouseStore:
+def run_stream_to_new_store(spark: SparkSession, source: str, files_per_trigger: int | None = 1) -> WarehouseStore:
     """Stream the log into a fresh store under the checkpoint folder and return the store."""
     base = _scratch(spark, "stream-store")
     return run_warehouse_stream(spark, source, f"{base}/store", f"{base}/checkpoint", files_per_trigger)
 
 
 def stream_warehouse_apply(spark: SparkSession, source: str, store_root: str | None = None,
-                           checkpoint: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+                           checkpoint: str | None = None, files_per_trigger: int | None = 1) -> DataFrame:
     """Stream the log into a warehouse store; one row per table with its row count."""
     base = _scratch(spark, "stream-warehouse")
     store = run_warehouse_stream(spark, source, store_root or f"{base}/store", checkpoint or f"{base}/checkpoint",
@@ -141,7 +151,7 @@ def stream_warehouse_apply(spark: SparkSession, source: str, store_root: str | N
 
 
 def resume_stream_after_stop(spark: SparkSession, source: str, store_root: str | None = None,
-                             checkpoint: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+                             checkpoint: str | None = None, files_per_trigger: int | None = 1) -> DataFrame:
     """Stream the log with a crash inside the first batch and a stop right after it, restarting each time.
 
     The first attempt dies before the first batch's writes are visible; the
@@ -161,7 +171,7 @@ def resume_stream_after_stop(spark: SparkSession, source: str, store_root: str |
 
 
 def stream_pending_items(spark: SparkSession, source: str, store_root: str | None = None,
-                         checkpoint: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+                         checkpoint: str | None = None, files_per_trigger: int | None = 1) -> DataFrame:
     """The durable queue of item changes still waiting for a parent, after the whole stream."""
     base = _scratch(spark, "stream-pending")
     store = run_warehouse_stream(spark, source, store_root or f"{base}/store", checkpoint or f"{base}/checkpoint",
@@ -175,7 +185,7 @@ def pending_queue_sizes(store: WarehouseStore) -> DataFrame:
 
 
 def stream_orders_by_date_status(spark: SparkSession, source: str, store_root: str | None = None,
-                                 checkpoint: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+                                 checkpoint: str | None = None, files_per_trigger: int | None = 1) -> DataFrame:
     """The open-orders report from counts that every applied batch keeps current; the final report."""
     base = _scratch(spark, "stream-report")
     store = run_warehouse_stream(spark, source, store_root or f"{base}/store", checkpoint or f"{base}/checkpoint",
@@ -184,7 +194,7 @@ def stream_orders_by_date_status(spark: SparkSession, source: str, store_root: s
 
 
 def stream_stalled_orders(spark: SparkSession, source: str, days: int = 7, store_root: str | None = None,
-                          checkpoint: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+                          checkpoint: str | None = None, files_per_trigger: int | None = 1) -> DataFrame:
     """Stream the log and alert for every open order without an accepted change for more than `days` days."""
     base, after = _scratch(spark, "stream-stalled"), dt.timedelta(days=days)
     store = run_warehouse_stream(spark, source, store_root or f"{base}/store", checkpoint or f"{base}/checkpoint",
@@ -230,27 +240,35 @@ def change_counts_by_topic_op(spark: SparkSession, source: str, output: str | No
     return counted().groupBy("topic", "op").agg(F.count("*").alias("record_count"))
 
 
+KEY_SKETCHES = "day date, topic string, keys binary, batch long"
+
+
 def approx_changed_keys_per_day(spark: SparkSession, source: str, output: str | None = None,
                                 checkpoint: str | None = None, rsd: float = 0.01,
-                                prefix: str = decode.DEFAULT_PREFIX) -> DataFrame:
-    """Streaming HyperLogLog++ estimate of distinct changed rows per (day, topic).
+                                prefix: str = decode.DEFAULT_PREFIX, files_per_trigger: int | None = 1) -> DataFrame:
+    """Streaming HyperLogLog estimate of distinct changed rows per (day, topic).
 
-    Copies and re-sends carry the same record_key, so the sketch counts them
-    once without any deduplication state.
+    Copies and re-sends carry the same record_key, so a sketch counts them once
+    without any deduplication state. Every batch keeps its sketches under
+    `output`; the estimates come from their union, whatever the batches were.
     """
     base = _scratch(spark, "stream-keys")
     output, checkpoint = output or f"{base}/keys", checkpoint or f"{base}/checkpoint"
-    rows = _source_rows(read_change_stream(spark, source), prefix).filter(F.col("value").isNotNull())
-    est = rows.groupBy(F.to_date("ingest_ts").alias("day"), "topic").agg(
-        F.approx_count_distinct("record_key", rsd).cast("double").alias("distinct_keys"))
+    spark.createDataFrame([], KEY_SKETCHES).write.mode("append").partitionBy("batch").parquet(output)
+    # A sketch of 2^k registers has a relative standard deviation of about 1.04 / sqrt(2^k).
+    registers = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+    def sketch(batch: DataFrame, batch_id: int) -> None:
+        rows = _source_rows(batch, prefix).where("value IS NOT NULL").select(
+            F.to_date("ingest_ts").alias("day"), "topic", F.when(F.col("record_key").isNotNull(), F.xxhash64("record_key")).alias("key"))
+        sketches = rows.groupBy("day", "topic").agg(F.hll_sketch_agg("key", registers).alias("keys"))
+        sketches.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
-    query = (est.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    query = (read_change_stream(spark, source, files_per_trigger).writeStream.foreachBatch(sketch)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(output)
+    union = spark.read.schema(KEY_SKETCHES).parquet(output).groupBy("day", "topic").agg(F.hll_union_agg("keys").alias("keys"))
+    return union.select("day", "topic", F.hll_sketch_estimate("keys").cast("double").alias("distinct_keys"))
 
 
 def slice_bounds(landed: DataFrame, n: int) -> list[tuple[int, int, int]]:
@@ -345,7 +363,7 @@ def publish_if_checks_pass(store: WarehouseStore, raw: DataFrame, n: int = 10) -
     return store.spark.createDataFrame(rows, "run_no int, last_seq bigint, failed_checks int, published boolean, readable_seq bigint")
 
 
-def continue_warehouse(store: WarehouseStore, source: str, checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
+def continue_warehouse(store: WarehouseStore, source: str, checkpoint: str, files_per_trigger: int | None = 1) -> DataFrame:
     """Carry on a filled warehouse with a new stream from the log's earliest record.
 
     One row per warehouse table with its row count before and after.
