@@ -88,3 +88,14 @@ def test_changed_keys_join_over_batches_of_any_size(spark, scratch):
         got = runner.approx_changed_keys_per_day(spark, f"{scratch}/log", out, f"{scratch}/ck-{files}", files_per_trigger=files)
         assert {(r["day"].day, round(r["distinct_keys"])) for r in got.collect()} == {(2, 2), (3, 1)}
         assert len([name for name in os.listdir(out) if name.startswith("batch=")]) == batches
+
+
+def test_counted_records_take_one_folder_whatever_their_days(spark, scratch):
+    import datetime as dt
+
+    day = dt.datetime(2026, 3, 2)
+    write_log(spark, f"{scratch}/log", [(n, "a", day + dt.timedelta(days=n)) for n in range(3)])
+    got = runner.change_counts_by_topic_op(spark, f"{scratch}/log", f"{scratch}/out", f"{scratch}/ck", files_per_trigger=None)
+    assert [r["record_count"] for r in got.collect()] == [3]
+    assert [name for name in os.listdir(f"{scratch}/out") if name.startswith("batch=")] == ["batch=0"]
+    assert all(name.endswith(".parquet") for name in os.listdir(f"{scratch}/out/batch=0") if name[0] not in "._")

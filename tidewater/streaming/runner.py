@@ -208,34 +208,33 @@ def _source_rows(df: DataFrame, prefix: str) -> DataFrame:
     return df.filter(F.col("topic").isin(*[decode.topic(t, prefix) for t in decode.SOURCE_TABLES]))
 
 
-COUNTED = "seq long, topic string, op string, batch long, day date"
+COUNTED = "seq long, topic string, op string, batch long"
 
 
 def change_counts_by_topic_op(spark: SparkSession, source: str, output: str | None = None,
-                              checkpoint: str | None = None) -> DataFrame:
+                              checkpoint: str | None = None, files_per_trigger: int | None = 1) -> DataFrame:
     """Count records per (topic, op) while reading the log as a stream.
 
-    Every record counts once, however late it arrives. Copies share seq and
-    ingest_ts, so a batch is compared with the records counted on its own days
-    only. Counted records are kept under `output` by batch and day; a replayed
-    batch replaces its own, and a restart resumes from the checkpoint.
+    Every record counts once, however late it arrives: a batch is compared with
+    the records counted before within its own range of positions. Counted records
+    are kept under `output` by batch; a replayed batch replaces its own, and a
+    restart resumes from the checkpoint.
     """
     base = _scratch(spark, "stream-counts")
     output, checkpoint = output or f"{base}/counts", checkpoint or f"{base}/checkpoint"
-    spark.createDataFrame([], COUNTED).write.mode("append").partitionBy("batch", "day").parquet(output)
+    spark.createDataFrame([], COUNTED).write.mode("append").partitionBy("batch").parquet(output)
     counted = lambda: spark.read.schema(COUNTED).parquet(output)
     op = F.variant_get(F.try_parse_json("value"), "$.op", "variant")
     is_text = is_json_object(F.col("value")) & (F.schema_of_variant(op) == "STRING")
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("seq", "topic", F.when(is_text, F.from_json("value", "op string").getField("op")).alias("op"),
-                            F.to_date("ingest_ts").alias("day")).distinct()
-        days = [r["day"] for r in rows.select("day").distinct().collect()]
-        known = counted().where((F.col("batch") < batch_id) & F.col("day").isin(days)).select("seq", "day")
-        rows.join(known, ["seq", "day"], "left_anti").write.mode("overwrite").partitionBy("day").parquet(f"{output}/batch={batch_id}")
-
-    query = (read_change_stream(spark, source).writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+        rows = batch.select("seq", "topic", F.when(is_text, F.from_json("value", "op string").getField("op")).alias("op")).distinct()
+        low, high = batch.agg(F.min("seq"), F.max("seq")).first()
+        known = counted().where((F.col("batch") < batch_id) & F.col("seq").between(low, high)).select("seq")
+        rows.join(known, "seq", "left_anti").write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+
+    query = (read_change_stream(spark, source, files_per_trigger).writeStream.foreachBatch(count)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return counted().groupBy("topic", "op").agg(F.count("*").alias("record_count"))
 
