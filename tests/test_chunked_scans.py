@@ -56,3 +56,16 @@ def test_scan_carries_across_chunks_for_one_hot_key(spark):
         assert r["nxt"] == nxt
         if r["v"] is not None:
             nxt = r["v"]
+
+
+def test_only_crowded_keys_are_cut(spark):
+    # One key holds 180 of 200 rows; the others hold two each.
+    rows = [(0 if i < 180 else i // 2, i, i if i % 5 == 0 else None) for i in range(200)]
+    df = spark.createDataFrame(rows, "k int, pos long, v long")
+    cut = scan_last(df, ["k"], [F.col("pos")], F.col("pos"), F.col("v"), "prev", PositionSpace(0, 199, 8, 100), keep_chunk=True)
+    chunks = {r["k"]: r["n"] for r in cut.groupBy("k").agg(F.count_distinct("_tw_chunk").alias("n")).collect()}
+    assert chunks.pop(0) == 8 and set(chunks.values()) == {1}
+    whole = scan_last(df, ["k"], [F.col("pos")], F.col("pos"), F.col("v"), "prev", PositionSpace(0, 199, 8, 500))
+    assert sorted(map(tuple, cut.select("k", "pos", "v", "prev").collect()), key=lambda r: r[1]) == sorted(
+        map(tuple, whole.select("k", "pos", "v", "prev").collect()), key=lambda r: r[1])
+    assert "Join" not in whole._jdf.queryExecution().executedPlan().toString()

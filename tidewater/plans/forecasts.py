@@ -37,8 +37,8 @@ def completion_probability(accepted: DataFrame, space: PositionSpace, at: dt.dat
     end = F.lit(at).cast("timestamp_ntz")
     order, seq = ["order_id"], F.col("seq")
     arrived, done = F.col("ingest_ts"), [sk for sk, _, is_open in STATUSES if not is_open]
-    rows = scan_last(accepted, order, [seq], seq, arrived, "next_row", space, reverse=True, keep_chunk=space.chunks > 1)
-    rows = scan_last(rows, order, [seq], seq, F.when(F.col("status_sk").isin(done), arrived), "completed", space, reverse=True)
+    rows = scan_last(accepted, order, [seq], seq, arrived, "next_row", space, reverse=True, keep_chunk=True)
+    rows = scan_last(rows, order, [seq], seq, F.when(F.col("status_sk").isin(done), arrived), "completed", space, reverse=True, counted=accepted)
     first = accepted.groupBy("order_id").agg(F.min("ingest_ts").alias("first_row"))
     rows = rows.where(~F.col("status_sk").isin(done)).join(first, "order_id")
 

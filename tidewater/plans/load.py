@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators.sequence import PositionSpace
@@ -28,10 +27,9 @@ def load_warehouse(spark: SparkSession, raw: DataFrame, out_root: str, prefix: s
     """
     store = WarehouseStore(spark, out_root)
     draft = store.draft(empty=True)
-    landed = decode.land_changes(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    space = PositionSpace.of(landed)
-    log = draft.append("change_log", landed, low=space.low, high=space.high)
-    landed.unpersist()
+    log = draft.append("change_log", decode.land_changes(raw))
+    space = PositionSpace.of(log)
+    draft.added["change_log"] |= {"low": space.low, "high": space.high}
     staged: list[DataFrame] = []
 
     def materialize(df: DataFrame, name: str) -> DataFrame:
