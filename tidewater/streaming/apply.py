@@ -147,9 +147,9 @@ def apply_records(draft: Draft, landed: DataFrame, bounds, prefix: str, keep) ->
     spark = draft.spark
     log = draft.append("change_log", landed, low=bounds["low"], high=bounds["high"])
     small = bounds["n"] * 2 + draft.manifest["counts"].get("pending_items", 0) <= rows_per_task(spark)
-    space = PositionSpace(bounds["low"], bounds["high"], 1 if small else default_chunks(spark))
+    space = PositionSpace(bounds["low"], bounds["high"], 1 if small else default_chunks(spark), rows_per_task(spark))
 
-    classified = keep(decode.classify(log, prefix))
+    classified = keep(decode.typed_images(log, prefix))
     cust_ok, cust_bad = dimensions.split_customer_rows(keep(decode.decode_customer_changes(classified, prefix)))
     prod_ok, prod_bad = dimensions.split_product_rows(keep(decode.decode_product_changes(classified, prefix)))
     order_rows = keep(decode.decode_order_changes(classified, prefix))
@@ -213,7 +213,7 @@ def append_stalled(draft: Draft, history: DataFrame, landed: DataFrame, after: d
     candidates = open_waits.unionByName(rows)
     low, high, n = candidates.agg(F.min("seq"), F.max("seq"), F.count("*")).first()
     if n:
-        space = PositionSpace(low, high, 1 if n <= rows_per_task(draft.spark) else default_chunks(draft.spark))
+        space = PositionSpace(low, high, 1 if n <= rows_per_task(draft.spark) else default_chunks(draft.spark), rows_per_task(draft.spark))
         followed = scan_last(candidates, ["order_id"], [F.col("seq")], F.col("seq"), F.col("arrived_at"), "_next", space, reverse=True)
         stalled = followed.where(F.col("status_sk").isin([sk for sk, _, is_open in STATUSES if is_open]) & (F.coalesce("_next", F.lit(until)) > due))
         draft.append("stalled_orders", stalled.drop("_next"))
