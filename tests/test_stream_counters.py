@@ -84,10 +84,9 @@ def test_changed_keys_join_over_batches_of_any_size(spark, scratch):
     day = dt.datetime(2026, 3, 2)
     write_log(spark, f"{scratch}/log", [(1, "a", day), (2, "b", day), (3, "a", day), (4, "a", day + dt.timedelta(days=1))])
     for files, batches in [(1, 4), (None, 1)]:
-        out = f"{scratch}/out-{files}"
-        got = runner.approx_changed_keys_per_day(spark, f"{scratch}/log", out, f"{scratch}/ck-{files}", files_per_trigger=files)
+        got = runner.approx_changed_keys_per_day(spark, f"{scratch}/log", f"{scratch}/out-{files}", f"{scratch}/ck-{files}", files_per_trigger=files)
         assert {(r["day"].day, round(r["distinct_keys"])) for r in got.collect()} == {(2, 2), (3, 1)}
-        assert len([name for name in os.listdir(out) if name.startswith("batch=")]) == batches
+        assert len([name for name in os.listdir(f"{scratch}/ck-{files}/commits") if name.isdigit()]) == batches
 
 
 def test_counted_records_take_one_folder_whatever_their_days(spark, scratch):

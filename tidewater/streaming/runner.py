@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 import uuid
 from collections.abc import Callable, Iterator
 from functools import reduce
@@ -239,35 +238,27 @@ def change_counts_by_topic_op(spark: SparkSession, source: str, output: str | No
     return counted().groupBy("topic", "op").agg(F.count("*").alias("record_count"))
 
 
-KEY_SKETCHES = "day date, topic string, keys binary, batch long"
-
-
 def approx_changed_keys_per_day(spark: SparkSession, source: str, output: str | None = None,
                                 checkpoint: str | None = None, rsd: float = 0.01,
                                 prefix: str = decode.DEFAULT_PREFIX, files_per_trigger: int | None = 1) -> DataFrame:
-    """Streaming HyperLogLog estimate of distinct changed rows per (day, topic).
+    """Streaming HyperLogLog++ estimate of distinct changed rows per (day, topic).
 
-    Copies and re-sends carry the same record_key, so a sketch counts them once
-    without any deduplication state. Every batch keeps its sketches under
-    `output`; the estimates come from their union, whatever the batches were.
+    Copies and re-sends carry the same record_key, so the sketch counts them
+    once without any deduplication state.
     """
     base = _scratch(spark, "stream-keys")
     output, checkpoint = output or f"{base}/keys", checkpoint or f"{base}/checkpoint"
-    spark.createDataFrame([], KEY_SKETCHES).write.mode("append").partitionBy("batch").parquet(output)
-    # A sketch of 2^k registers has a relative standard deviation of about 1.04 / sqrt(2^k).
-    registers = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    rows = _source_rows(read_change_stream(spark, source, files_per_trigger), prefix).filter(F.col("value").isNotNull())
+    est = rows.groupBy(F.to_date("ingest_ts").alias("day"), "topic").agg(
+        F.approx_count_distinct("record_key", rsd).cast("double").alias("distinct_keys"))
 
-    def sketch(batch: DataFrame, batch_id: int) -> None:
-        rows = _source_rows(batch, prefix).where("value IS NOT NULL").select(
-            F.to_date("ingest_ts").alias("day"), "topic", F.when(F.col("record_key").isNotNull(), F.xxhash64("record_key")).alias("key"))
-        sketches = rows.groupBy("day", "topic").agg(F.hll_sketch_agg("key", registers).alias("keys"))
-        sketches.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(output)
 
-    query = (read_change_stream(spark, source, files_per_trigger).writeStream.foreachBatch(sketch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query = (est.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     query.awaitTermination()
-    union = spark.read.schema(KEY_SKETCHES).parquet(output).groupBy("day", "topic").agg(F.hll_union_agg("keys").alias("keys"))
-    return union.select("day", "topic", F.hll_sketch_estimate("keys").cast("double").alias("distinct_keys"))
+    return spark.read.parquet(output)
 
 
 def slice_bounds(landed: DataFrame, n: int) -> list[tuple[int, int, int]]:
