@@ -114,8 +114,7 @@ def apply_slice(store: WarehouseStore, records: DataFrame, prefix: str = decode.
     late, fresh = None, records
     if last_seq is not None:
         late, fresh = late_records(draft, records, last_seq), records.where(F.col("seq") > last_seq)
-    landed = decode.land_changes(fresh).persist(StorageLevel.MEMORY_AND_DISK)
-    kept: list[DataFrame] = [landed]
+    kept: list[DataFrame] = []
 
     def keep(df: DataFrame) -> DataFrame:
         # Staging tables are read by several steps of this slice only.
@@ -123,7 +122,10 @@ def apply_slice(store: WarehouseStore, records: DataFrame, prefix: str = decode.
         return kept[-1]
 
     try:
-        bounds = landed.agg(F.min("seq").alias("low"), F.max("seq").alias("high"), F.count("*").alias("n")).first()
+        # The stored log is what later steps read, so the texts are never kept in memory.
+        log = draft.append("change_log", decode.land_changes(fresh))
+        bounds = log.agg(F.min("seq").alias("low"), F.max("seq").alias("high"), F.count("*").alias("n")).first()
+        draft.added["change_log"] |= {"low": bounds["low"], "high": bounds["high"]}
         is_late = late is not None and not late.isEmpty()
         if is_late:
             draft.append("late_changes", late)
@@ -132,9 +134,9 @@ def apply_slice(store: WarehouseStore, records: DataFrame, prefix: str = decode.
         facts_of_run = {"batch_id": batch_id, "records": bounds["n"], "streams": applied_batches | ({stream: batch_id} if batch_id is not None else {}),
                         "offsets": offsets or draft.manifest.get("offsets", {})}
         if bounds["n"]:
-            history = apply_records(draft, landed, bounds, prefix, keep)
+            history = apply_records(draft, log, bounds, prefix, keep)
             if stalled_after is not None:
-                facts_of_run["arrived_until"] = append_stalled(draft, history, landed, stalled_after)
+                facts_of_run["arrived_until"] = append_stalled(draft, history, log, stalled_after)
             facts_of_run["last_seq"] = bounds["high"]
         return draft.publish(release, **facts_of_run)
     finally:
@@ -142,10 +144,9 @@ def apply_slice(store: WarehouseStore, records: DataFrame, prefix: str = decode.
             df.unpersist()
 
 
-def apply_records(draft: Draft, landed: DataFrame, bounds, prefix: str, keep) -> DataFrame:
-    """Append what the landed records change in every table, and return the accepted order rows."""
+def apply_records(draft: Draft, log: DataFrame, bounds, prefix: str, keep) -> DataFrame:
+    """Append what the landed records change in every other table, and return the accepted order rows."""
     spark = draft.spark
-    log = draft.append("change_log", landed, low=bounds["low"], high=bounds["high"])
     small = bounds["n"] * 2 + draft.manifest["counts"].get("pending_items", 0) <= rows_per_task(spark)
     space = PositionSpace(bounds["low"], bounds["high"], 1 if small else default_chunks(spark), rows_per_task(spark))
 
