@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import drop_near_duplicates
 from tidewater.llm.blocks import component_blocks, main_components, pairs_in_blocks
 from tidewater.llm.components import connected_components
-from tidewater.llm.near_duplicates import DEPTH, SIGNATURE, group_near_duplicates, tree_values
+from tidewater.llm.near_duplicates import DEPTH, SIGNATURE, group_near_duplicates, open_blocks, tree_values
 from tidewater.llm.vector_duplicates import group_similar_vectors, nearest_lattice_points
 
 
@@ -47,6 +47,19 @@ def test_blocks_hold_every_pair_outside_the_main_component(spark):
     assert len(table) < 6 * len(rows)
 
 
+def test_a_large_component_is_sent_once_for_all_its_groups(spark):
+    # 300 linked documents fill 60 groups, each with two others; and two small groups.
+    rows = [(g, i) for g in range(60) for i in [*range(300), 1000 + g, 2000 + g]] + [(70, 5000), (70, 5001), (71, 0), (71, 5001)]
+    members = spark.createDataFrame(rows, "group_key long, id long").withColumn("n_members", F.lit(302))
+    known = spark.createDataFrame([(i, 0) for i in range(300)], "id long, component long")
+    table = open_blocks(members, known).orderBy("block").toPandas()
+    ids = table["id"].to_numpy()
+    met = {tuple(sorted((ids[a], ids[b]))) for x, y in pairs_in_blocks(table["block"].to_numpy(), table["side"].to_numpy()) for a, b in zip(x, y)}
+    apart = {(i, other) for g in range(60) for other in (1000 + g, 2000 + g) for i in range(300)} | {(1000 + g, 2000 + g) for g in range(60)}
+    assert apart | {(5000, 5001), (0, 5001)} <= met
+    assert len(table) < 2000 < len(rows)
+
+
 def test_similar_pairs_share_a_prefix_at_each_depth():
     equal = np.random.default_rng(3).random((20_000, SIGNATURE)) < 0.8  # values in which pairs at the threshold agree
     for depth in (DEPTH, 2 * DEPTH):

@@ -76,6 +76,21 @@ def component_blocks(members: DataFrame) -> DataFrame:
     return dealt.select(block.alias("block"), side.cast("int").alias("side"), *rest)
 
 
+def blocks_around(inner: DataFrame, outer: DataFrame) -> DataFrame:
+    """(block, side, id, component) in which each inner row of a group meets each outer one, and none of its own kind.
+
+    Both have group_key, id, component and the group's numbers of rows, n_inner and n_outer.
+    """
+
+    def dealt(rows: DataFrame, side: int, own: str, other: str) -> DataFrame:
+        parts = F.explode(F.sequence(F.lit(0), F.ceil(F.col(other) / BLOCK_ROWS).cast("int") - 1))
+        found = rows.select("group_key", "id", "component", part_of(own).alias("own"), parts.alias("other"))
+        places = ("own", "other") if side == 0 else ("other", "own")
+        return found.select(F.xxhash64("group_key", *places, F.lit("around")).alias("block"), F.lit(side).alias("side"), "id", "component")
+
+    return dealt(inner, 0, "n_inner", "n_outer").unionByName(dealt(outer, 1, "n_outer", "n_inner"))
+
+
 def in_blocks(rows: DataFrame) -> DataFrame:
     """The rows with each block together in one task, in order."""
     return rows.repartition("block").sortWithinPartitions("block")

@@ -29,7 +29,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
 
@@ -38,7 +38,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.blocks import BLOCK_ROWS, component_blocks, group_sizes, in_blocks, main_components, pairs_in_blocks, sample_blocks, whole_blocks
+from tidewater.llm.blocks import BLOCK_ROWS, blocks_around, component_blocks, group_sizes, in_blocks, main_components, pairs_in_blocks, sample_blocks, whole_blocks
 from tidewater.llm.components import connected_components
 from tidewater.llm.memory import lean
 from tidewater.llm.scratch import written
@@ -236,12 +236,11 @@ def prefix_groups(described: DataFrame, similarity: float, depth: int) -> DataFr
     return described.select("doc_id", "signature").mapInArrow(lean(labels), "group_key long, id long")
 
 
-def close_pairs(members: DataFrame, described: DataFrame, similarity: float, blocks: Callable[[DataFrame], DataFrame], nearest: bool) -> DataFrame:
-    """(a, b, distance) of members of a group, but of different components, whose sketches allow the similarity.
+def close_pairs(blocks: DataFrame, described: DataFrame, similarity: float, nearest: bool) -> DataFrame:
+    """(a, b, distance) of documents that meet in a block, but of different components, whose sketches allow the similarity.
 
-    members: group_key, id, component and the sizes that the blocks need; those
-    that meet in a block are compared. nearest: for each member, only its nearest
-    one with a smaller id; else all pairs.
+    blocks: block, side, id, component. nearest: for each document, only its
+    nearest one with a smaller id; else all pairs.
     """
     share = (1 - similarity) / (1 + similarity)  # of both sizes together, the most that sets may differ in
 
@@ -276,8 +275,8 @@ def close_pairs(members: DataFrame, described: DataFrame, similarity: float, blo
                 row = np.flatnonzero(least <= SKETCH_BITS)
                 yield pa.RecordBatch.from_arrays([partner[row], ids[row], least[row]], names=["a", "b", "distance"])
 
-    wide = members.join(described.select(F.col("doc_id").alias("id"), "n_shingles", "sketch"), "id")
-    compared = blocks(wide).select("block", "side", "id", "component", "n_shingles", "sketch")
+    wide = blocks.join(described.select(F.col("doc_id").alias("id"), "n_shingles", "sketch"), "id")
+    compared = wide.select("block", "side", "id", "component", "n_shingles", "sketch")
     return in_blocks(compared).mapInArrow(lean(compare), "a long, b long, distance long")
 
 
@@ -289,6 +288,42 @@ def candidate_groups(described: DataFrame, similarity: float) -> DataFrame:
     return members.where(F.col("n_members") <= BLOCK_ROWS).unionByName(written(deeper, "prefix-groups"))
 
 
+def some_groups(members: DataFrame, turn: int) -> DataFrame:
+    """The groups of turn 0 or 1: similar documents meet in many, so these already link nearly all of them.
+
+    The rows of a large group meet again in most others of that region, so fewer of those are taken.
+    """
+    one_of = F.when(F.col("n_members") > BLOCK_ROWS, 8).otherwise(2)
+    return members.where(F.pmod(F.xxhash64("group_key"), one_of) == turn)
+
+
+def open_blocks(members: DataFrame, known: DataFrame) -> DataFrame:
+    """Blocks in which documents of a group meet that aren't in one component yet.
+
+    A large component fills a group in nearly every tree, and a few documents near
+    it would bring all its rows each time. Where it costs less, they are compared
+    with the whole component once instead. A row that is sent counts as much as
+    BLOCK_ROWS comparisons.
+    """
+    now = members.drop("n_members").join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    groups = written(main_components(now), "open-groups")
+    mixed = now.join(groups, "group_key")
+
+    large = known.groupBy(F.col("component").alias("main")).agg(F.count("*").alias("n_inner")).where(F.col("n_inner") > BLOCK_ROWS)
+    near = written(mixed.where("component <> main").join(large, "main").select("main", "n_inner", "id", "component").distinct(), "near-components")
+    in_groups = groups.groupBy("main").agg(F.sum(F.col("n_main") * (F.col("n_rest") + BLOCK_ROWS)).alias("in_groups"))
+    at_once = F.col("n_inner") * F.col("n_outer") + BLOCK_ROWS * (F.col("n_inner") + F.col("n_outer"))
+    whole = near.groupBy("main", "n_inner").agg(F.count("*").alias("n_outer")).join(in_groups, "main").where(at_once < F.col("in_groups"))
+    whole = written(whole.select("main", "n_inner", "n_outer"), "whole-components")
+
+    inner = known.join(whole, F.col("component") == F.col("main")).withColumn("group_key", F.col("main"))
+    outer = near.drop("n_inner").join(whole, "main").withColumn("group_key", F.col("main"))
+    # The other documents of these groups still meet each other there.
+    left = mixed.join(whole.select("main", F.lit(True).alias("is_whole")), "main", "left").where("is_whole IS NULL OR (component <> main AND n_rest > 1)")
+    left = left.withColumn("n_main", F.when(F.col("is_whole"), 0).otherwise(F.col("n_main"))).drop("is_whole")
+    return component_blocks(left).unionByName(blocks_around(inner, outer))
+
+
 def texts_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The texts of all documents in some pairs, as a table."""
     ids = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
@@ -342,20 +377,14 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, ke
 
     similarity = percent / 100
     members = candidate_groups(alone, similarity)
-    # Similar documents meet in many groups, so half of these already link nearly all of them.
-    half = members.where(F.pmod(F.xxhash64("group_key"), F.lit(2)) == 0)
-    found = close_pairs(half.withColumn("component", F.col("id")), alone, similarity, sample_blocks, nearest=True)
+    found = close_pairs(sample_blocks(some_groups(members, 0).withColumn("component", F.col("id"))), alone, similarity, nearest=True)
     known = connected_components(confirmed_links(nearest_pairs(found), rows, width, percent))
 
-    def between_components(nearest: bool) -> DataFrame:
-        now = members.drop("n_members").join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        return close_pairs(now.join(main_components(now), "group_key"), alone, similarity, component_blocks, nearest)
-
     def joined(pairs: DataFrame) -> DataFrame:
         stars = known.select(F.col("component").alias("a"), F.col("id").alias("b"))
         return connected_components(stars.unionByName(confirmed_links(pairs, rows, width, percent)))
 
-    known = joined(nearest_pairs(between_components(nearest=True)))
-    known = joined(written(between_components(nearest=False).select("a", "b").distinct(), "open-pairs"))
+    known = joined(nearest_pairs(close_pairs(open_blocks(some_groups(members, 1), known), alone, similarity, nearest=True)))
+    known = joined(written(close_pairs(open_blocks(members, known), alone, similarity, nearest=False).select("a", "b").distinct(), "open-pairs"))
     groups = known.select(F.col("id").alias("class_id"), "component")
     return classes.join(groups, "class_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))
